@@ -11,9 +11,10 @@ from typing import Any, ClassVar, Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.missing import finite, named
+from forecourt.ml.boosting import Boosting
+from forecourt.ml.forest import Forest
 from forecourt.ml.linear import Linear
 from forecourt.ml.preprocessing import FeatureSpec, Preprocessor, fit_preprocessor
-from forecourt.ml.trees import Boosting, Forest
 from forecourt.operators.columns import require_columns
 from forecourt.sources.files import read_json, write_json
 

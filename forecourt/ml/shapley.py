@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.ml.boosting import Boosting
 from forecourt.ml.model import Model
-from forecourt.ml.trees import Boosting
 from forecourt.sources.scratch import temporary_folder
 
 MAX_TABLE_BYTES = 2**29
@@ -36,12 +36,17 @@ def _leaves(spark: SparkSession, model: Model) -> Iterator[tuple[float, Path]]:
         if node.leftChild < 0:
             yield node.prediction, path
             return
-        feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        feature, goes_left = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
+        if feature == len(model.spec.inputs):
+            # This split only sets ballast aside, so every real row takes the same branch.
+            yield from descend(tree, left if 0 in goes_left else right, path)
+            return
         low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
-        branches = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
-        for child_id, interval in branches.items():
-            child = nodes[tree, child_id]
-            yield from descend(tree, child, {**path, feature: (*interval, share * child.rawCount / node.rawCount)})
+        (threshold,) = goes_left
+        for child, interval in ((left, (low, min(high, threshold))), (right, (max(low, threshold), high))):
+            taken = child.impurityStats[0] / node.impurityStats[0]
+            yield from descend(tree, child, {**path, feature: (*interval, share * taken)})
 
     for tree, weight in enumerate(model.fitted.treeWeights):
         for value, path in descend(tree, nodes[tree, 0], {}):

@@ -1,192 +1,50 @@
-"""Random forests and gradient-boosted trees, grown by Spark ML over all training rows."""
+"""What forests and boosted trees have in common: their input vectors and how training rows are laid out."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import ClassVar
+from dataclasses import replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.concurrency import map_concurrently
 from forecourt.ml.preprocessing import Preprocessor
-from forecourt.sources.scratch import shared_folder
+from forecourt.sources.scratch import checkpoint
 
-# A forest is grown in groves of this many trees. Groves train side by side, each is small enough to broadcast, and
-# a larger forest begins with the groves of a smaller one.
-GROVE_TREES = 25
+FEATURES = "_features"
 
 # Every task reports statistics for every open node, so too many small tasks cost more than they gain.
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-def _vectors(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return preprocessor.with_levels(df, "_features").withColumn("_features", array_to_vector("_features"))
+def as_vectors(encoded: DataFrame) -> DataFrame:
+    """Turn the array of inputs into the vector that Spark ML reads."""
+    return encoded.withColumn(FEATURES, array_to_vector(FEATURES))
 
 
-def _labelled(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    return _vectors(df, preprocessor).select("_features", F.col(preprocessor.spec.target).cast("double").alias("label"))
+def labelled_inputs(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Just each row's ``key``, its array of inputs and its ``label``."""
+    key, label = F.col(preprocessor.spec.key), F.col(preprocessor.spec.target).cast("double")
+    return preprocessor.with_levels(df, FEATURES).select(key.alias("key"), FEATURES, label.alias("label"))
 
 
-def _training_rows(train: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Checkpoint the encoded rows in a fixed order.
+def training_rows(train: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Spread the inputs and labels evenly over tasks, and checkpoint them in a fixed order.
 
     Spark ML ties bootstrap weights and residuals to a row's position. With the order fixed, the same seed gives the
     same trees, and a partition that is lost with its executor comes back exactly as it was.
     """
-    spark, spec, rows = train.sparkSession, preprocessor.spec, preprocessor.target.count
-    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    rows = preprocessor.target.count
+    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
     tasks = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
-    ordered = train.select(spec.key, *spec.inputs, spec.target).repartition(tasks, spec.key).sortWithinPartitions(spec.key)
-    shared_folder(spark)
-    return _labelled(ordered, preprocessor).checkpoint()
+    spread = labelled_inputs(train, preprocessor).repartition(tasks, "key")
+    return checkpoint(spread.sortWithinPartitions("key").drop("key"))
 
 
-@dataclass(frozen=True, order=True)
-class Forest:
-    """Bagged regression trees that try every input at each split, at up to ``bins`` thresholds per input."""
-
-    name: ClassVar[str] = "RandomForest"
-
-    trees: int
-    depth: int
-    min_leaf: int
-    seed: int = 42
-    bins: int = 64
-
-    def fit(self, train: DataFrame, preprocessor: Preprocessor) -> list[RandomForestRegressionModel]:
-        rows = _training_rows(train, preprocessor)
-        return map_concurrently(train.sparkSession, lambda grove: grove._grow(rows), self._groves())
-
-    def predict(self, fitted: list[RandomForestRegressionModel], df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-        # The mean of training targets can stray outside their range by a rounding error.
-        mean = F.greatest(F.least(self._mean_vote(), F.lit(preprocessor.target.high)), F.lit(preprocessor.target.low))
-        return _with_votes(_vectors(df, preprocessor), fitted).withColumn("prediction", mean)
-
-    def save(self, fitted: list[RandomForestRegressionModel], folder: str) -> dict:
-        numbers = range(len(fitted))
-        map_concurrently(SparkSession.active(), lambda i: fitted[i].save(f"{folder}/grove-{i}"), numbers)
-        return {"groves": len(fitted)}
-
-    def load(self, state: dict, folder: str) -> list[RandomForestRegressionModel]:
-        paths = [f"{folder}/grove-{i}" for i in range(state["groves"])]
-        return map_concurrently(SparkSession.active(), RandomForestRegressionModel.load, paths)
-
-    @staticmethod
-    def held_out_rmse(
-        grid: Sequence[Forest], train: DataFrame, held_out: DataFrame, preprocessor: Preprocessor
-    ) -> list[float | None]:
-        """Score every setting. Forests that differ only in size share their groves and one scoring scan."""
-        rows, checks = _training_rows(train, preprocessor), _labelled(held_out, preprocessor)
-        rmse = {}
-        for sizes in _by_size(grid):
-            groves = dict.fromkeys(grove for forest in sizes for grove in forest._groves())
-            voted = _with_votes(checks, map_concurrently(train.sparkSession, lambda grove: grove._grow(rows), groves, 4))
-            errors = [F.sqrt(F.avg((F.col("label") - forest._mean_vote()) ** 2)) for forest in sizes]
-            rmse.update(zip(sizes, voted.agg(*errors).collect()[0]))
-        return [rmse[forest] for forest in grid]
-
-    def _groves(self) -> list[Forest]:
-        # Spark ML adds the partition number to the seed, so the groves' seeds must lie far apart.
-        return [
-            replace(self, trees=min(GROVE_TREES, self.trees - first), seed=self.seed + (first << 32))
-            for first in range(0, self.trees, GROVE_TREES)
-        ]
-
-    @property
-    def _vote(self) -> str:
-        return f"_vote_{self.seed}_{self.trees}"
-
-    def _mean_vote(self) -> Column:
-        return sum(F.col(grove._vote) * grove.trees for grove in self._groves()) / self.trees
-
-    def _grow(self, rows: DataFrame) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            featuresCol="_features",
-            predictionCol=self._vote,
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            maxBins=self.bins,
-            featureSubsetStrategy="all",
-            seed=self.seed,
-        ).fit(rows)
-
-
-def _with_votes(vectors: DataFrame, groves: Sequence[RandomForestRegressionModel]) -> DataFrame:
-    for grove in groves:
-        vectors = grove.transform(vectors)
-    return vectors
-
-
-@dataclass(frozen=True, order=True)
-class Boosting:
-    """Gradient boosting on squared error. Each tree after the first adds ``rate`` times its fit to the residuals."""
-
-    name: ClassVar[str] = "GradientBoosting"
-
-    trees: int
-    depth: int
-    rate: float
-    seed: int = 42
-    bins: int = 64
-
-    def fit(self, train: DataFrame, preprocessor: Preprocessor) -> GBTRegressionModel:
-        return self._grow(_training_rows(train, preprocessor))
-
-    def predict(self, fitted: GBTRegressionModel, df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-        return fitted.transform(_vectors(df, preprocessor))
-
-    def save(self, fitted: GBTRegressionModel, folder: str) -> dict:
-        fitted.save(f"{folder}/trees")
-        return {}
-
-    def load(self, state: dict, folder: str) -> GBTRegressionModel:
-        return GBTRegressionModel.load(f"{folder}/trees")
-
-    @staticmethod
-    def held_out_rmse(
-        grid: Sequence[Boosting], train: DataFrame, held_out: DataFrame, preprocessor: Preprocessor
-    ) -> list[float | None]:
-        """Score every setting. A shorter model is the start of a longer one, so only the longest is grown."""
-        rows = _training_rows(train, preprocessor)
-
-        def score(sizes: list[Boosting]) -> dict[Boosting, float | None]:
-            curve = staged_rmse(max(sizes)._grow(rows), held_out, preprocessor)
-            return {setting: curve[setting.trees] for setting in sizes}
-
-        deepest_first = sorted(_by_size(grid), key=lambda sizes: -sizes[0].depth)
-        scores = map_concurrently(train.sparkSession, score, deepest_first, 5)
-        rmse = {setting: error for errors in scores for setting, error in errors.items()}
-        return [rmse[setting] for setting in grid]
-
-    def _grow(self, rows: DataFrame) -> GBTRegressionModel:
-        # Spark ML fits each tree to twice the residual, so its step is half the learning rate.
-        return GBTRegressor(
-            featuresCol="_features",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.rate / 2,
-            maxBins=self.bins,
-            checkpointInterval=5,
-            seed=self.seed,
-        ).fit(rows)
-
-
-def staged_rmse(fitted: GBTRegressionModel, df: DataFrame, preprocessor: Preprocessor) -> list[float | None]:
-    """The error on ``df`` after 0, 1, 2 and more trees. With no trees, the prediction is the training mean."""
-    spread = df.agg(F.avg((F.col(preprocessor.spec.target) - preprocessor.target.mean) ** 2)).collect()[0][0]
-    if spread is None:
-        return [None] * (fitted.getNumTrees + 1)
-    return [math.sqrt(error) for error in (spread, *fitted.evaluateEachIteration(_labelled(df, preprocessor), "squared"))]
-
-
-def _by_size(grid: Sequence) -> list[list]:
+def by_size(grid: Sequence) -> list[list]:
     """Group the settings that differ only in their number of trees."""
     groups = {}
     for setting in grid:

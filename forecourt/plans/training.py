@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from forecourt.concurrency import map_concurrently
 from forecourt.functions.aggregates import accuracy, aliased
+from forecourt.ml.boosting import Boosting
 from forecourt.ml.evaluation import evaluate, mark_best
+from forecourt.ml.forest import Forest
 from forecourt.ml.linear import Linear
 from forecourt.ml.model import Learner, Model, fit_model, load_model, save_model
 from forecourt.ml.preprocessing import FeatureSpec
-from forecourt.ml.trees import Boosting, Forest
 from forecourt.ml.tuning import Scores, grid_of, grid_search
 from forecourt.sources.tables import small_table
 from forecourt.sources.warehouse import Warehouse

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import concurrently, map_concurrently
+from forecourt.ml.boosting import staged_rmse
 from forecourt.ml.evaluation import evaluate, mark_best
 from forecourt.ml.importance import permutation_importance
 from forecourt.ml.linear import Linear
 from forecourt.ml.model import Learner, fit_model, prepare
 from forecourt.ml.shapley import explain
-from forecourt.ml.trees import staged_rmse
 from forecourt.ml.tuning import cross_validate
 from forecourt.plans import scoring, training
 from forecourt.plans.gold import build_gold

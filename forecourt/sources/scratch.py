@@ -43,6 +43,12 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint, which keeps the partitions and the order of their rows."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the result.
 

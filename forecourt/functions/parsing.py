@@ -31,8 +31,8 @@ def plain_number(text: Column | str, data_type: str) -> Column:
 
 
 def _digits(text: Column | str) -> Column:
-    # A failed cast costs an exception per row, so the common case of no digits is made null beforehand.
-    return non_empty(F.regexp_replace(text, "[^0-9]+", ""))
+    # A failed cast costs an exception per row. With a zero in front, text without digits is still a number.
+    return F.concat(F.lit("0"), F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def parse_odometer(text: Column | str) -> Column:
@@ -48,7 +48,8 @@ def parse_consumption(text: Column | str) -> Column:
 
 def parse_count(text: Column | str, default: float) -> Column:
     """The text's digits as a double, or ``default`` if it has none. Null and empty text give null."""
-    return F.when(as_column(text) != "", F.coalesce(_digits(text).try_cast("double"), F.lit(float(default))))
+    text = as_column(text)
+    return F.when(text.rlike("[0-9]"), _digits(text).try_cast("double")).when(text != "", float(default))
 
 
 def _capture(text: Column | str, pattern: str, ignore_case: bool) -> Column:

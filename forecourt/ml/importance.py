@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import stable_uniform
 from forecourt.ml.evaluation import regression_metrics
-from forecourt.ml.model import Model, labelled_rows
+from forecourt.ml.model import Model
+from forecourt.ml.preprocessing import labelled_rows
 from forecourt.operators.ranking import top_rows
 from forecourt.sources.tables import small_table
 

@@ -10,11 +10,11 @@ from typing import Any, ClassVar, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.missing import finite, named
+from forecourt.functions.missing import named
 from forecourt.ml.boosting import Boosting
 from forecourt.ml.forest import Forest
 from forecourt.ml.linear import Linear
-from forecourt.ml.preprocessing import FeatureSpec, Preprocessor, fit_preprocessor
+from forecourt.ml.preprocessing import FeatureSpec, Preprocessor, fit_preprocessor, labelled_rows
 from forecourt.operators.columns import require_columns
 from forecourt.sources.files import read_json, write_json
 
@@ -80,11 +80,6 @@ class Model:
         }
 
 
-def labelled_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The rows that have a finite target to learn from or to be judged by."""
-    return df.where(finite(spec.target).isNotNull())
-
-
 def prepare(train: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, Preprocessor]:
     """The labelled training rows and the preprocessor fitted on them."""
     rows = labelled_rows(train, spec)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,11 @@ class FeatureSpec:
         return [*self.categorical, *self.numeric]
 
 
+def labelled_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The rows that have a finite target to learn from or to be judged by."""
+    return df.where(finite(spec.target).isNotNull())
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Each column's training values in code point order, with the mean target of each if there is a target."""
@@ -55,7 +61,7 @@ class Vocabulary:
 
     def look_up(self, name: str, figures: Sequence[float], unseen: float) -> Column:
         """The figure that belongs to the row's value, given one for each known value."""
-        return F.lit([float(figure) for figure in (*figures, unseen)])[self.number(name)]
+        return _constants([*figures, unseen])[self.number(name)]
 
     def indicator_names(self, drop_first: bool) -> list[str]:
         """``column=value`` for every indicator, column after column."""
@@ -74,7 +80,12 @@ class Vocabulary:
         """A column's block of indicators in full, none dropped."""
         size = len(self.values[name])
         # A window slid along zeros with a single one in the middle; for an unseen value it stops short of the one.
-        return F.slice(F.lit([0.0] * size + [1.0] + [0.0] * size), -size - 1 - self.number(name), size)
+        return F.slice(_constants([0.0] * size + [1.0] + [0.0] * size), -size - 1 - self.number(name), size)
+
+
+def _constants(numbers: Sequence[float]) -> Column:
+    # One text, which Spark folds into a constant, in place of a call to the JVM for every number.
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
 
 
 def fit_vocabulary(train: DataFrame, columns: Sequence[str], target: str | None = None) -> Vocabulary:
@@ -158,14 +169,16 @@ class Preprocessor:
         """Add an array with one entry per input, in which a category stands as the mean target of its rows.
 
         This is the form that trees get. One split can then part all dear makes from all cheap ones, and training
-        cost does not grow with the vocabulary. An unseen value takes the mean of all training rows.
+        cost does not grow with the vocabulary. An unseen value takes the mean of all training rows. Trees are
+        indifferent to scale, so numbers stay as they are, and a missing one takes its training mean.
         """
         overall = self.target.mean
         levels = [
             self.vocabulary.look_up(name, [overall if mean is None else mean for mean in known.values()], overall)
             for name, known in self.vocabulary.values.items()
         ]
-        return self.vocabulary.index(df).select(*df.columns, F.array(*levels, *self.numbers()).alias(output))
+        numbers = [F.coalesce(finite(name), F.lit(self.scaler.spreads[name].mean or 0.0)) for name in self.spec.numeric]
+        return self.vocabulary.index(df).select(df["*"], F.array(*levels, *numbers).alias(output))
 
 
 def fit_preprocessor(train: DataFrame, spec: FeatureSpec) -> Preprocessor:

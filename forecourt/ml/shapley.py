@@ -12,13 +12,13 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.ml.blocks import Tree, as_matrix
 from forecourt.ml.boosting import Boosting
 from forecourt.ml.model import Model
-from forecourt.sources.scratch import temporary_folder
 
 MAX_TABLE_BYTES = 2**29
 
@@ -26,31 +26,17 @@ MAX_TABLE_BYTES = 2**29
 Path = dict[int, tuple[float, float, float]]
 
 
-def _leaves(spark: SparkSession, model: Model) -> Iterator[tuple[float, Path]]:
-    """The weighted value and the path of every leaf, read from the node table that Spark ML saves."""
-    folder = f"{temporary_folder(spark, 'nodes')}/trees"
-    model.fitted.save(folder)
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
-
-    def descend(tree: int, node: Row, path: Path) -> Iterator[tuple[float, Path]]:
-        if node.leftChild < 0:
-            yield node.prediction, path
-            return
-        feature, goes_left = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
-        if feature == len(model.spec.inputs):
-            # This split only sets ballast aside, so every real row takes the same branch.
-            yield from descend(tree, left if 0 in goes_left else right, path)
-            return
-        low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
-        (threshold,) = goes_left
-        for child, interval in ((left, (low, min(high, threshold))), (right, (max(low, threshold), high))):
-            taken = child.impurityStats[0] / node.impurityStats[0]
-            yield from descend(tree, child, {**path, feature: (*interval, share * taken)})
-
-    for tree, weight in enumerate(model.fitted.treeWeights):
-        for value, path in descend(tree, nodes[tree, 0], {}):
-            yield weight * value, path
+def _leaves(tree: Tree, node: int, path: Path) -> Iterator[tuple[float, Path]]:
+    """The value and the path of every leaf under a node that training rows reached."""
+    if node >= tree.leaves:
+        yield tree.value[node], path
+    elif not tree.rows[2 * node + 1]:
+        yield from _leaves(tree, 2 * node, path)
+    else:
+        asked, cut = int(tree.input[node]), tree.cut[node]
+        low, high, share = path.get(asked, (-math.inf, math.inf, 1.0))
+        for child, interval in ((2 * node, (low, min(high, cut))), (2 * node + 1, (max(low, cut), high))):
+            yield from _leaves(tree, child, {**path, asked: (*interval, share * tree.rows[child] / tree.rows[node])})
 
 
 @cache
@@ -82,28 +68,28 @@ def explain(model: Model, df: DataFrame) -> DataFrame:
     if 8 * model.learner.trees * 2**model.learner.depth * players * 2**players > MAX_TABLE_BYTES:
         raise ValueError("The model has too many or too deep trees to broadcast its explanation tables")
 
-    base_value, tables = 0.0, []
-    for value, path in _leaves(spark, model):
+    base_value, tables = model.preprocessor.target.mean, []
+    for value, path in (leaf for tree in model.fitted for leaf in _leaves(tree, 1, {})):
         base_value += value * math.prod(share for _, _, share in path.values())
         if path:
             low, high, shares = np.array(list(path.values())).T
             tables.append((list(path), low[:, None], high[:, None], value * payouts(shares)))
     shared = spark.sparkContext.broadcast(tables)
 
-    @F.pandas_udf("array<double>")
-    def contributions(features: pd.Series) -> pd.Series:
-        values = np.stack(features.to_numpy(), axis=1)
+    @F.arrow_udf("array<double>")
+    def contributions(features: pa.Array) -> pa.Array:
+        values = np.ascontiguousarray(as_matrix(features).T)
         totals = np.zeros_like(values)
         bits = (1 << np.arange(len(values), dtype=np.uint16))[:, None]
         for used, low, high, table in shared.value:
             on_path = values[used]
             pattern = (((low < on_path) & (on_path <= high)) * bits[: len(used)]).sum(axis=0, dtype=np.uint16)
             totals[used] += table.take(pattern, axis=1)
-        return pd.Series(list(totals.T))
+        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(totals)), totals.T.ravel())
 
     encoded = model.preprocessor.with_levels(model.transform(df), "_levels")
     return encoded.withColumn("_parts", contributions("_levels")).select(
         *encoded.drop("_levels").columns,
-        F.lit(base_value).alias("base_value"),
+        F.lit(float(base_value)).alias("base_value"),
         *[F.col("_parts")[i].alias(f"{name}_contribution") for i, name in enumerate(inputs)],
     )

@@ -1,4 +1,4 @@
-"""What forests and boosted trees have in common: their input vectors and how training rows are laid out."""
+"""What forests and boosted trees have in common: their inputs and how training rows are laid out."""
 
 from __future__ import annotations
 
@@ -6,42 +6,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.ml.preprocessing import Preprocessor
-from forecourt.sources.scratch import checkpoint
+from forecourt.ml.preprocessing import Preprocessor, labelled_rows
 
 FEATURES = "_features"
 
-# Every task reports statistics for every open node, so too many small tasks cost more than they gain.
-_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-def as_vectors(encoded: DataFrame) -> DataFrame:
-    """Turn the array of inputs into the vector that Spark ML reads."""
-    return encoded.withColumn(FEATURES, array_to_vector(FEATURES))
+def labelled_inputs(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Just the ``key``, the array of inputs and the ``label`` of each row that has one."""
+    spec = preprocessor.spec
+    encoded = preprocessor.with_levels(labelled_rows(df, spec), FEATURES)
+    return encoded.select(F.col(spec.key).alias("key"), FEATURES, F.col(spec.target).cast("double").alias("label"))
 
 
-def labelled_inputs(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Just each row's ``key``, its array of inputs and its ``label``."""
-    key, label = F.col(preprocessor.spec.key), F.col(preprocessor.spec.target).cast("double")
-    return preprocessor.with_levels(df, FEATURES).select(key.alias("key"), FEATURES, label.alias("label"))
-
-
-def training_rows(train: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Spread the inputs and labels evenly over tasks, and checkpoint them in a fixed order.
-
-    Spark ML ties bootstrap weights and residuals to a row's position. With the order fixed, the same seed gives the
-    same trees, and a partition that is lost with its executor comes back exactly as it was.
-    """
-    rows = preprocessor.target.count
-    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
-    spread = labelled_inputs(train, preprocessor).repartition(tasks, "key")
-    return checkpoint(spread.sortWithinPartitions("key").drop("key"))
+def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """How many tasks to train with. Each reports on every open node, so small ones cost more than they gain."""
+    worthwhile = min(math.ceil(rows / min_rows_per_task), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def by_size(grid: Sequence) -> list[list]:

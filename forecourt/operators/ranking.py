@@ -12,24 +12,32 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import aliased
 from forecourt.operators.joins import join_on_group
 
+# The most rows of one group that a task is asked to hold in memory.
+SMALL_GROUP_ROWS = 2_000_000
+
 # Bands are about 0.1% wide. All numbers from zero to a million fill some 14,000 of them.
 _BANDS_PER_E_FOLD = 1024
 
 Rank = Callable[[Column], Column]
 
 
-def _band(value: str, centre: float) -> Column:
+def band(value: str, centre: float = 0.0) -> Column:
+    """The number of the narrow band that a value lies in. It never falls as the value rises."""
     distance = F.col(value).cast("double") - centre
     return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _BANDS_PER_E_FOLD)
 
 
-def _so_far(by: Sequence[str], order: str):
+def _present(df: DataFrame, value: str) -> DataFrame:
+    return df.where(F.col(value).isNotNull() & ~F.isnan(value))
+
+
+def _so_far(by: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -56,7 +64,7 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, weights: Se
 
     ``counts`` has one row per group and distinct value, and no null or NaN values.
     """
-    banded = counts.withColumn("_band", _band(value, 0.0))
+    banded = counts.withColumn("_band", band(value))
     return (
         join_on_group(banded, _band_totals(banded, by, weights), [*by, "_band"], "inner")
         .withColumns(_within_bands(by, value, weights))
@@ -73,10 +81,10 @@ def order_statistics(
     narrowest around ``centre``, so give a typical value for data that is huddled far from zero, such as ids.
     """
     counts = (
-        df.where(F.col(value).isNotNull() & ~F.isnan(value))
+        _present(df, value)
         .groupBy(*by, value)
         .agg(F.count("*").alias("rows"))
-        .withColumn("_band", _band(value, centre))
+        .withColumn("_band", band(value, centre))
     )
     positions = {name: rank(F.col("rows_total")) for name, rank in ranks.items()}
     in_band = [(F.col("rows_before") <= at) & (at < F.col("rows_through")) for at in positions.values()]
@@ -92,8 +100,20 @@ def order_statistics(
     )
 
 
-def quantiles(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
-    """Per group, the count ``n`` and the exact quantile at each level, interpolated at ``level * (n - 1)``."""
+def quantiles(
+    df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], largest_group: float | None = None
+) -> DataFrame:
+    """Per group, the count ``n`` and the exact quantile at each level, interpolated at ``level * (n - 1)``.
+
+    ``largest_group`` is a bound on the rows of any one group, by default the table's row count. If that proves all
+    groups small, Spark's own ``percentile`` gives the same result with one shuffle.
+    """
+    if (df.count() if largest_group is None else largest_group) <= SMALL_GROUP_ROWS:
+        present = _present(df, value)
+        counts = (present.repartition(*by) if by else present).groupBy(*by, value).agg(F.count("*").alias("rows"))
+        at_levels = F.percentile(value, [float(level) for level in levels.values()], F.col("rows"))
+        found = counts.groupBy(*by).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), at_levels.alias("at_levels"))
+        return found.select(*by, "n", *[F.col("at_levels")[i].alias(name) for i, name in enumerate(levels)])
 
     def neighbour(side: Callable[[Column], Column], level: float, n: Column) -> Column:
         return side((n - 1) * float(level))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
-    """A generator for ``select`` or ``agg`` that yields these rows. Values are columns or constants."""
-    return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))
+    """A generator for ``select`` or ``agg`` that yields these rows of columns or constants, all of the same types."""
+    rows = list(rows)
+    names = list(rows[0])
+    return F.stack(F.lit(len(rows)), *[F.lit(row[name]) for row in rows for name in names]).alias(*names)
+
+
+def keys_of(group: Sequence[str], keys: Sequence[str]) -> dict[str, Column | None]:
+    """The ``keys`` for one of `as_rows`, null where they are not part of the group, as in a grouping set."""
+    return {key: F.col(key) if key in group else None for key in keys}

@@ -22,7 +22,8 @@ from forecourt.operators.filters import complete, drop_missing, failed_bounds, f
 from forecourt.operators.imputation import fit_categories, fit_medians, impute_group_category, impute_group_median
 from forecourt.operators.quality import gap_counts, step_attrition
 from forecourt.sources.scratch import materialize
-from forecourt.sources.warehouse import Warehouse, check_row_count
+from forecourt.sources.tables import check_row_count
+from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import BORROWED_TEXTS, BRONZE, MEASURE_PEERS, MODEL_KEY, SILVER, VEHICLE_KEY, Settings
 
 MEDIANS = "silver_medians"

@@ -10,7 +10,7 @@ from forecourt.operators.filters import complete
 from forecourt.operators.joins import join_on_group
 from forecourt.operators.neighbours import nearest
 from forecourt.operators.ranking import quantiles, top_rows_per_group
-from forecourt.operators.reshaping import as_rows
+from forecourt.operators.reshaping import as_rows, keys_of
 from forecourt.sources.scratch import materialize
 from forecourt.vehicles import MODEL_KEY, MODEL_YEAR_KEY
 
@@ -87,15 +87,11 @@ def with_price_per_km(listings: DataFrame) -> DataFrame:
 def price_guidance(requests: DataFrame, listings: DataFrame, min_listings: int = 10) -> DataFrame:
     """For each request, the price quartiles of the narrowest segment with at least ``min_listings`` listings."""
     memberships = as_rows(
-        {
-            "basis": basis,
-            **{key: F.when(F.lit(key in keys), F.col(key)) for key in MODEL_YEAR_KEY},
-            "price": F.when(complete(keys), F.col("price")),
-        }
+        {"basis": basis, **keys_of(keys, MODEL_YEAR_KEY), "price": F.when(complete(keys), F.col("price"))}
         for basis, keys in SEGMENTS.items()
     )
     segments = materialize(
-        quantiles(listings.select(memberships), ["basis", *MODEL_YEAR_KEY], "price", _GUIDE_PRICES)
+        quantiles(listings.select(memberships), ["basis", *MODEL_YEAR_KEY], "price", _GUIDE_PRICES, listings.count())
         .where((F.col("n") >= min_listings) | (F.col("basis") == "market"))
         .withColumn("guide", F.struct("basis", F.col("n").alias("listings"), *_GUIDE_PRICES))
     )

@@ -28,13 +28,13 @@ MEDIAN_RANK_ERROR = 0.001
 def silver_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table from the bronze listings, and return it as stored."""
     warehouse = Warehouse.scratch(spark)
-    silver.build_silver(warehouse, SETTINGS, bronze_listings(spark, data_dir))
+    silver.build_silver(warehouse, SETTINGS, bronze_listings(spark, data_dir, spread=True))
     return warehouse.read(SILVER)
 
 
 def cleaning_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze rows enter and leave each step of cleaning that removes any."""
-    return silver.attrition(bronze_listings(spark, data_dir), SETTINGS)
+    return silver.attrition(bronze_listings(spark, data_dir, spread=True), SETTINGS)
 
 
 def outlier_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def outlier_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_makes_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten makes with the highest mean price after cleaning, beside their count and mean price before it."""
-    bronze = bronze_listings(spark, data_dir)
+    bronze = bronze_listings(spark, data_dir, spread=True)
     before, after = (
         group_means(fill_category(listings, ["make"]), ["make"], "price")
         for listings in (bronze, silver.clean(bronze, SETTINGS))
@@ -80,7 +80,7 @@ def median_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         {"column_name": name, "fill": F.when(F.col(name).isNull(), F.col(f"{name}_fill"))} for name in MEASURE_PEERS
     )
     return (
-        attach_medians(silver.standardise(bronze_listings(spark, data_dir)), MEASURE_PEERS)
+        attach_medians(silver.standardise(bronze_listings(spark, data_dir, spread=True)), MEASURE_PEERS)
         .select("record_id", gaps)
         .where(F.col("fill").isNotNull())
         .select(
@@ -133,7 +133,7 @@ def impute_category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_all_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bronze listing for each set that agrees word for word in all vehicle attributes, with its copies."""
-    listings = bronze_listings(spark, data_dir).select("record_id", "source_file", *ATTRIBUTES)
+    listings = bronze_listings(spark, data_dir, spread=True).select("record_id", "source_file", *ATTRIBUTES)
     return deduplicate(listings, ATTRIBUTES, summaries={"copies": F.count("*")}).select(
         "record_id", "source_file", *MODEL_YEAR_KEY, "kilometres", "price", "copies"
     )

@@ -1,10 +1,11 @@
-"""The tables that the ready-made queries read from a data folder."""
+"""The tables that the ready-made queries read from a data folder. For ``spread``, see `load_table`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.sampling import sides
+from forecourt.session import tuned
 from forecourt.sources.exports import restore_exports
 from forecourt.sources.scratch import temporary_folder
 from forecourt.sources.tables import load_table
@@ -14,9 +15,9 @@ from forecourt.vehicles import Settings
 SETTINGS = Settings(current_year=2025)
 
 
-def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The archive of CSV exports, with one row per line of each file."""
-    return load_table(spark, data_dir, "listing_lines")
+    return load_table(tuned(spark), data_dir, "listing_lines", spread)
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
@@ -24,19 +25,19 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_exports(export_lines(spark, data_dir), f"{temporary_folder(spark, 'exports')}/files")
 
 
-def bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Listings as their sellers typed them."""
-    return load_table(spark, data_dir, "raw_listings")
+    return load_table(tuned(spark), data_dir, "raw_listings", spread)
 
 
-def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Cleaned listings, gathered from many cleaning runs."""
-    return load_table(spark, data_dir, "clean_listings")
+    return load_table(tuned(spark), data_dir, "clean_listings", spread)
 
 
-def gold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Labelled, model-ready listings of both splits."""
-    return load_table(spark, data_dir, "listing_features")
+    return load_table(tuned(spark), data_dir, "listing_features", spread)
 
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,9 +52,9 @@ def train_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The id and these columns of each vehicle to be priced. Redelivered requests are exact copies and count once."""
-    return load_table(spark, data_dir, "pricing_requests").select("record_id", *columns).distinct()
+    return load_table(tuned(spark), data_dir, "pricing_requests").select("record_id", *columns).distinct()
 
 
 def estimate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction of every earlier scoring run."""
-    return load_table(spark, data_dir, "price_estimates")
+    return load_table(tuned(spark), data_dir, "price_estimates")

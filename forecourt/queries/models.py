@@ -110,7 +110,7 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test error after each boosted tree, to see where more trees stop paying."""
     train, test = train_and_test(spark, data_dir)
     model = fit_model(BEST_BOOSTING, train, PRICE)
-    curves = map_concurrently(spark, lambda rows: staged_rmse(model.fitted, rows, model.preprocessor), (train, test))
+    curves = map_concurrently(spark, lambda df: staged_rmse([model.fitted], df, model.preprocessor)[0], (train, test))
     points = [
         {"trees": trees, "train_rmse": on_train, "test_rmse": on_test}
         for trees, (on_train, on_test) in enumerate(zip(*curves))

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are designed for."""
+"""The Spark settings that the jobs are designed for. They affect speed and memory, but never a result."""
 
 from __future__ import annotations
 
@@ -6,13 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that a running session can still take on.
+TUNING = {
     # A lookup that has outgrown broadcasting is joined by shuffle, where a popular model must be split up.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods. Cleaning a wide table would generate one, and run three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+DEFAULTS = {
+    **TUNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Boosting checkpoints its residuals again and again, and only the last copy is needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every vehicle and request they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,3 +36,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start a session, or join the running one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("forecourt").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere those of the `TUNING` settings that its owner left unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

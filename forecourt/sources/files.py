@@ -22,6 +22,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes in a file, or None if the location is a folder."""
+    filesystem, path = hadoop_path(spark, location)
+    status = filesystem.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read one JSON document."""
     filesystem, path = hadoop_path(spark, location)

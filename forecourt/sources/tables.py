@@ -1,23 +1,68 @@
-"""Tables from outside the warehouse: Parquet inputs, and small results computed from fitted parameters."""
+"""Tables outside the warehouse: in the catalog, in a data folder, or computed from fitted parameters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources.files import file_size
+
+# Parquet is read one row group to a task, and a row group is about this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+# A share of a file that is smaller than this is not worth a task.
+_MIN_SHARE_BYTES = 256 * 2**10
+
+
+class RowCountError(RuntimeError):
+    """Rows were lost or doubled between two steps."""
+
+
+def check_row_count(what: str, found: int, expected: int) -> None:
+    """Stop the job unless the two counts agree."""
+    if found != expected:
+        raise RowCountError(f"{what}: found {found:,} rows, expected {expected:,}")
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a table or view of the session's catalog."""
+    return spark.table(name)
+
+
+def write_table(df: DataFrame, name: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+    """Replace a catalog table, schema included, read it back and return its checked row count.
+
+    This is only as atomic as the format: Delta and Iceberg tables stay readable throughout, Parquet tables do not.
+    """
+    written = Observation()
+    writer = df.observe(written, F.count("*").alias("rows")).write.option("overwriteSchema", "true")
+    writer.saveAsTable(name, format, "overwrite", list(partition_by) or None)
+    rows = read_table(df.sparkSession, name).count()
+    check_row_count(f"Reading back {name}", rows, written.get["rows"])
+    return rows
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Scan a table of a data folder.
+
+    ``spread`` is for jobs that do much work per row. It deals the rows out to all cores if the table is a single
+    file with too few row groups to occupy them. A larger table is never shuffled.
+    """
+    path = table_path(data_dir, name)
+    scan = spark.read.parquet(path)
+    size, cores = file_size(spark, path) if spread else None, spark.sparkContext.defaultParallelism
+    if size is None or not 2 * _MIN_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES / 2:
+        return scan
+    return scan.repartition(min(cores, size // _MIN_SHARE_BYTES))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -20,20 +20,11 @@ from pyspark.sql.types import StructType
 from forecourt.concurrency import map_concurrently
 from forecourt.sources.files import Journal
 from forecourt.sources.scratch import new_folder
+from forecourt.sources.tables import check_row_count, read_table
 
 log = logging.getLogger(__name__)
 
 
-class RowCountError(RuntimeError):
-    """Rows were lost or doubled between two steps."""
-
-
-def check_row_count(what: str, found: int, expected: int) -> None:
-    """Stop the job unless the two counts agree."""
-    if found != expected:
-        raise RowCountError(f"{what}: found {found:,} rows, expected {expected:,}")
-
-
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. ``progress`` says which batches it already holds."""
@@ -70,7 +61,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Scan a table. A name that the warehouse lacks is looked up in the session's catalog."""
         version = self.version(name)
-        return self._scan(name, version.folders, version.schema) if version else self.spark.table(name)
+        return self._scan(name, version.folders, version.schema) if version else read_table(self.spark, name)
 
     def replace(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), progress: Mapping | None = None
@@ -90,8 +81,8 @@ class Warehouse:
         if StructType.fromJson(before.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"Rows of {df.schema.simpleString()} do not fit the table {name}")
         folder, rows = self._write_and_audit(name, df, ())
-        after = Version([*before.folders, folder], before.schema, before.rows + rows, before.progress | (progress or {}))
-        self._versions(name).add(asdict(after))
+        progress = {**before.progress, **(progress or {})}
+        self._versions(name).add(asdict(Version([*before.folders, folder], before.schema, before.rows + rows, progress)))
         return rows
 
     def report(self, job: str, figures: dict) -> dict:

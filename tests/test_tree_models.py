@@ -79,7 +79,7 @@ def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
     # Large enough for thresholds to come from a sample. Each tree fits the two prices exactly.
     rows = spark.range(30_000).selectExpr("id AS record_id", "CAST(id % 2 AS DOUBLE) AS x", "100.0D + 200 * (id % 2) AS y")
     model = fit_model(Boosting(trees=3, depth=depth, rate=0.2), rows, FeatureSpec([], ["x"], "y"))
-    assert staged_rmse(model.fitted, rows, model.preprocessor) == pytest.approx([100, 80, 64, 51.2], rel=1e-6)
+    assert staged_rmse([model.fitted], rows, model.preprocessor) == [pytest.approx([100, 80, 64, 51.2], rel=1e-6)]
 
 
 @pytest.mark.parametrize(

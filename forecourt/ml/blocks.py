@@ -56,6 +56,11 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The inverse of `as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def _block(cells: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"cells": [cells.astype(np.uint16).tobytes()], "residuals": [residuals.tobytes()]})
 

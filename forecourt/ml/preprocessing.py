@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import concurrently
-from forecourt.functions.aggregates import varies
+from forecourt.functions.constants import constant, look_up
 from forecourt.functions.missing import category, finite
 from forecourt.operators.columns import fill_category, require_columns
 from forecourt.sources.tables import collect_at_most
@@ -45,23 +45,13 @@ class Vocabulary:
 
     values: dict[str, dict[str, float | None]]
 
-    def index(self, df: DataFrame) -> DataFrame:
-        """Add the columns that the expressions below read. An unseen value is numbered after all known ones."""
-        indexed = df.withColumns({f"_{name}_text": category(name) for name in self.values})
-        # One indexer per column: given several, Spark 4.1 numbers all their unseen values after the first's labels.
-        for name, known in self.values.items():
-            # The indexer insists on a label. No category is ever empty text, so that one matches nothing.
-            indexer = StringIndexerModel.from_labels(list(known) or [""], f"_{name}_text", f"_{name}_index", "keep")
-            indexed = indexer.transform(indexed)
-        return indexed
-
     def number(self, name: str) -> Column:
-        """The value's place in the column's vocabulary, from 0, or the vocabulary's size if it is unseen."""
-        return F.col(f"_{name}_index").cast("int")
+        """The value's place in the column's vocabulary, from 0, or null if it is unseen."""
+        return look_up(category(name), {value: place for place, value in enumerate(self.values[name])}, "int")
 
-    def look_up(self, name: str, figures: Sequence[float], unseen: float) -> Column:
+    def figure(self, name: str, figures: Iterable[float | None], unseen: float) -> Column:
         """The figure that belongs to the row's value, given one for each known value."""
-        return _constants([*figures, unseen])[self.number(name)]
+        return F.coalesce(look_up(category(name), dict(zip(self.values[name], figures)), "double"), F.lit(unseen))
 
     def indicator_names(self, drop_first: bool) -> list[str]:
         """``column=value`` for every indicator, column after column."""
@@ -69,23 +59,18 @@ class Vocabulary:
 
     def active_indicators(self, drop_first: bool) -> list[Column]:
         """Per column, the position in `indicator_names` that the row sets. Dropped and unseen values give null."""
-        positions, start, first = [], 0, int(drop_first)
-        for name, known in self.values.items():
-            number = self.number(name)
-            positions.append(F.when(number.between(first, len(known) - 1), number + (start - first)))
-            start += max(0, len(known) - first)
-        return positions
+        positions = count()
+        return [
+            look_up(category(name), dict(zip(list(known)[drop_first:], positions)), "int")
+            for name, known in self.values.items()
+        ]
 
     def indicators(self, name: str) -> Column:
         """A column's block of indicators in full, none dropped."""
         size = len(self.values[name])
         # A window slid along zeros with a single one in the middle; for an unseen value it stops short of the one.
-        return F.slice(_constants([0.0] * size + [1.0] + [0.0] * size), -size - 1 - self.number(name), size)
-
-
-def _constants(numbers: Sequence[float]) -> Column:
-    # One text, which Spark folds into a constant, in place of a call to the JVM for every number.
-    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
+        track = constant([0.0] * size + [1.0] + [0.0] * size, "array<double>")
+        return F.slice(track, -size - 1 - F.coalesce(self.number(name), F.lit(size)), size)
 
 
 def fit_vocabulary(train: DataFrame, columns: Sequence[str], target: str | None = None) -> Vocabulary:
@@ -121,21 +106,16 @@ class Scaler:
         spread = self.spreads[name]
         return (finite(name) - F.lit(spread.mean).cast("double")) / spread.deviation
 
-    def filled(self, name: str) -> Column:
-        """The standardised number, with the training mean, which is 0, for a missing one."""
-        return F.coalesce(self.scaled(name), F.lit(0.0))
-
 
 def fit_scaler(train: DataFrame, columns: Sequence[str]) -> Scaler:
     """Summarise the columns in one scan."""
-
-    def spread(name: str) -> Column:
-        deviation = F.when(varies(name) & (F.stddev_pop(name) > 0), F.stddev_pop(name)).otherwise(1.0)
-        mean = F.when(varies(name), F.avg(name)).otherwise(F.min(name))
-        return F.struct(F.count(name), mean, deviation, F.min(name), F.max(name)).alias(name)
-
-    (summary,) = train.select(*[finite(name).alias(name) for name in columns]).agg(*map(spread, columns)).collect()
-    return Scaler({name: Spread(*summary[name]) for name in columns})
+    numbers = train.select(*map(finite, columns)).toDF(*[f"x{i}" for i in range(len(columns))])
+    summaries = [f"struct(count({x}), avg({x}), stddev_pop({x}), min({x}), max({x})) AS {x}" for x in numbers.columns]
+    spreads = {}
+    for name, (rows, mean, deviation, low, high) in zip(columns, numbers.selectExpr(*summaries).collect()[0]):
+        # Rounding can leave a constant with a mean beside it and a deviation above zero.
+        spreads[name] = Spread(rows, *((low, 1.0) if low == high else (mean, deviation or 1.0)), low, high)
+    return Scaler(spreads)
 
 
 @dataclass(frozen=True)
@@ -156,29 +136,28 @@ class Preprocessor:
     def target(self) -> Spread:
         return self.scaler.spreads[self.spec.target]
 
-    def numbers(self) -> list[Column]:
-        """The standardised numeric inputs."""
-        return [self.scaler.filled(name) for name in self.spec.numeric]
+    @cached_property
+    def numbers(self) -> dict[str, Column]:
+        """The standardised numeric inputs, with the training mean, which is 0, for a missing one."""
+        return {name: F.coalesce(self.scaler.scaled(name), F.lit(0.0)) for name in self.spec.numeric}
 
-    def with_indicators(self, df: DataFrame, output: str = "features") -> DataFrame:
-        """Add an array of every category indicator followed by the standardised numbers."""
-        blocks = [self.vocabulary.indicators(name) for name in self.spec.categorical]
-        return self.vocabulary.index(df).select(*df.columns, F.concat(*blocks, F.array(*self.numbers())).alias(output))
+    @cached_property
+    def indicator_vector(self) -> Column:
+        """An array of every category indicator followed by the standardised numbers."""
+        return F.concat(*map(self.vocabulary.indicators, self.spec.categorical), F.array(*self.numbers.values()))
 
-    def with_levels(self, df: DataFrame, output: str = "features") -> DataFrame:
-        """Add an array with one entry per input, in which a category stands as the mean target of its rows.
+    @cached_property
+    def level_vector(self) -> Column:
+        """An array with one entry per input, in which a category stands as the mean target of its rows.
 
         This is the form that trees get. One split can then part all dear makes from all cheap ones, and training
         cost does not grow with the vocabulary. An unseen value takes the mean of all training rows. Trees are
         indifferent to scale, so numbers stay as they are, and a missing one takes its training mean.
         """
-        overall = self.target.mean
-        levels = [
-            self.vocabulary.look_up(name, [overall if mean is None else mean for mean in known.values()], overall)
-            for name, known in self.vocabulary.values.items()
-        ]
-        numbers = [F.coalesce(finite(name), F.lit(self.scaler.spreads[name].mean or 0.0)) for name in self.spec.numeric]
-        return self.vocabulary.index(df).select(df["*"], F.array(*levels, *numbers).alias(output))
+        known, spreads = self.vocabulary.values, self.scaler.spreads
+        levels = [self.vocabulary.figure(name, known[name].values(), self.target.mean) for name in known]
+        numbers = [F.coalesce(finite(name), F.lit(spreads[name].mean or 0.0)) for name in self.spec.numeric]
+        return F.array(*levels, *numbers)
 
 
 def fit_preprocessor(train: DataFrame, spec: FeatureSpec) -> Preprocessor:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.ml.blocks import Tree, as_matrix
+from forecourt.ml.blocks import Tree, as_arrays, as_matrix
 from forecourt.ml.boosting import Boosting
 from forecourt.ml.model import Model
 
@@ -85,11 +85,11 @@ def explain(model: Model, df: DataFrame) -> DataFrame:
             on_path = values[used]
             pattern = (((low < on_path) & (on_path <= high)) * bits[: len(used)]).sum(axis=0, dtype=np.uint16)
             totals[used] += table.take(pattern, axis=1)
-        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(totals)), totals.T.ravel())
+        return as_arrays(totals.T)
 
-    encoded = model.preprocessor.with_levels(model.transform(df), "_levels")
-    return encoded.withColumn("_parts", contributions("_levels")).select(
-        *encoded.drop("_levels").columns,
+    priced = model.transform(df)
+    return priced.withColumn("_parts", contributions(model.preprocessor.level_vector)).select(
+        priced["*"],
         F.lit(float(base_value)).alias("base_value"),
         *[F.col("_parts")[i].alias(f"{name}_contribution") for i, name in enumerate(inputs)],
     )

@@ -19,8 +19,8 @@ _MAX_ROWS_PER_TASK = 2_000_000
 def labelled_inputs(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Just the ``key``, the array of inputs and the ``label`` of each row that has one."""
     spec = preprocessor.spec
-    encoded = preprocessor.with_levels(labelled_rows(df, spec), FEATURES)
-    return encoded.select(F.col(spec.key).alias("key"), FEATURES, F.col(spec.target).cast("double").alias("label"))
+    encoded = labelled_rows(df, spec).select(spec.key, preprocessor.level_vector, F.col(spec.target).cast("double"))
+    return encoded.toDF("key", FEATURES, "label")
 
 
 def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
@@ -29,9 +29,9 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def by_size(grid: Sequence) -> list[list]:
-    """Group the settings that differ only in their number of trees."""
+def families(grid: Sequence, *differing: str) -> list[list]:
+    """Group the settings that differ only in these parameters."""
     groups = {}
     for setting in grid:
-        groups.setdefault(replace(setting, trees=0), []).append(setting)
+        groups.setdefault(replace(setting, **dict.fromkeys(differing, 1)), []).append(setting)
     return list(groups.values())

@@ -33,8 +33,12 @@ def band(value: str, centre: float = 0.0) -> Column:
     return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _BANDS_PER_E_FOLD)
 
 
-def _present(df: DataFrame, value: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull() & ~F.isnan(value))
+def _value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    return df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(*by, value).agg(F.count("*").alias("rows"))
+
+
+def _by_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.repartition(*by) if by else df
 
 
 def _so_far(by: Sequence[str], order: str) -> WindowSpec:
@@ -80,12 +84,7 @@ def order_statistics(
     A rank counts from 0 and is a function of ``n``. Only the bands that hold a wanted rank are sorted. Bands are
     narrowest around ``centre``, so give a typical value for data that is huddled far from zero, such as ids.
     """
-    counts = (
-        _present(df, value)
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("_band", band(value, centre))
-    )
+    counts = _value_counts(df, by, value).withColumn("_band", band(value, centre))
     positions = {name: rank(F.col("rows_total")) for name, rank in ranks.items()}
     in_band = [(F.col("rows_before") <= at) & (at < F.col("rows_through")) for at in positions.values()]
     wanted = _band_totals(counts, by, ["rows"]).where(reduce(or_, in_band))
@@ -93,7 +92,7 @@ def order_statistics(
     picks = {name: F.min(F.when(at < F.col("rows_through"), F.col(value))) for name, at in positions.items()}
     # Only a few bands per group are left, so one shuffle by group serves both the window and the aggregate.
     return (
-        (near.repartition(*by) if by else near)
+        _by_group(near, by)
         .withColumns(_within_bands(by, value, ["rows"]))
         .groupBy(*by)
         .agg(F.coalesce(F.max("rows_total"), F.lit(0)).alias("n"), *aliased(picks))
@@ -101,19 +100,21 @@ def order_statistics(
 
 
 def quantiles(
-    df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], largest_group: float | None = None
+    df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], largest_group: int | None = None
 ) -> DataFrame:
     """Per group, the count ``n`` and the exact quantile at each level, interpolated at ``level * (n - 1)``.
 
     ``largest_group`` is a bound on the rows of any one group, by default the table's row count. If that proves all
-    groups small, Spark's own ``percentile`` gives the same result with one shuffle.
+    groups small, Spark's own ``percentile`` gives the same result in fewer steps.
     """
     if (df.count() if largest_group is None else largest_group) <= SMALL_GROUP_ROWS:
-        present = _present(df, value)
-        counts = (present.repartition(*by) if by else present).groupBy(*by, value).agg(F.count("*").alias("rows"))
         at_levels = F.percentile(value, [float(level) for level in levels.values()], F.col("rows"))
-        found = counts.groupBy(*by).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), at_levels.alias("at_levels"))
-        return found.select(*by, "n", *[F.col("at_levels")[i].alias(name) for i, name in enumerate(levels)])
+        return (
+            _by_group(_value_counts(df, by, value), by)
+            .groupBy(*by)
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), at_levels.alias("at_levels"))
+            .select(*by, "n", *[F.col("at_levels")[i].alias(name) for i, name in enumerate(levels)])
+        )
 
     def neighbour(side: Callable[[Column], Column], level: float, n: Column) -> Column:
         return side((n - 1) * float(level))

@@ -25,7 +25,7 @@ def sampling_rate(df: DataFrame, threshold: int = SAMPLE_THRESHOLD, fraction: fl
     return fraction if df.count() > threshold else 1.0
 
 
-def sample(df: DataFrame, fraction: float, seed: int, key: str = "record_id") -> DataFrame:
+def sample(df: DataFrame, fraction: float, seed: int, key: Column | str = "record_id") -> DataFrame:
     """Take each row independently with this probability."""
     return df.where(stable_uniform(key, seed, "sample") < fraction) if fraction < 1 else df
 
@@ -35,7 +35,7 @@ def sample_if_large(
     seed: int,
     threshold: int = SAMPLE_THRESHOLD,
     fraction: float = SAMPLE_FRACTION,
-    key: str = "record_id",
+    key: Column | str = "record_id",
 ) -> DataFrame:
     """A sample of a table of more than ``threshold`` rows, and all of a smaller one."""
     return sample(df, sampling_rate(df, threshold, fraction), seed, key)

@@ -1,6 +1,27 @@
 """Ready-made queries over a folder of listing tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store tables do so in a new
-warehouse under the shared scratch folder. Where plain SQL can state a result, the ``*_sql`` module beside the
-query holds that statement in DuckDB's dialect, and the tests compare the two.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. They give the session the speed settings of
+`forecourt.session.tuned`, and those that store tables do so in a new warehouse under the shared scratch folder.
+Where plain SQL can state a result, the ``*_sql`` module beside the query holds that statement in DuckDB's dialect,
+and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("ingestion", "profiling", "cleaning", "features", "models", "market", "predictions", "valuation", "streams")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(import_module(f"{__name__}.{topic}"), inspect.isfunction)
+        if function.__module__ == f"{__name__}.{topic}" and not name.startswith("_")
+    }

@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.missing import non_empty
 from forecourt.functions.parsing import parse_odometer
-from forecourt.functions.text import normalize_text
+from forecourt.functions.text import first_keyword, map_keywords, normalize_text
 from forecourt.operators.columns import fill_category
 from forecourt.operators.duplicates import deduplicate, map_duplicates
 from forecourt.operators.imputation import attach_medians, fit_categories, fit_medians, impute_group_category
 from forecourt.operators.ranking import top_rows
 from forecourt.operators.reshaping import as_rows
 from forecourt.operators.sampling import preview
-from forecourt.operators.segments import group_means
+from forecourt.operators.segments import group_means, value_counts
 from forecourt.plans import incremental, silver
 from forecourt.queries.inputs import SETTINGS, bronze_listings, silver_listings
 from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
-from forecourt.vehicles import ATTRIBUTES, BORROWED_TEXTS, MEASURE_PEERS, MODEL_KEY, MODEL_YEAR_KEY, SILVER, VEHICLE_KEY
+from forecourt.vehicles import (
+    ATTRIBUTES,
+    BORROWED_TEXTS,
+    FUEL_NAMES,
+    MEASURE_PEERS,
+    MODEL_KEY,
+    MODEL_YEAR_KEY,
+    SILVER,
+    VEHICLE_KEY,
+)
 
 PREVIEW_ROWS = 5
 MEDIAN_RANK_ERROR = 0.001
@@ -46,10 +55,10 @@ def outlier_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_makes_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten makes with the highest mean price after cleaning, beside their count and mean price before it."""
-    bronze = bronze_listings(spark, data_dir, spread=True)
+    cleaned = silver.clean(bronze_listings(spark, data_dir, spread=True), SETTINGS)
     before, after = (
         group_means(fill_category(listings, ["make"]), ["make"], "price")
-        for listings in (bronze, silver.clean(bronze, SETTINGS))
+        for listings in (bronze_listings(spark, data_dir), cleaned)
     )
     dearest = top_rows(after, [F.desc("mean_price"), "make"], 10).select("make", "place", "n", "mean_price")
     return F.broadcast(dearest).join(before.toDF("make", "raw_n", "raw_mean_price"), "make")
@@ -74,6 +83,17 @@ def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fuel_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way that sellers write a fuel, how often, and the name that cleaning gives it, to review those rules."""
+    spellings = value_counts(bronze_listings(spark, data_dir), "fuel_type")
+    return spellings.select(
+        F.col("fuel_type").alias("spelling"),
+        map_keywords("fuel_type", FUEL_NAMES).alias("standard_name"),
+        first_keyword("fuel_type", FUEL_NAMES).isNotNull().alias("recognised"),
+        "n",
+    )
+
+
 def median_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every odometer and fuel-use value that cleaning fills in, with its source and how many listings back it."""
     gaps = as_rows(

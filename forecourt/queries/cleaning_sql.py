@@ -1,6 +1,14 @@
 """The results of `forecourt.queries.cleaning`, stated in SQL."""
 
-from forecourt.queries.shared_sql import VEHICLE, category, cleaning_steps, consumption, odometer, rounded_percentage
+from forecourt.queries.shared_sql import (
+    STANDARD_FUEL,
+    VEHICLE,
+    category,
+    cleaning_steps,
+    consumption,
+    odometer,
+    rounded_percentage,
+)
 
 _CLEANING = cleaning_steps("raw_listings")
 
@@ -103,3 +111,10 @@ SELECT * EXCLUDE (silver_processing_timestamp), min(ingestion_timestamp) OVER (P
 FROM clean_listings
 QUALIFY row_number() OVER (PARTITION BY {VEHICLE} ORDER BY ingestion_timestamp DESC, record_id) = 1
 """
+
+FUEL_SPELLINGS = f"""
+SELECT fuel_type AS spelling, {STANDARD_FUEL} AS standard_name,
+    coalesce(regexp_matches(upper(fuel_type), 'GAS|PREMIUM|DIESEL|ELECTRIC|HYBRID'), false) AS recognised,
+    count(*) AS n
+FROM raw_listings GROUP BY fuel_type
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from forecourt.functions.parsing import cylinder_rule, extract_cylinders, extrac
 from forecourt.ml.preprocessing import fit_preprocessor, fit_scaler, fit_vocabulary
 from forecourt.operators.correlation import prune_correlated
 from forecourt.operators.drift import numeric_drift, unseen_values
+from forecourt.operators.duplicates import copies_in
 from forecourt.operators.frequency import fit_frequency, frequency_encode
 from forecourt.operators.imputation import fit_medians, impute_group_median
-from forecourt.operators.sampling import assign_split
+from forecourt.operators.sampling import assign_split, union_splits
 from forecourt.plans.gold import build_gold, write_splits
 from forecourt.plans.training import PRICE
 from forecourt.queries.inputs import (
@@ -21,11 +24,13 @@ from forecourt.queries.inputs import (
     distinct_requests,
     gold_listings,
     silver_listings,
+    train_and_test,
     train_listings,
 )
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import read_table
 from forecourt.sources.warehouse import Warehouse
-from forecourt.vehicles import ENGINE_PEERS, GOLD, MEASURE_PEERS, MODEL_YEAR_KEY, SILVER
+from forecourt.vehicles import ENGINE_PEERS, GOLD, MEASURE_PEERS, MODEL_YEAR_KEY, SILVER, TEST, TRAIN
 
 NEAR_REPEAT = 0.9
 
@@ -45,6 +50,22 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "price", "split")
 
 
+def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold listings' train and test tables in a new catalog database, and return what it then holds."""
+    warehouse, gold = Warehouse.scratch(spark), gold_listings(spark, data_dir)
+    write_splits(warehouse, gold, GOLD, gold.count())
+    database = f"forecourt_{uuid.uuid4().hex}"
+    warehouse.publish(database, [TRAIN, TEST])
+    return union_splits(*[read_table(spark, f"{database}.{name}") for name in (TRAIN, TEST)])
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test listings whose inputs and price also occur in training, and which therefore flatter a model."""
+    train, test = train_and_test(spark, data_dir)
+    leaked = copies_in(test, train, [*PRICE.inputs, PRICE.target], "record_id")
+    return leaked.select("record_id", *MODEL_YEAR_KEY, "price", "copies", "first_copy")
+
+
 def engine_specs_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Litres and cylinders read from each bronze engine text in any case, which also finds forms like ``4CYL``."""
     return bronze_listings(spark, data_dir).select(
@@ -74,7 +95,7 @@ def frequency_encode_new_listings(spark: SparkSession, data_dir: str) -> DataFra
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new vehicle's categories as a sparse vector: its ``width`` and the ``active`` positions."""
     vocabulary = fit_vocabulary(train_listings(spark, data_dir), PRICE.categorical)
-    return vocabulary.index(distinct_requests(spark, data_dir, *PRICE.categorical)).select(
+    return distinct_requests(spark, data_dir, *PRICE.categorical).select(
         "record_id",
         F.lit(len(vocabulary.indicator_names(drop_first=True))).alias("width"),
         F.array_compact(F.array(*vocabulary.active_indicators(drop_first=True))).alias("active"),
@@ -90,9 +111,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold listing as a dense vector of category indicators and standardised numbers."""
-    preprocessor = fit_preprocessor(train_listings(spark, data_dir), PRICE)
-    encoded = preprocessor.with_indicators(gold_listings(spark, data_dir))
-    return encoded.select("record_id", "split", "features", "price")
+    features = fit_preprocessor(train_listings(spark, data_dir), PRICE).indicator_vector
+    return gold_listings(spark, data_dir).select("record_id", "split", features.alias("features"), "price")
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,16 @@ FEATURE_DRIFT = union_all(
     FROM shares"""
     for name in NUMERIC_INPUTS
 )
+
+_SAME_VEHICLE = " AND ".join(
+    f"test.{name} IS NOT DISTINCT FROM train.{name}" for name in (*CATEGORICAL_INPUTS, *NUMERIC_INPUTS, "price")
+)
+
+LEAKED_LISTINGS = f"""
+SELECT test.record_id, test.make, test.model, test.year, test.price,
+    count(*) AS copies, min(train.record_id) AS first_copy
+FROM listing_features test JOIN {TRAIN_ROWS} train ON {_SAME_VEHICLE}
+WHERE test.split = 'test' GROUP BY ALL
+"""
+
+PUBLISHED_LISTINGS = "SELECT * FROM listing_features"

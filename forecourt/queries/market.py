@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import correlation, sampling
 from forecourt.operators.binning import histograms
 from forecourt.operators.columns import fill_category
-from forecourt.operators.segments import depreciation_curve, keep_top_groups
+from forecourt.operators.segments import depreciation_curve, keep_top_groups, segment_means
 from forecourt.operators.sketches import approximate_percentiles
 from forecourt.plans import market
 from forecourt.queries.inputs import SETTINGS, gold_listings
@@ -16,6 +16,7 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import MODEL_KEY
 
 PRICE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+ODOMETER_BAND_WIDTH = 25_000
 
 
 def market_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def sampled_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric features, as the lower triangle of a heat map."""
-    return correlation.correlation_matrix(gold_listings(spark, data_dir), market.HEAT_MAP_FEATURES)
+    return correlation.correlation_matrix(gold_listings(spark, data_dir, spread=True), market.HEAT_MAP_FEATURES)
 
 
 def body_type_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,17 @@ def depreciation_fit_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.withColumnsRenamed({"start": "new_price", "factor": "yearly_retention"})
 
 
+def price_by_odometer_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of listings and their mean price for every 25,000 km driven, the dearest band first."""
+    band_start = F.floor(F.col("kilometres") / ODOMETER_BAND_WIDTH) * ODOMETER_BAND_WIDTH
+    return segment_means(gold_listings(spark, data_dir).withColumn("band_start", band_start), "band_start", "price")
+
+
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether like vehicles are getting dearer or cheaper from month to month."""
+    return market.price_index(gold_listings(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price percentiles of the whole market, each make and each body type."""
     gold = fill_category(gold_listings(spark, data_dir), ["make", "body_type"]).withColumn("market", F.lit("all"))

@@ -87,3 +87,22 @@ SELECT make, model, count(*) AS n,
     CASE WHEN count(DISTINCT vehicle_age) > 1 AND count(DISTINCT price) > 1 THEN regr_r2(ln(price), vehicle_age) END AS r2
 FROM listing_features WHERE make <> '' AND model <> '' GROUP BY make, model
 """
+
+ODOMETER_BANDS = """
+SELECT 25000 * floor(kilometres / 25000)::BIGINT AS band_start, count(*) AS n, avg(price) AS mean_price
+FROM listing_features GROUP BY band_start
+"""
+
+PRICE_INDEX = """
+WITH dated AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(ingestion_timestamp)))::DATE AS month
+    FROM listing_features WHERE make <> '' AND model <> ''
+),
+compared AS (
+    SELECT month, price / exp(avg(ln(price)) OVER alike) AS ratio
+    FROM dated
+    WINDOW alike AS (PARTITION BY make, model, year)
+    QUALIFY min(month) OVER alike < max(month) OVER alike
+)
+SELECT month, count(*) AS listings, 100 * exp(avg(ln(ratio))) AS price_index FROM compared GROUP BY month
+"""

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.concurrency import concurrently, map_concurrently
+from forecourt.functions.aggregates import accuracy
 from forecourt.ml.boosting import staged_rmse
-from forecourt.ml.evaluation import evaluate, mark_best
+from forecourt.ml.evaluation import mark_best
 from forecourt.ml.importance import permutation_importance
-from forecourt.ml.linear import Linear
+from forecourt.ml.intervals import with_interval
+from forecourt.ml.linear import Linear, fit_together
 from forecourt.ml.model import Learner, fit_model, prepare
 from forecourt.ml.shapley import explain
 from forecourt.ml.tuning import cross_validate
+from forecourt.operators.reshaping import as_rows
+from forecourt.operators.sampling import sides
 from forecourt.plans import scoring, training
 from forecourt.plans.gold import build_gold
 from forecourt.plans.silver import build_silver
@@ -23,6 +28,7 @@ from forecourt.queries.inputs import (
     bronze_listings,
     distinct_requests,
     export_folder,
+    gold_listings,
     train_and_test,
     train_listings,
 )
@@ -31,6 +37,7 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import PREDICTIONS, TRAIN
 
 LASSO_PENALTY = 100.0
+COVERAGE = 0.9
 CURVED_INPUTS = ("kilometres", "vehicle_age", "engine_displacement")
 
 
@@ -58,15 +65,17 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the linear model gains from squares and products of odometer, age and engine size."""
-    train, test = train_and_test(spark, data_dir)
+    gold = gold_listings(spark, data_dir)
+    train, preprocessor = prepare(sides(gold)[0], PRICE)
     learners = {1: Linear(), 2: Linear(quadratic=CURVED_INPUTS)}
-
-    def measure(degree: int) -> dict:
-        model = fit_model(learners[degree], train, PRICE)
-        return {"degree": degree, "train_rmse": evaluate(model, train)["rmse"], **evaluate(model, test)}
-
-    figures = map_concurrently(spark, measure, learners)
-    return small_table(spark, figures, "degree int, train_rmse double, rmse double, mae double, r2 double")
+    train_price, test_price = (F.when(F.col("split") == side, F.col("price")) for side in ("train", "test"))
+    figures = []
+    for degree, fitted in zip(learners, fit_together(list(learners.values()), train, preprocessor)):
+        predicted = f"degree_{degree}"
+        gold = learners[degree].predict(fitted, gold, preprocessor).withColumnRenamed("prediction", predicted)
+        train_rmse = accuracy(train_price, predicted)["rmse"]
+        figures.append({"degree": degree, "train_rmse": train_rmse, **accuracy(test_price, predicted)})
+    return gold.agg(as_rows(figures))
 
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +141,8 @@ def retrain_promote_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the scoring forest, and return its stored predictions for the test listings."""
     warehouse = Warehouse.scratch(spark)
-    scoring.train_and_score(warehouse, *train_and_test(spark, data_dir))
+    _, test = sides(gold_listings(spark, data_dir, spread=True))
+    scoring.train_and_score(warehouse, train_listings(spark, data_dir), test)
     return warehouse.read(PREDICTIONS)
 
 
@@ -147,7 +157,7 @@ def batch_predict_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_new_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the CSV exports as a new delivery, with fills, encodings and a forest fitted on the bronze history."""
     warehouse = Warehouse.scratch(spark)
-    build_silver(warehouse, SETTINGS, bronze_listings(spark, data_dir))
+    build_silver(warehouse, SETTINGS, bronze_listings(spark, data_dir, spread=True))
     build_gold(warehouse, SETTINGS)
     model = fit_model(SCORING_FOREST, warehouse.read(TRAIN), PRICE)
     scoring.price_delivery(warehouse, export_folder(spark, data_dir), model, SETTINGS)
@@ -155,6 +165,13 @@ def price_new_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("source_file", "make", "model", "year", "kilometres", "price", "prediction")
 
 
+def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new vehicle's boosted-tree price, with a range that held nine in ten of the test listings' prices."""
+    train, test = train_and_test(spark, data_dir)
+    requests = distinct_requests(spark, data_dir, "price", *PRICE.inputs)
+    return with_interval(fit_model(BEST_BOOSTING, train, PRICE), requests, test, COVERAGE).drop(*PRICE.inputs)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs ranked by how much accuracy the boosted trees lose when each is shuffled."""
     train, test = train_and_test(spark, data_dir)

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from forecourt.ml.model import fit_model, load_model
 from forecourt.plans.training import PRICE, SCORING_FOREST, store_model
 from forecourt.queries.inputs import SETTINGS, export_folder, train_listings
+from forecourt.session import tuned
 from forecourt.sources.tables import table_path
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import listings, monitors
 from forecourt.streaming.feeds import replay_exports, replay_table
 from forecourt.streaming.sinks import drain
-from forecourt.vehicles import BRONZE, EXPORT_COLUMNS, MODEL_YEAR_KEY
+from forecourt.vehicles import (
+    ATTRIBUTES,
+    BRONZE,
+    EXPORT_COLUMNS,
+    LINEAGE,
+    MODEL_YEAR_KEY,
+    MONITORED_COLUMNS,
+    VEHICLE_KEY,
+)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, table))
+def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    return replay_table(tuned(spark), table_path(data_dir, table), columns)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise and range-check bronze listings as they arrive, and return the accepted and quarantined ones."""
     warehouse = Warehouse.scratch(spark)
-    drain(listings.clean_listings(_replay(spark, data_dir, "raw_listings"), warehouse, SETTINGS))
+    bronze = _replay(spark, data_dir, "raw_listings", *LINEAGE, *ATTRIBUTES)
+    drain(listings.clean_listings(bronze, warehouse, SETTINGS))
     both = warehouse.read(listings.ACCEPTED).unionByName(warehouse.read(listings.QUARANTINED))
     cleaned = ("kilometres", "engine", "transmission", "fuel_type", "city", "highway", "price")
     return both.select("record_id", *MODEL_YEAR_KEY, *cleaned, "accepted")
@@ -46,7 +56,8 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle of a stream of cleaned listings, once."""
     warehouse = Warehouse.scratch(spark)
-    drain(listings.dedupe_listings(_replay(spark, data_dir, "clean_listings"), warehouse))
+    cleaned = _replay(spark, data_dir, "clean_listings", "record_id", "source_file", *VEHICLE_KEY)
+    drain(listings.dedupe_listings(cleaned, warehouse))
     return warehouse.read(listings.NEW_VEHICLES)
 
 
@@ -54,26 +65,30 @@ def stream_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for each request of a stream, from a forest that was stored and loaded beforehand."""
     warehouse = Warehouse.scratch(spark)
     storage = store_model(warehouse, fit_model(SCORING_FOREST, train_listings(spark, data_dir), PRICE))
-    drain(listings.price_requests(_replay(spark, data_dir, "pricing_requests"), warehouse, load_model(spark, storage)))
+    requests = _replay(spark, data_dir, "pricing_requests", "record_id", "ingestion_timestamp", "price", *PRICE.inputs)
+    drain(listings.price_requests(requests, warehouse, load_model(spark, storage)))
     return warehouse.read(listings.ANSWERS)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of arriving bronze listings and their gaps."""
     warehouse = Warehouse.scratch(spark)
-    drain(monitors.daily_quality(_replay(spark, data_dir, "raw_listings"), warehouse))
+    bronze = _replay(spark, data_dir, "raw_listings", "ingestion_timestamp", *MONITORED_COLUMNS)
+    drain(monitors.daily_quality(bronze, warehouse))
     return warehouse.read(monitors.DAILY_QUALITY)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's daily accuracy and bias."""
     warehouse = Warehouse.scratch(spark)
-    drain(monitors.daily_errors(_replay(spark, data_dir, "price_estimates"), warehouse))
+    log = _replay(spark, data_dir, "price_estimates", "model_version", "prediction_timestamp", "price", "prediction")
+    drain(monitors.daily_errors(log, warehouse))
     return warehouse.read(monitors.DAILY_ERRORS)
 
 
 def stream_make_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and asking prices per make over a moving seven days."""
     warehouse = Warehouse.scratch(spark)
-    drain(monitors.moving_make_prices(_replay(spark, data_dir, "clean_listings"), warehouse))
+    cleaned = _replay(spark, data_dir, "clean_listings", "ingestion_timestamp", "make", "price")
+    drain(monitors.moving_make_prices(cleaned, warehouse))
     return warehouse.read(monitors.MAKE_PRICES)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from forecourt.concurrency import map_concurrently
 from forecourt.sources.files import Journal
 from forecourt.sources.scratch import new_folder
-from forecourt.sources.tables import check_row_count, read_table
+from forecourt.sources.tables import check_row_count, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,23 @@ class Warehouse:
         if StructType.fromJson(before.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"Rows of {df.schema.simpleString()} do not fit the table {name}")
         folder, rows = self._write_and_audit(name, df, ())
-        progress = {**before.progress, **(progress or {})}
-        self._versions(name).add(asdict(Version([*before.folders, folder], before.schema, before.rows + rows, progress)))
+        noted = {**before.progress, **(progress or {})}
+        self._versions(name).add(asdict(Version([*before.folders, folder], before.schema, before.rows + rows, noted)))
         return rows
 
+    def compact(self, name: str) -> int:
+        """Rewrite a table that many appends have scattered over many folders. Stop its stream meanwhile."""
+        return self.replace(name, self.read(name), progress=self.progress(name))
+
+    def publish(self, database: str, names: Sequence[str]) -> dict[str, int]:
+        """Copy tables into a database of the session's catalog, and return their row counts.
+
+        A database that does not exist yet is placed in the warehouse.
+        """
+        location = f"{self.root}/catalog/{database}"
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
+        return {name: write_table(self.read(name), f"{database}.{name}", self.format) for name in names}
+
     def report(self, job: str, figures: dict) -> dict:
         """Log a job's figures, keep them with those of its earlier runs, and return them."""
         log.info("%s: %s", job, json.dumps(figures, default=str))

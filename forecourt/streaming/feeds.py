@@ -12,17 +12,23 @@ from forecourt.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
 
+_ROWS_WORTH_A_TASK = 20_000
 
-def replay_table(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a Parquet table in about this many micro-batches.
 
-    A folder with enough files is streamed where it lies. Otherwise the table is first copied into smaller files.
+def replay_table(
+    spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream these columns of a Parquet table in about this many micro-batches.
+
+    A folder with enough files is streamed where it lies. Otherwise the table is first copied into smaller files,
+    and a stream over that copy cannot outlive the application.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(*columns)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        path = f"{temporary_folder(spark, 'replay')}/rows"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        path, rows = f"{temporary_folder(spark, 'replay')}/rows", table.count()
+        per_batch = min(_share(rows, batches * _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
+        table.write.option("maxRecordsPerFile", _share(rows, batches * per_batch)).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _share(files, batches)).parquet(path)
 
@@ -33,5 +39,5 @@ def replay_exports(spark: SparkSession, folder: str, names: Sequence[str], batch
     return stream_csv(spark, folder, names, _share(files, batches))
 
 
-def _share(files: int, batches: int) -> int:
-    return max(1, math.ceil(files / batches))
+def _share(whole: int, parts: int) -> int:
+    return max(1, math.ceil(whole / parts))

@@ -89,4 +89,5 @@ def price_requests(
 ) -> DataStreamWriter:
     """Answer each pricing request once, however often it is delivered."""
     fresh = first_arrivals(requests, ["record_id"])
-    return append_to(score(fresh, model, version, keep=("record_id", "ingestion_timestamp", "price")), warehouse, ANSWERS)
+    answers = score(fresh, model, version, keep=("record_id", "ingestion_timestamp", "price"))
+    return append_to(answers, warehouse, ANSWERS)

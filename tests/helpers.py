@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from statistics import median
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,11 @@ def sql_value(data_dir, statement, **tables):
     return run_sql(data_dir, statement, **tables)[0][0].as_py()
 
 
+def typical_error(rows):
+    """The median relative error over the rows that have a usable price."""
+    return median(abs(row.prediction / row.price - 1) for row in rows if row.price and 0 < row.price < math.inf)
+
+
 def _sort_key(value):
     if isinstance(value, tuple | list):
         return 1, [_sort_key(item) for item in value]
@@ -93,4 +99,4 @@ def settings(spark, options):
 def executed_plan(df):
     """The physical plan as text, after adaptive execution has had its say."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]

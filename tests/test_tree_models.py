@@ -9,19 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import stable_uniform
-from forecourt.ml.boosting import Boosting, staged_rmse
+from forecourt.ml.boosting import Boosting, grow_together, staged_rmse
 from forecourt.ml.evaluation import evaluate
 from forecourt.ml.forest import Forest
 from forecourt.ml.importance import with_donor
 from forecourt.ml.linear import Linear
-from forecourt.ml.model import fit_model, load_model, save_model
+from forecourt.ml.model import fit_model, load_model, prepare, save_model
 from forecourt.ml.preprocessing import FeatureSpec
 from forecourt.ml.shapley import explain, payouts
 from forecourt.ml.tuning import Scores, cross_validate, fold_number, grid_of
 from forecourt.plans import training
 from forecourt.queries import models, streams
 from forecourt.queries.inputs import train_and_test
-from tests.helpers import assert_same_table, frame, run_sql, sql_rows, sql_value, tuples
+from tests.helpers import assert_same_table, frame, run_sql, sql_rows, sql_value, tuples, typical_error
 
 SPEC = FeatureSpec(["make"], ["age", "noise"], "price")
 SCHEMA = "record_id long, make string, age double, noise double, price double"
@@ -45,10 +45,6 @@ def r_squared(rows):
     return 1 - fmean((row.price - row.prediction) ** 2 for row in rows) / pstdev(row.price for row in rows) ** 2
 
 
-def typical_error(rows):
-    return median(abs(row.prediction / row.price - 1) for row in rows if row.price and 0 < row.price < math.inf)
-
-
 def assert_within_train_prices(folder, rows):
     (prices,) = sql_rows(folder, "SELECT min(price) AS low, max(price) AS high FROM listing_features WHERE split = 'train'")
     assert all(prices["low"] <= row.prediction <= prices["high"] for row in rows)
@@ -82,9 +78,47 @@ def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
     assert staged_rmse([model.fitted], rows, model.preprocessor) == [pytest.approx([100, 80, 64, 51.2], rel=1e-6)]
 
 
+def test_boosted_stumps_equal_those_of_an_exhaustive_search(spark):
+    dice = np.random.default_rng(11)
+    inputs = dice.integers(-4, 9, (300, 2)).astype(float)
+    label = inputs[:, 0] ** 2 - 5 * inputs[:, 1] + dice.normal(size=300)
+    table = frame(spark, "record_id long, a double, b double, y double", zip(range(300), *inputs.T, label))
+    model = fit_model(Boosting(trees=20, depth=1, rate=0.3), table, FeatureSpec([], ["a", "b"], "y"))
+
+    splits = [column <= cut for column in inputs.T for cut in np.unique(column)[:-1]]
+    expected = np.full(300, label.mean())
+    for _ in range(20):
+        residual = label - expected
+        stumps = [np.where(left, residual[left].mean(), residual[~left].mean()) for left in splits]
+        expected += 0.3 * stumps[np.argmin([np.square(residual - stump).sum() for stump in stumps])]
+    found = [row.prediction for row in model.transform(table).orderBy("record_id").collect()]
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
+def test_every_leaf_holds_the_shrunk_mean_of_its_final_residuals(cars):
+    model = fit_model(Boosting(trees=20, depth=3, rate=0.25), cars, SPEC)
+    inputs, price = map(np.array, zip(*cars.select(model.preprocessor.level_vector, "price").collect()))
+    residual = price - price.mean()
+    for tree in model.fitted:
+        leaves = tree.route(inputs)
+        for leaf in set(leaves):
+            assert tree.rows[leaf] == (leaves == leaf).sum()
+            assert tree.value[leaf] == pytest.approx(0.25 * residual[leaves == leaf].mean(), abs=1e-4)
+        residual -= tree.value[leaves]
+
+
+def test_tallies_merged_over_many_tasks_give_the_very_same_trees(cars):
+    train, preprocessor = prepare(cars, SPEC)
+    alone, shared = (grow_together([Boosting(2, 2, 0.5)], train, preprocessor, tasks) for tasks in (1, 20))
+    np.testing.assert_equal(shared, alone)
+
+
 @pytest.mark.parametrize(
     "grid",
-    [grid_of(Forest, trees=(10, 25, 30), depth=(3,), min_leaf=(1,)), grid_of(Boosting, trees=(2, 4), depth=(1, 3), rate=(0.3,))],
+    [
+        grid_of(Forest, trees=(10, 25, 30), depth=(1, 3), min_leaf=(1,)),
+        grid_of(Boosting, trees=(2, 4), depth=(1, 3), rate=(0.3,)),
+    ],
     ids=["forest", "boosting"],
 )
 def test_sharing_work_across_a_grid_gives_the_scores_of_separate_fits(cars, grid):
@@ -195,6 +229,13 @@ def test_boosting_error_falls_from_that_of_the_mean(spark, medium_dir):
     assert [point for point in curve if point.is_best] == [min(curve, key=lambda point: point.test_rmse)]
 
 
+def test_price_ranges_hold_most_asking_prices_of_new_vehicles(spark, medium_dir):
+    rows = models.price_intervals(spark, medium_dir).collect()
+    assert len(rows) == sql_value(medium_dir, "SELECT count(DISTINCT record_id) FROM pricing_requests")
+    assert all(row.low < row.prediction < row.high for row in rows)
+    assert 0.8 < fmean(row.low <= row.price <= row.high for row in rows if row.price and row.price > 0) < 0.95
+
+
 def test_make_and_age_matter_more_than_the_gearbox(spark, medium_dir):
     ranked = {row.feature: row for row in models.feature_importance(spark, medium_dir).collect()}
     assert sorted(row.place for row in ranked.values()) == list(range(1, 14))

@@ -53,7 +53,8 @@ def parse_count(text: Column | str, default: float) -> Column:
 
 
 def _capture(text: Column | str, pattern: str, ignore_case: bool) -> Column:
-    return non_empty(F.regexp_extract(text, f"(?i){pattern}" if ignore_case else pattern, 1))
+    # Turning the empty text that regexp_extract gives into null would run the pattern twice.
+    return F.get(F.regexp_extract_all(text, F.lit(f"(?i){pattern}" if ignore_case else pattern), 1), 0)
 
 
 def extract_displacement(engine: Column | str, ignore_case: bool = False) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import stable_uniform
@@ -34,13 +34,19 @@ def with_donor(df: DataFrame, columns: Sequence[str], key: str, seed: int, ring:
 def permutation_importance(model: Model, test: DataFrame, seed: int) -> DataFrame:
     """Per input: ``base_rmse``, ``shuffled_rmse``, their difference and its ``place``. One pass scores them all."""
     spec = model.spec
-    paired = with_donor(labelled_rows(test, spec).select(spec.key, *spec.inputs, spec.target), spec.inputs, spec.key, seed)
-    trials = paired.withColumn("shuffled", F.explode(F.lit([None, *spec.inputs]))).select(
-        "shuffled",
-        spec.target,
-        *[F.when(F.col("shuffled") == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name) for name in spec.inputs],
+
+    def own_or_donated(name: str) -> Column:
+        return F.when(F.col("shuffled") == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
+
+    trials = (
+        labelled_rows(test, spec)
+        .select(spec.key, *spec.inputs, spec.target)
+        .transform(with_donor, spec.inputs, spec.key, seed)
+        .withColumn("shuffled", F.explode(F.lit([None, *spec.inputs])))
+        .select("shuffled", spec.target, *map(own_or_donated, spec.inputs))
     )
-    rmse = dict(regression_metrics(model.transform(trials), spec.target, by=["shuffled"]).select("shuffled", "rmse").collect())
+    measured = regression_metrics(model.transform(trials), spec.target, by=["shuffled"])
+    rmse = {row.shuffled: row.rmse for row in measured.collect()}
     errors = small_table(
         test.sparkSession,
         ({"feature": name, "base_rmse": rmse.get(None), "shuffled_rmse": rmse.get(name)} for name in spec.inputs),

@@ -64,7 +64,8 @@ class Model:
         """Add ``prediction``. It depends on the row's own inputs only, so nothing is shuffled."""
         require_columns(df, self.spec.inputs, "model inputs")
         rows = df.drop("prediction")
-        return self.learner.predict(self.fitted, rows, self.preprocessor).select(*map(named, rows.columns), "prediction")
+        predicted = self.learner.predict(self.fitted, rows, self.preprocessor)
+        return predicted.select(*map(named, rows.columns), "prediction")
 
     def metadata(self) -> dict:
         """What the model is, what it learned from, and when."""
@@ -108,7 +109,9 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a model that `save_model` stored."""
     parts, metadata = read_json(spark, f"{folder}/model.json"), read_json(spark, f"{folder}/metadata.json")
-    parameters = {name: tuple(value) if isinstance(value, list) else value for name, value in parts["parameters"].items()}
+    parameters = {
+        name: tuple(value) if isinstance(value, list) else value for name, value in parts["parameters"].items()
+    }
     learner = LEARNERS[metadata["model"]](**parameters)
     return Model(
         learner,

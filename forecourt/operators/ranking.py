@@ -3,7 +3,8 @@
 Spark's ``median`` and ``percentile`` hold a group's values in one task's memory, and an ordered window sorts a
 group in one task. Here equal values are first counted together. The number line is then cut into narrow bands, and
 a group's order is worked out in two steps: across its bands' totals, and within each band. No window sees more than
-one group's band totals or one band's distinct values.
+one group's band totals or one band's distinct values. The bands are skipped only if a row count shows that every
+group is small.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import aliased
 from forecourt.operators.joins import join_on_group
+from forecourt.sources.scratch import materialize
 
 # The most rows of one group that a task is asked to hold in memory.
-SMALL_GROUP_ROWS = 2_000_000
+SMALL_GROUP_ROWS = 500_000
 
 # Bands are about 0.1% wide. All numbers from zero to a million fill some 14,000 of them.
 _BANDS_PER_E_FOLD = 1024
@@ -45,17 +47,18 @@ def _so_far(by: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _with_totals(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    through = _so_far(by, order)
+    frames = {"through": through, "total": through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    sums = {f"{weight}_{name}": F.sum(weight).over(frame) for weight in weights for name, frame in frames.items()}
+    return df.withColumns(sums)
+
+
 def _band_totals(banded: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """For each band and weight, the group's sum before the band, through the band, and in all."""
-    through = _so_far(by, "_band")
-    whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for weight in weights:
-        sums[f"{weight}_before"] = F.sum(weight).over(through) - F.col(weight)
-        sums[f"{weight}_through"] = F.sum(weight).over(through)
-        sums[f"{weight}_total"] = F.sum(weight).over(whole)
     bands = banded.groupBy(*by, "_band").agg(*[F.sum(weight).alias(weight) for weight in weights])
-    return bands.select(*by, "_band", *aliased(sums))
+    before = {f"{weight}_before": F.col(f"{weight}_through") - F.col(weight) for weight in weights}
+    return _with_totals(bands, by, "_band", weights).withColumns(before).drop(*weights)
 
 
 def _within_bands(by: Sequence[str], value: str, weights: Sequence[str]) -> dict[str, Column]:
@@ -68,7 +71,10 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, weights: Se
 
     ``counts`` has one row per group and distinct value, and no null or NaN values.
     """
-    banded = counts.withColumn("_band", band(value))
+    stored = materialize(counts)
+    if stored.count() <= SMALL_GROUP_ROWS:
+        return _with_totals(stored, by, value, weights)
+    banded = stored.withColumn("_band", band(value))
     return (
         join_on_group(banded, _band_totals(banded, by, weights), [*by, "_band"], "inner")
         .withColumns(_within_bands(by, value, weights))

@@ -82,4 +82,5 @@ def upsert_predictions(warehouse: Warehouse, estimates: DataFrame) -> dict:
     version = F.col("model_version")
     batches = {name: (version == name, digest) for name, digest in _digests(served, version).items()}
     rows = served.withColumn("first_scored", F.col("prediction_timestamp"))
-    return merge_batches(warehouse, LATEST_PREDICTIONS, rows, batches, ["record_id"], estimate_recency(), "first_scored")
+    recency = estimate_recency()
+    return merge_batches(warehouse, LATEST_PREDICTIONS, rows, batches, ["record_id"], recency, "first_scored")

@@ -42,23 +42,30 @@ def monitored_gaps() -> dict[str, Column]:
     return gap_counts(vehicles.MONITORED_COLUMNS, empty_too=BORROWED_TEXTS)
 
 
-def standardise(bronze: DataFrame) -> DataFrame:
-    """All cleaning that a row needs no other row for, so it also applies to a stream."""
-    parsed = bronze.withColumns(
-        {
-            **{name: parse(name) for name, parse in MEASURE_PARSERS.items()},
-            **{name: normalize_text(name) for name in BORROWED_TEXTS},
-            "fuel_type": map_keywords("fuel_type", vehicles.FUEL_NAMES),
-            "doors": parse_count("doors", vehicles.USUAL_DOORS),
-        }
-    )
+def _standardise_key(bronze: DataFrame) -> DataFrame:
+    texts = {name: normalize_text(name) for name in BORROWED_TEXTS}
+    parsed = bronze.withColumns({"kilometres": parse_odometer("kilometres"), **texts})
+    return coerce_types(parsed, {"year": "int", "price": "double"})
+
+
+def _standardise_details(bronze: DataFrame) -> DataFrame:
+    parsed = {
+        **{name: parse_consumption(name) for name in _FUEL_USE},
+        "fuel_type": map_keywords("fuel_type", vehicles.FUEL_NAMES),
+        "doors": parse_count("doors", vehicles.USUAL_DOORS),
+    }
     return (
-        parsed.transform(coerce_types, {"year": "int", "price": "double"})
+        bronze.withColumns(parsed)
         .transform(impute_by_rule, "passengers", "body_type", vehicles.SEATS_BY_BODY, vehicles.USUAL_SEATS)
         .transform(impute_by_rule, "doors", "body_type", vehicles.DOORS_BY_BODY, vehicles.USUAL_DOORS)
     )
 
 
+def standardise(bronze: DataFrame) -> DataFrame:
+    """All cleaning that a row needs no other row for, so it also applies to a stream."""
+    return _standardise_details(_standardise_key(bronze))
+
+
 @dataclass(frozen=True)
 class Fills:
     """What a set of listings can tell about the gaps in any listing."""
@@ -80,19 +87,32 @@ class Fills:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Fills:
+        """What the warehouse's last silver build learned."""
         return cls(warehouse.read(MEDIANS), warehouse.read(BORROWED))
 
+    def fill_key(self, listings: DataFrame) -> DataFrame:
+        """Fill the gaps in the columns that identify a vehicle."""
+        borrowed = impute_group_category(listings, BORROWED_TEXTS, MODEL_KEY, self.texts)
+        return impute_group_median(borrowed, ODOMETER_PEERS, self.medians)
+
+    def fill_details(self, listings: DataFrame) -> DataFrame:
+        """Fill the gaps in fuel use."""
+        return impute_group_median(listings, {name: MEASURE_PEERS[name] for name in _FUEL_USE}, self.medians)
+
     def apply(self, listings: DataFrame) -> DataFrame:
-        """Fill the gaps of standardised listings. No row is added or removed."""
-        measured = impute_group_median(listings, MEASURE_PEERS, self.medians)
-        return impute_group_category(measured, BORROWED_TEXTS, MODEL_KEY, self.texts)
+        """Fill all gaps of standardised listings. No row is added or removed."""
+        return self.fill_details(self.fill_key(listings))
 
 
 def _distinct_vehicles(bronze: DataFrame, settings: Settings, warehouse: Warehouse | None = None) -> DataFrame:
-    """The first listing of each plausible vehicle, with its number of ``copies``."""
-    listings = standardise(bronze).select(*COLUMNS)
-    plausible = filter_ranges(Fills.fit(listings, warehouse).apply(listings), settings.bounds)
-    return deduplicate(plausible, VEHICLE_KEY, summaries={"copies": F.count("*")})
+    """The first listing of each plausible vehicle, with its number of ``copies``.
+
+    Only the columns that identify a vehicle are cleaned in every row. The others wait until the repeats are gone.
+    """
+    fills = Fills.fit(standardise(bronze), warehouse)
+    plausible = filter_ranges(fills.fill_key(_standardise_key(bronze.select(*COLUMNS))), settings.bounds)
+    distinct = deduplicate(plausible, VEHICLE_KEY, summaries={"copies": F.count("*")})
+    return fills.fill_details(_standardise_details(distinct))
 
 
 def _finish(distinct: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ LEADERBOARD = "model_comparison"
 REGISTRY = "model_registry"
 
 _SETTING_COLUMNS = "model string, trees int, depth int, min_leaf int, rate double"
-_LEADERBOARD_COLUMNS = f"{_SETTING_COLUMNS}, rmse double, mae double, r2 double, training_time_s double, is_best boolean"
+_LEADERBOARD_COLUMNS = (
+    f"{_SETTING_COLUMNS}, rmse double, mae double, r2 double, training_time_s double, is_best boolean"
+)
 _REGISTRY_COLUMNS = (
     f"{_SETTING_COLUMNS}, categorical_features array<string>, numeric_features array<string>, target string, "
     "train_rows bigint, rmse double, r2 double, promoted boolean, storage string, created_at timestamp, "

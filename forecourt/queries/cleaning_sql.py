@@ -79,7 +79,8 @@ WITH texts AS (
     FROM raw_listings
 ),
 counted AS (
-    SELECT *, count(e) OVER (PARTITION BY make, model, e) AS e_uses, count(t) OVER (PARTITION BY make, model, t) AS t_uses
+    SELECT *, count(e) OVER (PARTITION BY make, model, e) AS e_uses,
+        count(t) OVER (PARTITION BY make, model, t) AS t_uses
     FROM texts
 )
 SELECT record_id,

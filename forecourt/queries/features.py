@@ -15,7 +15,7 @@ from forecourt.operators.drift import numeric_drift, unseen_values
 from forecourt.operators.duplicates import copies_in
 from forecourt.operators.frequency import fit_frequency, frequency_encode
 from forecourt.operators.imputation import fit_medians, impute_group_median
-from forecourt.operators.sampling import assign_split, union_splits
+from forecourt.operators.sampling import sides, train_test_split, union_splits
 from forecourt.plans.gold import build_gold, write_splits
 from forecourt.plans.training import PRICE
 from forecourt.queries.inputs import (
@@ -45,15 +45,15 @@ def gold_build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned listings as a train and a test table, and return each listing's side."""
     warehouse, listings = Warehouse.scratch(spark), silver_listings(spark, data_dir)
-    write_splits(warehouse, assign_split(listings, SETTINGS.train_share, SETTINGS.seed), SILVER, listings.count())
-    stored = warehouse.read(f"{SILVER}_train").unionByName(warehouse.read(f"{SILVER}_test"))
+    write_splits(warehouse, SILVER, *train_test_split(listings, SETTINGS.train_share, SETTINGS.seed), listings.count())
+    stored = union_splits(warehouse.read(f"{SILVER}_train"), warehouse.read(f"{SILVER}_test"))
     return stored.select("record_id", "price", "split")
 
 
 def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold listings' train and test tables in a new catalog database, and return what it then holds."""
     warehouse, gold = Warehouse.scratch(spark), gold_listings(spark, data_dir)
-    write_splits(warehouse, gold, GOLD, gold.count())
+    write_splits(warehouse, GOLD, *sides(gold), gold.count())
     database = f"forecourt_{uuid.uuid4().hex}"
     warehouse.publish(database, [TRAIN, TEST])
     return union_splits(*[read_table(spark, f"{database}.{name}") for name in (TRAIN, TEST)])

@@ -59,7 +59,8 @@ WITH found AS (
 )
 SELECT record_id, try_cast(litres AS DOUBLE) AS engine_displacement,
     try_cast(coalesce(counted, vee, straight) AS INTEGER) AS cylinder_count,
-    CASE WHEN counted NOTNULL THEN 'cyl' WHEN vee NOTNULL THEN 'v' WHEN straight NOTNULL THEN 'inline' END AS cylinder_rule
+    CASE WHEN counted NOTNULL THEN 'cyl' WHEN vee NOTNULL THEN 'v' WHEN straight NOTNULL THEN 'inline' END
+        AS cylinder_rule
 FROM found
 """
 
@@ -130,7 +131,8 @@ FEATURE_DRIFT = union_all(
             count(r) OVER so_far / nullif(count(r) OVER (), 0) AS r_share
         FROM sides WINDOW so_far AS (ORDER BY coalesce(t, r))
     )
-    SELECT '{name}' AS feature, count(t) AS train_n, count(r) AS request_n, avg(t) AS train_mean, avg(r) AS request_mean,
+    SELECT '{name}' AS feature, count(t) AS train_n, count(r) AS request_n,
+        avg(t) AS train_mean, avg(r) AS request_mean,
         CASE WHEN min(t) < max(t) THEN (avg(r) - avg(t)) / stddev_pop(t) END AS mean_shift,
         max(abs(t_share - r_share)) AS max_gap
     FROM shares"""

@@ -73,7 +73,8 @@ DEAREST_BODY_TYPE_LISTINGS = f"{_DEAREST_BODY_TYPES} SELECT record_id, body_type
 
 DEPRECIATION_BY_MAKE = f"""
 WITH ages AS (
-    SELECT {category("make")} AS make, vehicle_age, count(*) AS n, avg(price) AS mean_price, median(price) AS median_price
+    SELECT {category("make")} AS make, vehicle_age,
+        count(*) AS n, avg(price) AS mean_price, median(price) AS median_price
     FROM listing_features GROUP BY 1, 2
 ),
 youngest AS (SELECT make, arg_min(mean_price, vehicle_age) AS base FROM ages WHERE vehicle_age >= 0 GROUP BY make)
@@ -84,7 +85,8 @@ DEPRECIATION_FITS = """
 SELECT make, model, count(*) AS n,
     CASE WHEN count(DISTINCT vehicle_age) > 1 THEN exp(regr_intercept(ln(price), vehicle_age)) END AS new_price,
     CASE WHEN count(DISTINCT vehicle_age) > 1 THEN exp(regr_slope(ln(price), vehicle_age)) END AS yearly_retention,
-    CASE WHEN count(DISTINCT vehicle_age) > 1 AND count(DISTINCT price) > 1 THEN regr_r2(ln(price), vehicle_age) END AS r2
+    CASE WHEN count(DISTINCT vehicle_age) > 1 AND count(DISTINCT price) > 1
+        THEN regr_r2(ln(price), vehicle_age) END AS r2
 FROM listing_features WHERE make <> '' AND model <> '' GROUP BY make, model
 """
 

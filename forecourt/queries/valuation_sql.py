@@ -4,7 +4,8 @@ from forecourt.queries.predictions_sql import LATEST_PREDICTIONS
 from forecourt.queries.shared_sql import REQUESTS
 
 _ESTIMATED = f"""(
-    SELECT clean_listings.*, prediction AS estimate FROM clean_listings LEFT JOIN ({LATEST_PREDICTIONS}) USING (record_id)
+    SELECT clean_listings.*, prediction AS estimate
+    FROM clean_listings LEFT JOIN ({LATEST_PREDICTIONS}) USING (record_id)
 )"""
 
 PRICE_VERDICTS = f"""

@@ -16,12 +16,6 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is there."""
-    filesystem, path = hadoop_path(spark, location)
-    return filesystem.exists(path)
-
-
 def file_size(spark: SparkSession, location: str) -> int | None:
     """The bytes in a file, or None if the location is a folder."""
     filesystem, path = hadoop_path(spark, location)

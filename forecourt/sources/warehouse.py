@@ -63,11 +63,9 @@ class Warehouse:
         version = self.version(name)
         return self._scan(name, version.folders, version.schema) if version else read_table(self.spark, name)
 
-    def replace(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), progress: Mapping | None = None
-    ) -> int:
+    def replace(self, name: str, df: DataFrame, progress: Mapping | None = None) -> int:
         """Make ``df`` the whole table, schema included, and return its row count."""
-        folder, rows = self._write_and_audit(name, df, partition_by)
+        folder, rows = self._write_and_audit(name, df)
         self._versions(name).add(asdict(Version([folder], df.schema.jsonValue(), rows, dict(progress or {}))))
         return rows
 
@@ -80,7 +78,7 @@ class Warehouse:
         before = self.version(name) or Version([], df.schema.jsonValue(), 0, {})
         if StructType.fromJson(before.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"Rows of {df.schema.simpleString()} do not fit the table {name}")
-        folder, rows = self._write_and_audit(name, df, ())
+        folder, rows = self._write_and_audit(name, df)
         noted = {**before.progress, **(progress or {})}
         self._versions(name).add(asdict(Version([*before.folders, folder], before.schema, before.rows + rows, noted)))
         return rows
@@ -115,11 +113,11 @@ class Warehouse:
         paths = [f"{self.root}/tables/{name}/{folder}" for folder in folders]
         return self.spark.read.load(paths, self.format, StructType.fromJson(schema))
 
-    def _write_and_audit(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> tuple[str, int]:
+    def _write_and_audit(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = uuid.uuid4().hex
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write
-        writer.save(f"{self.root}/tables/{name}/{folder}", self.format, partitionBy=list(partition_by) or None)
+        writer.save(f"{self.root}/tables/{name}/{folder}", self.format)
         rows = self._scan(name, [folder], df.schema.jsonValue()).count()
         check_row_count(f"Reading back {name}", rows, written.get["rows"])
         return folder, rows

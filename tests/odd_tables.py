@@ -80,8 +80,9 @@ FEATURES = {
     "gold_processing_timestamp": (INSTANT, TIMES),
     "split": (TEXT, ["train", "train", "train", "test"]),
 }
+GOLD_ONLY = ("source_file", "gold_processing_timestamp", "split")
 REQUESTS = {
-    **{name: kind for name, kind in FEATURES.items() if name not in ("source_file", "gold_processing_timestamp", "split")},
+    **{name: kind for name, kind in FEATURES.items() if name not in GOLD_ONLY},
     "make": (TEXT, [*MAKES, "Newcomer"]),
     "year": (INT, [2020, 2020, 2020, 1990, 1900, None]),
     "vehicle_age": (INT, [5, 125, None]),

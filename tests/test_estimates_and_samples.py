@@ -14,14 +14,17 @@ def test_sketched_medians_split_their_donors_in_half(spark, data_dir):
     found = cleaning.approx_median_imputation(spark, data_dir).toArrow()
     readings = f"(SELECT record_id, make, model, year, {odometer('kilometres')}::DOUBLE AS km FROM raw_listings)"
     exact = f"(SELECT * FROM ({cleaning_sql.MEDIAN_FILLS}) WHERE column_name = 'kilometres')"
-    sources = f"SELECT record_id, coalesce(fill_source, 'original') AS fill_source FROM {readings} LEFT JOIN {exact} USING (record_id)"
+    sources = f"""
+    SELECT record_id, coalesce(fill_source, 'original') AS fill_source
+    FROM {readings} LEFT JOIN {exact} USING (record_id)"""
     assert_same_table(found.drop_columns("kilometres"), run_sql(data_dir, sources))
     changed = f"SELECT count(*) FROM found JOIN {readings} USING (record_id) WHERE km <> coalesce(kilometres, -1)"
     assert sql_value(data_dir, changed, found=found) == 0
     heavier_side = f"""
     SELECT greatest(avg((donor.km < kilometres)::INT), avg((donor.km > kilometres)::INT)) AS share
     FROM found JOIN {readings} own USING (record_id) JOIN {readings} donor
-        ON fill_source = 'overall' OR (own.make, own.model, own.year) IS NOT DISTINCT FROM (donor.make, donor.model, donor.year)
+        ON fill_source = 'overall'
+        OR (own.make, own.model, own.year) IS NOT DISTINCT FROM (donor.make, donor.model, donor.year)
     WHERE own.km IS NULL AND donor.km IS NOT NULL GROUP BY own.record_id ORDER BY share DESC"""
     assert sql_value(data_dir, heavier_side, found=found) <= 0.51
 
@@ -37,7 +40,8 @@ def test_sketched_percentiles_are_within_one_percent_in_rank(spark, data_dir):
         100 * avg((listed.price < found.price)::INT) AS below, 100 * avg((listed.price > found.price)::INT) AS above
     FROM {prices} listed LEFT JOIN found USING (dimension, segment) GROUP BY dimension, segment, pct, n"""
     rows = sql_rows(data_dir, ranks, found=found)
-    assert len(rows) == found.num_rows == 7 * sql_value(data_dir, f"SELECT count(DISTINCT (dimension, segment)) FROM {prices}")
+    segments = sql_value(data_dir, f"SELECT count(DISTINCT (dimension, segment)) FROM {prices}")
+    assert len(rows) == found.num_rows == 7 * segments
     assert all(r["n"] == r["listings"] and r["below"] <= r["pct"] + 1 and r["above"] <= 101 - r["pct"] for r in rows)
 
 
@@ -46,7 +50,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert list(found) == list(EXPORT_COLUMNS)
     for name, kind in EXPORT_COLUMNS.items():
         present = f"NOT isnan({name})" if kind == "double" else "true"
-        (exact,) = sql_rows(data_dir, f"SELECT count({name}) AS n, count(DISTINCT {name}) AS d FROM raw_listings WHERE {present}")
+        counts = f"SELECT count({name}) AS n, count(DISTINCT {name}) AS d FROM raw_listings WHERE {present}"
+        (exact,) = sql_rows(data_dir, counts)
         assert found[name] == [exact["n"], pytest.approx(exact["d"], rel=0.05)]
 
 
@@ -76,12 +81,13 @@ def test_sampled_histograms_are_near_the_exact_ones(spark, data_dir):
     assert len(found) == len(exact)
     for row in exact:
         leeway = 15 * math.sqrt(row["n"]) + 40 if sampled else 0
-        assert found[row["feature"], row["bin"]][2:] == (pytest.approx(row["lower_edge"]), pytest.approx(row["n"], abs=leeway))
+        estimated = found[row["feature"], row["bin"]]
+        assert estimated[2:] == (pytest.approx(row["lower_edge"]), pytest.approx(row["n"], abs=leeway))
 
 
 def test_a_small_log_is_plotted_whole(spark, odd_dir):
-    expected = run_sql(odd_dir, f"SELECT record_id, model_version, price, prediction, residual FROM {LABELLED_ESTIMATES}")
-    assert_same_table(predictions.prediction_scatter_points(spark, odd_dir).toArrow(), expected)
+    points = f"SELECT record_id, model_version, price, prediction, residual FROM {LABELLED_ESTIMATES}"
+    assert_same_table(predictions.prediction_scatter_points(spark, odd_dir).toArrow(), run_sql(odd_dir, points))
 
 
 def test_the_spot_check_shows_five_exact_fills(spark, data_dir):

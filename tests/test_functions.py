@@ -87,7 +87,8 @@ def test_percentages_round_half_up(spark):
 
 def test_errors_need_two_finite_values(spark):
     rows = [(100.0, 120.0), (0.0, -5.0), (math.nan, 1.0), (1.0, math.inf), (None, 1.0)]
-    errors = frame(spark, "actual double, guess double", rows).select(aliased(measures.error_columns("actual", "guess")))
+    table = frame(spark, "actual double, guess double", rows)
+    errors = table.select(aliased(measures.error_columns("actual", "guess")))
     assert list(map(tuple, errors.collect())) == [(-20.0, 20.0, 20.0), (5.0, 5.0, None), *[(None, None, None)] * 3]
 
 
@@ -99,7 +100,8 @@ def test_finite_keeps_ordinary_numbers_only(spark):
 def test_days_are_utc_days_in_any_session_time_zone(spark):
     instants = [datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 2, 28, 23, 59, 59, 999999, UTC)]
     instants.append(datetime(1969, 12, 31, 23, 59, 59, 500000, UTC))
-    assert values(frame(spark, "at timestamp", zip(instants)), measures.utc_date("at")) == [at.date() for at in instants]
+    days = values(frame(spark, "at timestamp", zip(instants)), measures.utc_date("at"))
+    assert days == [at.date() for at in instants]
 
 
 def test_accuracy_and_correlation_are_null_rather_than_undefined(spark):

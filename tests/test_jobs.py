@@ -30,7 +30,7 @@ def stop(*_):
 @pytest.fixture(scope="module")
 def exports(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
-    files = "SELECT source_file, string_agg(line_text, chr(10) ORDER BY line_no) AS text FROM listing_lines GROUP BY ALL"
+    files = "SELECT source_file, string_agg(line_text, chr(10) ORDER BY line_no) AS text FROM listing_lines GROUP BY 1"
     for row in sql_rows(small_dir, files):
         (folder / row["source_file"]).write_text(row["text"] + "\n", encoding="utf-8")
     return str(folder)
@@ -117,7 +117,8 @@ def test_exports_without_listings_give_empty_layers(warehouse, tmp_path):
 
 
 def test_bounds_that_nothing_meets_remove_every_row_as_an_outlier(spark, odd_dir, warehouse):
-    report = silver.build_silver(warehouse, Settings(min_price=2e9, max_price=2e9), inputs.bronze_listings(spark, odd_dir))
+    impossible = Settings(min_price=2e9, max_price=2e9)
+    report = silver.build_silver(warehouse, impossible, inputs.bronze_listings(spark, odd_dir))
     assert (report["rows"], report["removed"]["outliers"]) == (0, report["rows_in"])
     assert gold.build_gold(warehouse, SETTINGS)["rows"] == 0
 
@@ -128,7 +129,8 @@ def test_scoring_needs_the_inputs_but_no_price(built, capsys):
     assert report["rows_read"] == report["rows_scored"] == built.version(TEST).rows
     priced = built.read("priced")
     assert priced.columns == ["record_id", "make", "kilometres", "prediction", "prediction_timestamp", "model_version"]
-    assert tuples(priced.select("record_id", "prediction")) == tuples(built.read(PREDICTIONS).select("record_id", "prediction"))
+    again, before = (tuples(df.select("record_id", "prediction")) for df in (priced, built.read(PREDICTIONS)))
+    assert again == before
     with pytest.raises(ValueError, match="lacks model inputs: body_type"):
         scoring.batch_predict(built, "priced", "refused", fit_model(Linear(), built.read(TRAIN), training.PRICE))
     assert built.version("refused") is None
@@ -166,11 +168,11 @@ def test_the_whole_chain_prices_held_out_exports(spark, medium_dir):
 
 def test_a_new_delivery_is_priced_whole_and_as_it_was_read(spark, medium_dir):
     priced = models.price_new_raw_listings(spark, medium_dir)
-    as_read = run_sql(medium_dir, f"SELECT source_file, make, model, year, price::DOUBLE AS price FROM {EXPORTED_LISTINGS}")
-    assert_same_table(priced.select(as_read.column_names).toArrow(), as_read)
+    columns = f"source_file, make, model, year, price::DOUBLE AS price, {odometer('kilometres')} AS km"
+    as_read = run_sql(medium_dir, f"SELECT {columns} FROM {EXPORTED_LISTINGS}")
+    assert_same_table(priced.drop("kilometres", "prediction").toArrow(), as_read.drop_columns("km"))
     rows = priced.collect()
-    readings = sql_rows(medium_dir, f"SELECT {odometer('kilometres')} AS km FROM {EXPORTED_LISTINGS} WHERE km IS NOT NULL")
-    assert Counter(row["km"] for row in readings) <= Counter(row.kilometres for row in rows)
+    assert Counter(as_read["km"].drop_null().to_pylist()) <= Counter(row.kilometres for row in rows)
     assert all(row.kilometres is not None for row in rows) and typical_error(rows) < 0.25
 
 

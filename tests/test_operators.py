@@ -82,7 +82,8 @@ def test_the_lowest_id_survives_and_deduplicating_again_changes_nothing(spark):
 def test_unseen_and_null_values_have_frequency_one(spark):
     counts = fit_frequency(frame(spark, "model string", zip(["x", "x", "y", None, None])), "model")
     encoded = frequency_encode(frame(spark, "model string", zip(["x", "y", "z", None])), counts, "model")
-    assert tuples(encoded.drop("model_frequency_log")) == [(None, 1, True), ("x", 2, False), ("y", 1, False), ("z", 1, True)]
+    expected = [(None, 1, True), ("x", 2, False), ("y", 1, False), ("z", 1, True)]
+    assert tuples(encoded.drop("model_frequency_log")) == expected
 
 
 def test_rankings_break_ties_by_name(spark):
@@ -113,7 +114,9 @@ def test_layers_are_measured_against_the_first(spark):
 
 def test_a_row_keeps_its_side_when_the_table_grows_or_is_reordered(spark):
     small, large = spark.range(2000).toDF("record_id"), spark.range(9000, -1, -1, 7).toDF("record_id")
-    before, after = (dict(sampling.union_splits(*sampling.train_test_split(df, 0.8, 42)).collect()) for df in (small, large))
+    before, after = (
+        dict(sampling.union_splits(*sampling.train_test_split(df, 0.8, 42)).collect()) for df in (small, large)
+    )
     assert len(after) == 9001 and before.items() <= after.items()
     assert abs(list(after.values()).count("train") - 0.8 * 9001) < 2 * math.sqrt(9001)
 

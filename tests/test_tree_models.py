@@ -2,7 +2,7 @@
 
 import math
 from itertools import combinations
-from statistics import fmean, median, pstdev
+from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
@@ -21,11 +21,16 @@ from forecourt.ml.tuning import Scores, cross_validate, fold_number, grid_of
 from forecourt.plans import training
 from forecourt.queries import models, streams
 from forecourt.queries.inputs import train_and_test
+from forecourt.queries.shared_sql import TRAIN_ROWS
 from tests.helpers import assert_same_table, frame, run_sql, sql_rows, sql_value, tuples, typical_error
 
 SPEC = FeatureSpec(["make"], ["age", "noise"], "price")
 SCHEMA = "record_id long, make string, age double, noise double, price double"
-SMALL_LEARNERS = [Linear(quadratic=("age",)), Forest(trees=30, depth=4, min_leaf=2), Boosting(trees=4, depth=3, rate=0.5)]
+SMALL_LEARNERS = [
+    Linear(quadratic=("age",)),
+    Forest(trees=30, depth=4, min_leaf=2),
+    Boosting(trees=4, depth=3, rate=0.5),
+]
 PASSED_THROUGH = "record_id, make, model, year, kilometres, price"
 
 
@@ -46,7 +51,7 @@ def r_squared(rows):
 
 
 def assert_within_train_prices(folder, rows):
-    (prices,) = sql_rows(folder, "SELECT min(price) AS low, max(price) AS high FROM listing_features WHERE split = 'train'")
+    (prices,) = sql_rows(folder, f"SELECT min(price) AS low, max(price) AS high FROM {TRAIN_ROWS}")
     assert all(prices["low"] <= row.prediction <= prices["high"] for row in rows)
 
 
@@ -56,7 +61,8 @@ def test_a_stored_model_prices_odd_rows_as_before(spark, cars, tmp_path, learner
     model = fit_model(learner, cars, SPEC)
     save_model(spark, model, str(tmp_path / "model"))
     loaded = load_model(spark, str(tmp_path / "model"))
-    before, after = (tuples(each.transform(cars.union(odd)).select("record_id", "prediction")) for each in (model, loaded))
+    rows = cars.union(odd)
+    before, after = (tuples(each.transform(rows).select("record_id", "prediction")) for each in (model, loaded))
     assert before == after and all(math.isfinite(prediction) for _, prediction in after)
     assert loaded.metadata() == model.metadata()
 
@@ -73,7 +79,7 @@ def test_trees_do_not_depend_on_how_the_input_is_partitioned(cars, learner):
 @pytest.mark.parametrize("depth", [1, 7])
 def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
     # Large enough for thresholds to come from a sample. Each tree fits the two prices exactly.
-    rows = spark.range(30_000).selectExpr("id AS record_id", "CAST(id % 2 AS DOUBLE) AS x", "100.0D + 200 * (id % 2) AS y")
+    rows = spark.range(30_000).selectExpr("id AS record_id", "double(id % 2) AS x", "100.0D + 200 * (id % 2) AS y")
     model = fit_model(Boosting(trees=3, depth=depth, rate=0.2), rows, FeatureSpec([], ["x"], "y"))
     assert staged_rmse([model.fitted], rows, model.preprocessor) == [pytest.approx([100, 80, 64, 51.2], rel=1e-6)]
 
@@ -154,7 +160,8 @@ def shapley_by_definition(worth, players):
         others = [other for other in range(players) if other != player]
         for size in range(players):
             for known in combinations(others, size):
-                values[player] += (worth({*known, player}) - worth(set(known))) / (players * math.comb(players - 1, size))
+                gain = worth({*known, player}) - worth(set(known))
+                values[player] += gain / (players * math.comb(players - 1, size))
     return values
 
 
@@ -173,7 +180,10 @@ def test_leaf_payouts_equal_the_definition(players):
 def test_explanations_equal_the_definition_when_inputs_are_independent(spark):
     # On a full grid, following the training shares down a tree is the same as averaging over the withheld inputs.
     cells = [(make, float(age), float(noise)) for make in "abc" for age in range(4) for noise in range(3)]
-    rows = [(i, *cell, (1 + "abc".index(cell[0])) ** 2 * (9 - cell[1]) + cell[1] * cell[2]) for i, cell in enumerate(cells)]
+    rows = [
+        (i, make, age, noise, (1 + "abc".index(make)) ** 2 * (9 - age) + age * noise)
+        for i, (make, age, noise) in enumerate(cells)
+    ]
     table = frame(spark, SCHEMA, rows)
     explained = explain(fit_model(Boosting(trees=6, depth=4, rate=0.5), table, SPEC), table).collect()
     for row in explained:

@@ -14,7 +14,7 @@ _KEYS_PER_BUCKET = 8
 
 def constant(value: object, data_type: str) -> Column:
     """A nested value of the given type. It reaches the JVM as one text, where ``lit`` makes a call per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def look_up(text: Column, table: Mapping[str, object], value_type: str) -> Column:

@@ -56,8 +56,8 @@ def store_model(warehouse: Warehouse, model: Model) -> str:
 
 
 def promote(warehouse: Warehouse, storage: str) -> None:
-    """Record the stored model that scoring should use from now on."""
-    warehouse.journal(_PROMOTIONS).add({"storage": storage})
+    """Record the stored model that scoring should use from now on. The record holds if the warehouse is moved."""
+    warehouse.journal(_PROMOTIONS).add({"folder": storage.removeprefix(f"{warehouse.root}/")})
 
 
 def promoted_model(warehouse: Warehouse) -> Model:
@@ -65,7 +65,7 @@ def promoted_model(warehouse: Warehouse) -> Model:
     promotion = warehouse.journal(_PROMOTIONS).latest()
     if promotion is None:
         raise LookupError(f"No model has been promoted in {warehouse.root}")
-    return load_model(warehouse.spark, promotion["storage"])
+    return load_model(warehouse.spark, f"{warehouse.root}/{promotion['folder']}")
 
 
 def tune(warehouse: Warehouse, grid: Sequence[Learner], train: DataFrame) -> tuple[Model, Scores]:

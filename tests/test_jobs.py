@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forecourt import cli
@@ -116,6 +117,13 @@ def test_exports_without_listings_give_empty_layers(warehouse, tmp_path):
     assert tuples(refresh.stored_layers(warehouse)) == [("bronze", 0, None), ("gold", 0, None), ("silver", 0, None)]
 
 
+def test_an_empty_folder_has_no_listings_but_a_missing_one_is_an_error(warehouse, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert bronze.build_bronze(warehouse, str(tmp_path / "empty"))["rows"] == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        bronze.build_bronze(warehouse, str(tmp_path / "missing"))
+
+
 def test_bounds_that_nothing_meets_remove_every_row_as_an_outlier(spark, odd_dir, warehouse):
     impossible = Settings(min_price=2e9, max_price=2e9)
     report = silver.build_silver(warehouse, impossible, inputs.bronze_listings(spark, odd_dir))

@@ -1,6 +1,7 @@
 """Forests and boosted trees: their mechanics on small tables, and their held-out accuracy on listings."""
 
 import math
+from dataclasses import astuple
 from itertools import combinations
 from statistics import fmean, pstdev
 
@@ -291,3 +292,19 @@ def test_tuning_stores_the_refitted_winner(spark, odd_dir, warehouse):
     stored = load_model(spark, warehouse.journal("reports/tuning/RandomForest").latest()["storage"])
     assert stored.learner == scores.best and stored.metadata()["train_rows"] == train.count()
     assert evaluate(stored, test) == evaluate(model, test)
+
+
+@pytest.mark.parametrize(
+    "query, preset, grid",
+    [
+        (models.forest_grid_search, "FOREST_GRID", grid_of(Forest, trees=(5,), depth=(1, 3), min_leaf=(5,))),
+        (models.boosting_grid_search, "BOOSTING_GRID", grid_of(Boosting, trees=(1, 3), depth=(2,), rate=(0.1,))),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_a_grid_search_shows_the_folds_of_every_setting(spark, odd_dir, monkeypatch, query, preset, grid):
+    monkeypatch.setattr(training, preset, grid)
+    rows = query(spark, odd_dir).collect()
+    assert [row[:3] for row in rows] == [astuple(setting)[:3] for setting in grid]
+    assert all(len(row.fold_rmse) == 3 and row.cv_rmse == pytest.approx(fmean(row.fold_rmse)) for row in rows)
+    assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.cv_rmse)]

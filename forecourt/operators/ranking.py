@@ -9,6 +9,7 @@ group is small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
@@ -23,16 +24,19 @@ from forecourt.sources.scratch import materialize
 # The most rows of one group that a task is asked to hold in memory.
 SMALL_GROUP_ROWS = 500_000
 
-# Bands are about 0.1% wide. All numbers from zero to a million fill some 14,000 of them.
-_BANDS_PER_E_FOLD = 1024
+# Bands are at most about 0.1% wide. All numbers from zero to a million fill some 14,000 of that width.
+_MIN_BANDS_PER_E_FOLD = 1024
 
 Rank = Callable[[Column], Column]
 
 
-def band(value: str, centre: float = 0.0) -> Column:
-    """The number of the narrow band that a value lies in. It never falls as the value rises."""
+def band(value: str, rows: int = 0, centre: float = 0.0) -> Column:
+    """The number of the narrow band that a value lies in. It never falls as the value rises.
+
+    Bands narrow with the square root of ``rows``, which keeps both their number and their contents small.
+    """
     distance = F.col(value).cast("double") - centre
-    return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _BANDS_PER_E_FOLD)
+    return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * max(_MIN_BANDS_PER_E_FOLD, math.isqrt(rows)))
 
 
 def _value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -72,9 +76,10 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, weights: Se
     ``counts`` has one row per group and distinct value, and no null or NaN values.
     """
     stored = materialize(counts)
-    if stored.count() <= SMALL_GROUP_ROWS:
+    rows = stored.count()
+    if rows <= SMALL_GROUP_ROWS:
         return _with_totals(stored, by, value, weights)
-    banded = stored.withColumn("_band", band(value))
+    banded = stored.withColumn("_band", band(value, rows))
     return (
         join_on_group(banded, _band_totals(banded, by, weights), [*by, "_band"], "inner")
         .withColumns(_within_bands(by, value, weights))
@@ -83,14 +88,15 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, weights: Se
 
 
 def order_statistics(
-    df: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, Rank], centre: float = 0.0
+    df: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, Rank], rows: int, centre: float = 0.0
 ) -> DataFrame:
     """Per group, the count ``n`` of its values and the value at each rank. Null and NaN are left out.
 
     A rank counts from 0 and is a function of ``n``. Only the bands that hold a wanted rank are sorted. Bands are
-    narrowest around ``centre``, so give a typical value for data that is huddled far from zero, such as ids.
+    sized for groups of up to ``rows`` rows. They are narrowest around ``centre``, so give a typical value for data
+    that is huddled far from zero, such as ids.
     """
-    counts = _value_counts(df, by, value).withColumn("_band", band(value, centre))
+    counts = _value_counts(df, by, value).withColumn("_band", band(value, rows, centre))
     positions = {name: rank(F.col("rows_total")) for name, rank in ranks.items()}
     in_band = [(F.col("rows_before") <= at) & (at < F.col("rows_through")) for at in positions.values()]
     wanted = _band_totals(counts, by, ["rows"]).where(reduce(or_, in_band))
@@ -113,7 +119,8 @@ def quantiles(
     ``largest_group`` is a bound on the rows of any one group, by default the table's row count. If that proves all
     groups small, Spark's own ``percentile`` gives the same result in fewer steps.
     """
-    if (df.count() if largest_group is None else largest_group) <= SMALL_GROUP_ROWS:
+    rows = df.count() if largest_group is None else largest_group
+    if rows <= SMALL_GROUP_ROWS:
         at_levels = F.percentile(value, [float(level) for level in levels.values()], F.col("rows"))
         return (
             _by_group(_value_counts(df, by, value), by)
@@ -133,7 +140,7 @@ def quantiles(
         position = (F.col("n") - 1) * float(level)
         part = position - F.floor(position)
         results[name] = F.when(below == above, below).otherwise(below * (1 - part) + above * part)
-    return order_statistics(df, by, value, ranks).select(*by, "n", *aliased(results))
+    return order_statistics(df, by, value, ranks, rows).select(*by, "n", *aliased(results))
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -114,6 +114,10 @@ def _listings(dice, columns, count):
     return [row | {"record_id": record_id} for row, record_id in zip(rows, ids)]
 
 
+def _with_copies_across_splits(rows):
+    return rows + [row | {"record_id": 20_000 + i, "split": "test"} for i, row in enumerate(rows[:24])]
+
+
 def _lines(dice):
     def as_line(fields):
         buffer = io.StringIO()
@@ -155,7 +159,7 @@ def write_odd_tables(folder, seed=7):
 
     write("raw_listings", LINEAGE | TYPED, raw)
     write("clean_listings", CLEANED, cleaned)
-    write("listing_features", FEATURES, _listings(dice, FEATURES, 400))
+    write("listing_features", FEATURES, _with_copies_across_splits(_listings(dice, FEATURES, 400)))
     write("pricing_requests", REQUESTS, requests + requests[:20] * 2)
     write("price_estimates", ESTIMATES, estimates + estimates[:30])
     write("listing_lines", line_columns, [line | {"line_id": i} for i, line in enumerate(_lines(dice))], "line_id")

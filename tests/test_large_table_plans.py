@@ -12,6 +12,7 @@ from forecourt.operators.duplicates import deduplicate, map_duplicates
 from forecourt.operators.imputation import impute_group_median
 from forecourt.plans.training import PRICE
 from forecourt.queries import cleaning, inputs, market, profiling, valuation
+from forecourt.session import tuned
 from tests.helpers import assert_same_table, executed_plan, run_sql, settings
 from tests.test_queries_against_sql import OPEN_COLUMNS, STATEMENTS
 
@@ -80,6 +81,19 @@ def test_exact_quantiles_hold_no_group_in_memory(skewed):
     assert not re.search("ObjectHashAggregate|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_the_narrow_bands_of_a_huge_table_give_the_same_quantiles(skewed):
+    usual, narrow = (ranking.quantiles(skewed, ["year"], "record_id", {"q": 0.3}, rows) for rows in (None, 10**12))
+    assert_same_table(narrow.toArrow(), usual.toArrow())
+
+
+def test_tuning_a_session_leaves_its_owners_choices_alone(spark):
+    chosen, unset = "spark.sql.codegen.hugeMethodLimit", "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with settings(spark, {chosen: "1234"}):
+        spark.conf.unset(unset)
+        tuned(spark)
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("1234", "true")
+
+
 def test_linear_scoring_is_one_pruned_scan_inside_the_jvm(spark, small_dir):
     train, test = inputs.train_and_test(spark, small_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

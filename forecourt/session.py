@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that a running session can still take on.
+# Settings that any running session can take on.
 TUNING = {
     # A lookup that has outgrown broadcasting is joined by shuffle, where a popular model must be split up.
     "spark.sql.adaptive.enabled": "true",
@@ -16,14 +16,10 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# What a session of our own takes as well, unless spark-submit or the caller chose otherwise.
 DEFAULTS = {
     **TUNING,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Boosting checkpoints its residuals again and again, and only the last copy is needed.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time that it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every vehicle and request they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,16 +27,27 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that Spark reads only when it starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # On one machine this heap also holds the node statistics of forests. Under spark-submit it has no effect.
+    "spark.driver.memory": "8g",
+    # Boosting checkpoints its residuals again and again, and only the last copy is needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("forecourt").config(map={**DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("forecourt").config(map={**STARTUP, **(options or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate(), DEFAULTS)
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session that was started elsewhere those of the `TUNING` settings that its owner left unset."""
-    for name, value in TUNING.items():
+def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Give a running session those of the settings that its owner left unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -11,7 +11,6 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
         # Tables are tiny and plans many, so quick compilation matters more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",

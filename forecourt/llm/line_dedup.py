@@ -66,11 +66,16 @@ class _Windows:
     lines: int
     words: int
 
+    @property
+    def longest(self) -> int:
+        """Windows must be able to overlap, or a run would not chain across the blank lines between them."""
+        return max(self.lines, 2)
+
     def fingerprints(self, lines: Column) -> Column:
         """Each line that is the minimum of a window, amid the lines that a window around it can reach."""
 
         def with_context(at: Column) -> Column:
-            first, last = F.greatest(at - self.lines + 1, F.lit(0)), F.least(at + self.lines, F.size(lines)) - 1
+            first, last = F.greatest(at - self.longest + 1, F.lit(0)), F.least(at + self.longest, F.size(lines)) - 1
             return F.struct(
                 lines[at]["hash"].alias("fingerprint"),
                 F.transform(F.sequence(first, last), lambda i: lines[i]).alias("context"),
@@ -95,12 +100,12 @@ class _Windows:
         """Every window, as the positions of its ``members`` and of its ``minimum``, which is the leftmost of equals."""
 
         def starting_at(_, first: Column) -> Column:
-            lasts = F.sequence(first, F.least(first + self.lines, F.size(lines)) - 1)
+            lasts = F.sequence(first, F.least(first + self.longest, F.size(lines)) - 1)
             return F.transform(lasts, lambda last: F.sequence(first, last))
 
         def is_long_enough(members: Column) -> Column:
             words = F.aggregate(members, F.lit(0), lambda total, i: total + lines[i]["words"])
-            return (F.size(members) == self.lines) | (words >= self.words)
+            return (F.size(members) >= self.lines) | (words >= self.words)
 
         def with_minimum(members: Column) -> Column:
             lowest = F.aggregate(

@@ -23,16 +23,20 @@ class CharacterMap:
         self.ends_rule = units & 0x100 > 0
         self.offsets = (units >> 10) << np.where(units & 0x200, 8, 0)
 
-    def rewrite(self, text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """Apply the longest matching rule at each character, left to right. A replacement stems from its match's start."""
-        parts, sources, done = [], [], 0
+    def rewrite(self, text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray, int]:
+        """Apply the longest matching rule at each character, from left to right.
+
+        A replacement stems from the start of its match. The last result is where the first deletion was, or the end.
+        """
+        parts, sources, done, first_deletion = [], [], 0, len(text)
         for start, length, value in self._longest_matches(np.frombuffer(text, np.uint8)):
             if start >= done:
                 replacement = self.replacements[value : self.replacements.index(0, value)]
                 parts += [text[done:start], replacement]
                 sources += [origins[done:start], origins[start].repeat(len(replacement))]
                 done = start + length
-        return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]])
+                first_deletion = first_deletion if replacement else min(first_deletion, start)
+        return b"".join([*parts, text[done:]]), np.concatenate([*sources, origins[done:]]), first_deletion
 
     def _longest_matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Walk down the trie from all characters at once, a byte per step, and note the deepest rule on each way."""
@@ -65,15 +69,15 @@ class Normalizer:
         if not text.isascii():
             origins[:-1][np.frombuffer(text, np.uint8) & 0xC0 == 0x80] = 0
             origins = np.maximum.accumulate(origins)
-        blank = not text
+        blank, first_deletion = not text, len(text)
         if self.character_map:
-            text, origins = self.character_map.rewrite(text, origins)
+            text, origins, first_deletion = self.character_map.rewrite(text, origins)
         if self.squeeze_spaces:
             data = np.frombuffer(text, np.uint8)
             kept = (data != ord(" ")) | (np.append(ord(" "), data)[:-1] != ord(" "))
             text, origins = data[kept].tobytes(), origins[np.append(kept, True)]
         if self.add_leading_space and not blank:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.concatenate([np.minimum(origins[:1], first_deletion), origins])
         space = SPACE_MARK if self.mark_spaces else b" "
         widths = np.where(np.frombuffer(text + b"\0", np.uint8) == ord(" "), len(space), 1)
         text, origins = text.replace(b" ", space), origins.repeat(widths)

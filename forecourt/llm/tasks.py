@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -45,14 +44,14 @@ def per_row(prepare: Callable[[], Callable], returns: str, *columns: Column) ->
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def evaluate(batches):
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
             arrays = batch if isinstance(batch, tuple) else (batch,)
             yield pa.array(list(map(function, *(a.to_numpy(zero_copy_only=False) for a in arrays))), arrow_type)
 
-    return F.arrow_udf(evaluate, data_type, ArrowUDFType.SCALAR_ITER)(*columns)
+    return F.arrow_udf(evaluate, data_type)(*columns)
 
 
 def per_partition(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.constants import constant
 
+# A URL up to the end of its host name, which is the one group.
+URL_START = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def url_host(url: Column) -> Column:
+    """A URL's host name in lower case, or the empty text if it has none."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), URL_START, 1))
+
+
 def document_key(id_column: str, text_column: str) -> Column:
     """What identifies and orders a document even if ids are null or repeated: id, nulls last, then a text hash."""
     doc_id = F.col(id_column)

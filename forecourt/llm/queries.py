@@ -11,15 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.capture_index import capture_histories
 from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.expressions import text_or_empty
+from forecourt.llm.html_extraction import extract_main_text
 from forecourt.llm.line_dedup import delete_repeated_runs
 from forecourt.llm.pieces import decode_pieces, encode_pieces
+from forecourt.llm.pii import find_personal_data
+from forecourt.llm.pii_candidates import CERTAIN, CUES
+from forecourt.llm.pii_examples import surrogate_examples
+from forecourt.llm.pii_model import fit_detector
 from forecourt.llm.quality import RULES, judge_quality
 from forecourt.llm.sharding import assign_shards, mixing_key
 from forecourt.llm.simhash import near_duplicate_groups
 from forecourt.llm.token_files import read_token_files, write_token_files
-from forecourt.sources.scratch import temporary_folder
+from forecourt.llm.warc import read_archives, resolve_revisits, write_archives
+from forecourt.sources.scratch import materialize, temporary_folder
 from forecourt.sources.tables import load_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +49,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's unmistakable personal data, and all spans with the detector's."""
+    found = find_personal_data(_documents(spark, data_dir), fit_detector(surrogate_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def by_kind(spans: Column) -> Column:
+        return _listed(F.concat(*(of_kind(spans, kind) for kind in CUES)), "kind", "start", "end")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(certain, rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in CERTAIN),
+        F.sha2(by_kind(certain), 256).alias("base_sha256"),
+        by_kind(F.col("spans")).alias("spans"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as binary token files, and return each one's position and checksum as read back."""
     folder = temporary_folder(spark, "token-files")
@@ -51,6 +77,21 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in code points."""
+    extracted = extract_main_text(load_table(spark, data_dir, "pages", spread=True))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and return each record as read back, with its place in the merged capture index."""
+    folder = temporary_folder(spark, "archives")
+    write_archives(load_table(spark, data_dir, "pages"), folder)
+    index = capture_histories(resolve_revisits(materialize(read_archives(spark, folder, payloads=False))))
+    digest = F.substring_index("digest", ":", -1).alias("payload_digest")
+    return index.select("page_id", "payload_bytes", digest, "record_type", "refers_to", "url_key", "rank", "capture_no")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -50,11 +50,13 @@ def capture_histories(records: DataFrame, range_rows: int = 250_000, run_bytes:
     spark = tuned_for_text(records.sparkSession)
     record = F.struct("record_id", *(f"`{name}`" for name in records.columns if name != "record_id"))
     timestamp = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), "[^0-9]", ""), 14, "0")
-    lines = materialize(records.select(F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(record)).alias("line")))
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(record))
+    lines = materialize(records.select(line.alias("line")))
 
     total = lines.count()
     ranges = max(shuffle_partitions(spark), math.ceil(total / range_rows))
-    sample = sorted(line for (line,) in lines.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), 0).collect())
+    fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1))
+    sample = sorted(row.line for row in lines.sample(fraction, seed=0).collect())
     splitters = [sample[len(sample) * number // ranges] for number in range(1, ranges)] if sample else []
     pieces = per_partition(lines, partial(_cut_runs, splitters, run_bytes), "range int, lines string")
     gathered = pieces.repartitionById(ranges, F.col("range"))

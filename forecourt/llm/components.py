@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace edges held in memory by the fewest that connect the same nodes: one from each to the lowest it reaches."""
+    """Replace edges held in memory by the fewest that do as much: from each node to the lowest that it reaches."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

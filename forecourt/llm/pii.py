@@ -6,6 +6,9 @@ threshold per kind selects. Unmistakable formats are always found. All of it is
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +56,8 @@ def redact(found: DataFrame, text_column: str = "text") -> DataFrame:
     # In UTF-32 a slice is found at once, where in UTF-8 every one would be counted out from the start of the text.
     def rewritten(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            byte_order_mark = F.lit("﻿".encode("utf-32-be"))
-            return F.decode(F.concat(byte_order_mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         def up_to_mark(span: Column, i: Column) -> Column:
             mark = F.format_string("<%s>", F.upper(span["kind"]))
@@ -66,6 +69,6 @@ def redact(found: DataFrame, text_column: str = "text") -> DataFrame:
     return found.withColumn(text_column, F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
-def _with_reach(spans: Column, body) -> Column:
+def _with_reach(spans: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``body`` on an array whose element ``i`` is the furthest end among the first ``i`` spans."""
     return let(running(F.array_prepend(spans["end"], 0), F.greatest), body)

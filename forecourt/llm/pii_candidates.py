@@ -83,7 +83,8 @@ CERTAIN = (
 PROPOSED = (
     Generator(
         "email",
-        r"(?i)(?<![\w.+-])[\w.+-]++(?: at | ?[\[(]at[\])] ?| @ )[a-z0-9-]++(?:(?:\.| dot | ?[\[(]dot[\])] ?)[a-z0-9-]++)++",
+        r"(?i)(?<![\w.+-])[\w.+-]++(?: at | ?[\[(]at[\])] ?| @ )"
+        r"[a-z0-9-]++(?:(?:\.| dot | ?[\[(]dot[\])] ?)[a-z0-9-]++)++",
         r"\.[A-Za-z]|dot|DOT",
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", ":"),

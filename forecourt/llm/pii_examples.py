@@ -73,7 +73,7 @@ _ENDINGS = (" and so on", ".", ". Next", ", thanks", '"', "\n", "")
 
 
 def surrogate_examples(spark: SparkSession, rows: int = 12_000, seed: int = 0) -> DataFrame:
-    """Sentences as ``text``, with the ``spans`` (kind, start, end) of their personal data. The same seed, the same rows."""
+    """Sentences as ``text``, with the ``spans`` (kind, start, end) of their personal data."""
 
     def draw(choices: Column, *salt: Column) -> Column:
         return choices[F.pmod(F.xxhash64(F.lit(seed), "id", *salt), F.size(choices))]
@@ -87,7 +87,8 @@ def surrogate_examples(spark: SparkSession, rows: int = 12_000, seed: int = 0) -
         for grade, patterns in enumerate(grades)
         for pattern in patterns
     ]
-    recipes = constant(formats, "array<struct<kind string, grade int, format array<string>, leads array<array<string>>>>")
+    recipe = "struct<kind string, grade int, format array<string>, leads array<array<string>>>"
+    recipes = constant(formats, f"array<{recipe}>")
     alphabets = constant({mark: list(chars) for mark, chars in _PLACEHOLDERS.items()}, "map<string, array<string>>")
     chosen = spark.range(rows).select("id", (F.col("id") % 3).alias("support"), F.inline(F.array(draw(recipes))))
 

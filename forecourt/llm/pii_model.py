@@ -13,6 +13,7 @@ from forecourt.llm.expressions import text_or_empty
 from forecourt.llm.pii_candidates import CUES, candidates
 
 _LEAF_PENALTY = 1.0
+_MIN_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Detector:
         """Those of a column's candidates that reach their kind's threshold, each with its ``probability``."""
         margin = " + ".join(_as_sql(tree, "c.features") for tree in self.trees)
         probability = f"1 / (1 + exp(-({self.slope:e} * ({margin}) + {self.intercept:e})))"
-        scored = F.expr(f"transform({candidates_column}, c -> struct(c.kind, c.start, c.end, {probability} AS probability))")
+        fields = f"c.kind, c.start, c.end, {probability} AS probability"
+        scored = F.expr(f"transform({candidates_column}, c -> struct({fields}))")
         thresholds = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))
         return F.filter(scored, lambda span: span["probability"] >= thresholds[span["kind"]])
 
@@ -82,7 +84,8 @@ def fit_detector(
     margins = sum(_predict(tree, held_out.features) for tree in grown)
     slope, intercept = _calibrate(margins, held_out)
     probabilities = _sigmoid(slope * margins + intercept)
-    return Detector(grown, slope, intercept, {k: _cheapest_threshold(probabilities, held_out, k, miss_cost) for k in CUES})
+    thresholds = {kind: _cheapest_threshold(probabilities, held_out, kind, miss_cost) for kind in CUES}
+    return Detector(grown, slope, intercept, thresholds)
 
 
 class _Sample:
@@ -100,6 +103,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _worth(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """How much a leaf with these sums lowers the loss."""
+    return gradient**2 / (curvature + _LEAF_PENALTY)
+
+
 def _boost(sample: _Sample, trees: int, depth: int, rate: float) -> list[Split | float]:
     """Newton boosting of the logistic loss."""
     bounds, bins = zip(*(np.unique(column, return_inverse=True) for column in sample.features.T))
@@ -107,10 +115,10 @@ def _boost(sample: _Sample, trees: int, depth: int, rate: float) -> list[Split |
 
     def grow(rows: np.ndarray, levels: int) -> Split | float:
         pull, mass = gradient[rows], curvature[rows]
-        best, choice = pull.sum() ** 2 / (mass.sum() + _LEAF_PENALTY) + 1e-3, None
+        best, choice = _worth(pull.sum(), mass.sum()) + _MIN_GAIN, None
         for feature in range(len(bins) if levels else 0):
             pulls, masses = (np.bincount(bins[feature][rows], weights).cumsum() for weights in (pull, mass))
-            gains = pulls**2 / (masses + _LEAF_PENALTY) + (pulls[-1] - pulls) ** 2 / (masses[-1] - masses + _LEAF_PENALTY)
+            gains = _worth(pulls, masses) + _worth(pulls[-1] - pulls, masses[-1] - masses)
             if gains.max() > best:
                 best, choice = gains.max(), (feature, gains.argmax())
         if choice is None:
@@ -131,13 +139,15 @@ def _boost(sample: _Sample, trees: int, depth: int, rate: float) -> list[Split |
 def _predict(tree: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.bound, _predict(tree.low, features), _predict(tree.high, features))
+    is_low = features[:, tree.feature] <= tree.bound
+    return np.where(is_low, _predict(tree.low, features), _predict(tree.high, features))
 
 
 def _as_sql(tree: Split | float, features: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree:e}"
-    return f"if({features}[{tree.feature}] <= {tree.bound}, {_as_sql(tree.low, features)}, {_as_sql(tree.high, features)})"
+    low, high = _as_sql(tree.low, features), _as_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.bound}, {low}, {high})"
 
 
 def _calibrate(margins: np.ndarray, sample: _Sample) -> tuple[float, float]:

@@ -107,7 +107,8 @@ def plan_cascade(
     try:
         sample.count()
         _, overhead = trial(F.octet_length("text") == 0)
-        trials = {name: trial(_first_broken([(name, rule)], _start("text")).isNotNull()) for name, rule in rules.items()}
+        alone = {name: _first_broken([(name, rule)], _start("text")) for name, rule in rules.items()}
+        trials = {name: trial(broken.isNotNull()) for name, broken in alone.items()}
     finally:
         sample.unpersist()
     return order_rules(
@@ -153,6 +154,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents that break no rule, unchanged. The options are those of `judge_quality`."""
     packed = docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
+    # A plain filter would gain a null check, which runs the cascade a second time.
     return judge_quality(packed, **options).where(F.col("kept").eqNullSafe(True)).select("document.*")
 
 

@@ -95,7 +95,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    short, repetitive = (RULES[name].apply(*map(F.col, RULES[name].inputs)) for name in ("too_short", "repeated_phrases"))
+    basic_rules = RULES["too_short"], RULES["repeated_phrases"]
+    short, repetitive = (rule.apply(*map(F.col, rule.inputs)) for rule in basic_rules)
     judged = judge_quality(_documents(spark, data_dir), report=measures)
     return judged.select("doc_id", *measures, (short | repetitive).alias("base_failed"), "kept")
 

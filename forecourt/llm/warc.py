@@ -1,7 +1,7 @@
 """Writing and reading web archives in the WARC 1.1 format (ISO 28500), with one gzip member per record.
 
 Every task streams its own archive. A payload that occurs again is stored once, and its other captures are revisit
-records. They are found from digests alone, so payloads are shuffled only if the repeated ones are too many to broadcast.
+records. They are found from digests alone, and payloads are shuffled only if too many repeat to broadcast them.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """The response and revisit records of a folder's ``*.warc.gz`` files, with the place of each in its file.
 
     ``payload`` is the HTTP body as stored, and like ``payload_bytes`` it is null for a revisit. Without ``payloads``
-    that column is left out. A payload that fails its hexadecimal SHA-256 digest and a file that is cut short are errors.
+    that column is left out. A payload that fails its hexadecimal SHA-256 digest is an error, as is a cut-off file.
     """
 
     def read(paths: Iterator[tuple]) -> Iterator[tuple]:
@@ -90,14 +90,15 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit its response's ``payload_bytes``, and that page's id as ``refers_to``. Both are null without it."""
+    """Give each revisit its response's ``payload_bytes``, and that page's id as ``refers_to``, if it is there."""
     wanted = materialize(records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct())
     responses = records.where("record_type = 'response'").join(wanted, "record_id", "left_semi")
     originals = responses.groupBy(F.col("record_id").alias("original")).agg(
         F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("original_bytes")
     )
     # Responses join on their own id, because a null key would send them all to one task.
-    joined = records.join(materialize(originals), F.coalesce("refers_to_record", "record_id") == F.col("original"), "left")
+    holder = F.coalesce("refers_to_record", "record_id")
+    joined = records.join(materialize(originals), holder == F.col("original"), "left")
     resolved = {
         "payload_bytes": F.coalesce("payload_bytes", "original_bytes"),
         "refers_to": F.when(F.col("record_type") == "revisit", F.col("refers_to")),
@@ -152,8 +153,9 @@ def _header_safe(url: str | None) -> str | None:
 
 
 def _member(fields: dict, block: bytes) -> bytes:
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    record = b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP)
 
 

@@ -81,8 +81,8 @@ def induce(page: Element) -> Term:
 
 def generalise(wrapper: Term, other: Term, grow: bool = True) -> Term:
     """Change ``wrapper`` so that it also matches ``other``, which is used up. Without ``grow`` it gains no terms."""
-    children = []
-    for known, seen in _aligned(_regrouped(wrapper.children, other.children), _regrouped(other.children, wrapper.children)):
+    ours, theirs, children = wrapper.children, other.children, []
+    for known, seen in _aligned(_regrouped(ours, theirs), _regrouped(theirs, ours)):
         if known and seen:
             children.append(generalise(known, seen, grow))
         elif known or grow:

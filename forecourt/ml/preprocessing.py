@@ -18,6 +18,10 @@ from forecourt.sources.tables import collect_at_most
 
 # A vocabulary is part of the model and is sent to every task. Beyond this size, use frequency encoding.
 MAX_VOCABULARY = 100_000
+# A value with fewer rows gets no level of its own, because that would hand its rows their own targets as an input.
+MIN_LEVEL_ROWS = 3
+# Every level is drawn towards the overall mean as if its value had this many more rows, all of that mean.
+LEVEL_SMOOTHING = 2
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ def labelled_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each column's training values in code point order, with the mean target of each if there is a target."""
+    """Each column's training values in code point order, each with its level if it has one: a smoothed mean target."""
 
     values: dict[str, dict[str, float | None]]
 
@@ -78,9 +82,13 @@ def fit_vocabulary(train: DataFrame, columns: Sequence[str], target: str | None
     values = {name: {} for name in columns}
     if columns:
         labelled = fill_category(train, columns).withColumn("_target", finite(target or F.lit(None)))
-        distinct = labelled.unpivot("_target", list(columns), "name", "value").groupBy("name", "value").avg("_target")
-        for name, value, mean in sorted(collect_at_most(distinct, MAX_VOCABULARY, "distinct categories")):
-            values[name][value] = mean
+        by_value = labelled.unpivot("_target", list(columns), "name", "value").groupBy("name", "value")
+        distinct = by_value.agg(F.count("_target").alias("rows"), F.zeroifnull(F.sum("_target")).alias("total"))
+        found = sorted(collect_at_most(distinct, MAX_VOCABULARY, "distinct categories"))
+        overall = sum(row.total for row in found) / max(sum(row.rows for row in found), 1)
+        for name, value, rows, total in found:
+            level = (total + LEVEL_SMOOTHING * overall) / (rows + LEVEL_SMOOTHING)
+            values[name][value] = level if rows >= MIN_LEVEL_ROWS else None
     return Vocabulary(values)
 
 
@@ -146,18 +154,28 @@ class Preprocessor:
         """An array of every category indicator followed by the standardised numbers."""
         return F.concat(*map(self.vocabulary.indicators, self.spec.categorical), F.array(*self.numbers.values()))
 
+    @cached_property
+    def filled_numbers(self) -> dict[str, Column]:
+        """The numeric inputs as trees get them: unscaled, with the training mean for a missing one."""
+        spreads = self.scaler.spreads
+        return {name: F.coalesce(finite(name), F.lit(spreads[name].mean or 0.0)) for name in self.spec.numeric}
+
+    @cached_property
+    def position_vector(self) -> Column:
+        """An array with one entry per input, in which a category is the position of its indicator, or -1 if unseen."""
+        positions = [F.coalesce(position, F.lit(-1.0)) for position in self.vocabulary.active_indicators(False)]
+        return F.array(*positions, *self.filled_numbers.values())
+
     @cached_property
     def level_vector(self) -> Column:
-        """An array with one entry per input, in which a category stands as the mean target of its rows.
+        """An array with one entry per input, in which a category stands as its level.
 
-        This is the form that trees get. One split can then part all dear makes from all cheap ones, and training
-        cost does not grow with the vocabulary. An unseen value takes the mean of all training rows. Trees are
-        indifferent to scale, so numbers stay as they are, and a missing one takes its training mean.
+        One split can then part all dear makes from all cheap ones, and training cost does not grow with the
+        vocabulary. Unseen and very rare values all take the mean of the training rows.
         """
-        known, spreads = self.vocabulary.values, self.scaler.spreads
+        known = self.vocabulary.values
         levels = [self.vocabulary.figure(name, known[name].values(), self.target.mean) for name in known]
-        numbers = [F.coalesce(finite(name), F.lit(spreads[name].mean or 0.0)) for name in self.spec.numeric]
-        return F.array(*levels, *numbers)
+        return F.array(*levels, *self.filled_numbers.values())
 
 
 def fit_preprocessor(train: DataFrame, spec: FeatureSpec) -> Preprocessor:

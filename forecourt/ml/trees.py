@@ -2,33 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.ml.preprocessing import Preprocessor, labelled_rows
+from forecourt.ml.preprocessing import FeatureSpec, labelled_rows
 
 FEATURES = "_features"
+MAX_ROWS_PER_TASK = 2_000_000
 
-_MAX_ROWS_PER_TASK = 2_000_000
 
-
-def labelled_inputs(df: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+def labelled_inputs(df: DataFrame, spec: FeatureSpec, inputs: Column) -> DataFrame:
     """Just the ``key``, the array of inputs and the ``label`` of each row that has one."""
-    spec = preprocessor.spec
-    encoded = labelled_rows(df, spec).select(spec.key, preprocessor.level_vector, F.col(spec.target).cast("double"))
+    encoded = labelled_rows(df, spec).select(spec.key, inputs, F.col(spec.target).cast("double"))
     return encoded.toDF("key", FEATURES, "label")
 
 
-def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
-    """How many tasks to train with. Each reports on every open node, so small ones cost more than they gain."""
-    worthwhile = min(math.ceil(rows / min_rows_per_task), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
-
-
 def families(grid: Sequence, *differing: str) -> list[list]:
     """Group the settings that differ only in these parameters."""
     groups = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ PRICE = FeatureSpec(CATEGORICAL_INPUTS, NUMERIC_INPUTS, target="price")
 SCORING_FOREST = Forest(trees=100, depth=10, min_leaf=5)
 BEST_FOREST = Forest(trees=50, depth=10, min_leaf=5)
 BEST_BOOSTING = Boosting(trees=50, depth=7, rate=0.2)
+# The scoring forest with rules that name categories. At this depth it is the less accurate of the two.
+INDICATOR_FOREST = replace(SCORING_FOREST, indicators=True)
 
 # The settings that tuning tries.
 FOREST_GRID = grid_of(Forest, trees=(50, 100, 200), depth=(5, 10, 15), min_leaf=(1, 5))
@@ -79,9 +82,13 @@ def compare_models(
     warehouse: Warehouse,
     train: DataFrame,
     test: DataFrame,
-    grids: Sequence[Sequence[Learner]] = ([Linear()], FOREST_GRID, BOOSTING_GRID),
+    grids: Sequence[Sequence[Learner]] | None = None,
 ) -> DataFrame:
-    """Tune each kind of model, score the winners on the test rows and replace the leaderboard."""
+    """Tune each kind of model, score the winners on the test rows and replace the leaderboard.
+
+    By default the contenders are least squares and the best of `FOREST_GRID` and of `BOOSTING_GRID`.
+    """
+    grids = grids or ([Linear()], FOREST_GRID, BOOSTING_GRID)
 
     def contend(grid: Sequence[Learner]) -> dict:
         model = grid_search(grid, train, PRICE, seed=SEED)[0] if len(grid) > 1 else fit_model(grid[0], train, PRICE)

@@ -14,13 +14,18 @@ from forecourt.functions.parsing import plain_number
 from forecourt.functions.text import first_keyword
 
 
-def normalize_names(df: DataFrame, lower: bool = False) -> DataFrame:
-    """Strip outer white space from the column names and turn inner spaces into underscores."""
-    names = [name.strip().replace(" ", "_") for name in df.columns]
-    clashes = [name for name, uses in Counter(name.lower() for name in names).items() if uses > 1]
+def tidy_names(names: Sequence[str], lower: bool = False) -> list[str]:
+    """Strip outer white space from column names and turn inner spaces into underscores. Clashes are refused."""
+    tidy = [name.strip().replace(" ", "_") for name in names]
+    clashes = [name for name, uses in Counter(name.lower() for name in tidy).items() if uses > 1]
     if clashes:
         raise ValueError(f"Several columns would be named {', '.join(clashes)}")
-    return df.toDF(*[name.lower() if lower else name for name in names])
+    return [name.lower() if lower else name for name in tidy]
+
+
+def normalize_names(df: DataFrame, lower: bool = False) -> DataFrame:
+    """Give a table's columns their `tidy_names`."""
+    return df.toDF(*tidy_names(df.columns, lower))
 
 
 def add_lineage(
@@ -56,10 +61,16 @@ def read_plain_numbers(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: plain_number(named(name), data_type) for name, data_type in numeric.items()})
 
 
+def present_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of the names that the table has. As in Spark, case does not count."""
+    present = {name.lower() for name in df.columns}
+    return [name for name in names if name.lower() in present]
+
+
 def require_columns(df: DataFrame, names: Sequence[str], purpose: str) -> None:
     """Refuse a table that lacks any of these columns, naming all that are absent."""
-    present = {name.lower() for name in df.columns}
-    absent = [name for name in names if name.lower() not in present]
+    present = present_columns(df, names)
+    absent = [name for name in names if name not in present]
     if absent:
         raise ValueError(f"The table lacks {purpose}: {', '.join(absent)}")
 

@@ -2,85 +2,102 @@
 
 A merge keeps the newest row and the earliest time of each key. Neither depends on the order of batches or on how
 often one is merged, so late and replayed batches are harmless.
+
+A table is stored in parts by a hash of its key, and a batch rewrites only the parts that it has keys for. Only the
+stored rows of those very keys are aggregated. If the batch is small enough to broadcast, the others are not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import utc_date
 from forecourt.operators.duplicates import deduplicate
+from forecourt.operators.joins import join_on_group
 from forecourt.plans import silver
 from forecourt.plans.valuation import estimate_recency
-from forecourt.sources.tables import collect_at_most
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import VEHICLE_KEY
 
 CURRENT_VEHICLES = "current_vehicles"
 LATEST_PREDICTIONS = "latest_predictions"
 
-MAX_BATCHES = 10_000
+KEY_PARTS = 16
 
 
-def _digests(df: DataFrame, batch: Column) -> dict:
-    """Each batch's label with a digest of its rows, in order of label."""
+def _digests(df: DataFrame, batch: Column) -> Iterator[tuple]:
+    """Each batch's label with a digest of its rows, in order of label. They are fetched a partition at a time."""
     digest = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).cast("string")
-    return dict(sorted(collect_at_most(df.groupBy(batch).agg(digest), MAX_BATCHES, "batches to merge")))
+    return df.groupBy(batch.alias("label")).agg(digest).orderBy("label").toLocalIterator()
 
 
 def merge_batches(
     warehouse: Warehouse,
     table: str,
     rows: DataFrame,
-    batches: Mapping[str, tuple[Column, str]],
+    batches: Iterable[tuple[str, Column, str]],
     keys: Sequence[str],
     recency: Column,
     first_seen: str,
+    parts: int = KEY_PARTS,
 ) -> dict:
-    """Merge batches of ``rows`` into a table, each given by name as a filter and a digest of its contents.
+    """Merge batches of ``rows`` into a table, each given as a name, a filter and a digest of its contents.
 
     Every merge publishes a complete version of the table that notes the digests it holds. A rerun skips those, so
-    it resumes at the first unmerged batch, but merges a batch again if late rows have joined it.
+    it resumes at the first unmerged batch, but merges a batch again if late rows have joined it. The number of
+    ``parts`` is fixed by a table's first merge. Choose more for a table that gets many small batches.
     """
-    if not batches and warehouse.version(table) is None:
+
+    def latest(df: DataFrame) -> DataFrame:
+        return deduplicate(df, keys, recency, keep_last=True, summaries={first_seen: F.min(first_seen)})
+
+    def merge(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+        met, others = (join_on_group(stored, arriving.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+        # Gathered by part, the new rows make a few files per part instead of one for every task.
+        renewed = latest(met.unionByName(arriving)).withColumn("_part", part).hint("rebalance", "_part")
+        return others.unionByName(renewed.drop("_part"))
+
+    progress, merged = {"parts": parts, "batches": {}} | warehouse.progress(table), []
+    part = F.pmod(F.xxhash64(*keys), F.lit(progress["parts"]))
+    for name, in_batch, digest in batches:
+        if progress["batches"].get(name) != digest:
+            arriving = materialize(latest(rows.where(in_batch)))
+            progress["batches"][name] = digest
+            warehouse.update_parts(table, part, arriving, partial(merge, arriving), progress)
+            merged.append(name)
+    if warehouse.version(table) is None:
         warehouse.replace(table, rows)
-    merged = []
-    for name, (in_batch, digest) in batches.items():
-        current = warehouse.version(table)
-        held = current.progress if current else {}
-        if held.get(name) == digest:
-            continue
-        incoming = rows.where(in_batch)
-        both = warehouse.read(table).unionByName(incoming) if current else incoming
-        latest = deduplicate(both, keys, recency, keep_last=True, summaries={first_seen: F.min(first_seen)})
-        warehouse.replace(table, latest, progress={**held, name: digest})
-        merged.append(name)
     return warehouse.report(table, {"merged": merged, "rows": warehouse.version(table).rows})
 
 
-def merge_deliveries(warehouse: Warehouse, listings: DataFrame) -> dict:
+def merge_deliveries(warehouse: Warehouse, listings: DataFrame, parts: int = KEY_PARTS) -> dict:
     """Merge cleaned listings into the table of current vehicles, one UTC month of arrivals at a time."""
     arrived = F.col("ingestion_timestamp")
     rows = listings.select(*silver.COLUMNS, arrived.alias("first_seen"))
-    batches = {}
-    for month, digest in _digests(rows.select("record_id", arrived), F.trunc(utc_date(arrived), "month")).items():
+
+    def batch(month: date, digest: str) -> tuple[str, Column, str]:
         start = datetime(month.year, month.month, 1, tzinfo=UTC)
         end = (start + timedelta(days=31)).replace(day=1)
-        batches[f"{month:%Y-%m}"] = ((arrived >= start) & (arrived < end), digest)
+        return f"{month:%Y-%m}", (arrived >= start) & (arrived < end), digest
+
+    batches = starmap(batch, _digests(rows.select("record_id", arrived), F.trunc(utc_date(arrived), "month")))
     # Flipping the bits reverses the order of ids, so of two equally recent listings the lower id wins.
     recency = F.struct(arrived, F.bitwise_not("record_id"))
-    return merge_batches(warehouse, CURRENT_VEHICLES, rows, batches, VEHICLE_KEY, recency, "first_seen")
+    return merge_batches(warehouse, CURRENT_VEHICLES, rows, batches, VEHICLE_KEY, recency, "first_seen", parts)
 
 
-def upsert_predictions(warehouse: Warehouse, estimates: DataFrame) -> dict:
+def upsert_predictions(warehouse: Warehouse, estimates: DataFrame, parts: int = KEY_PARTS) -> dict:
     """Upsert scoring runs into the serving table of latest predictions, one model version at a time."""
     served = estimates.select("record_id", "prediction", "prediction_timestamp", "model_version")
     version = F.col("model_version")
-    batches = {name: (version == name, digest) for name, digest in _digests(served, version).items()}
+    batches = ((name, version == name, digest) for name, digest in _digests(served, version))
     rows = served.withColumn("first_scored", F.col("prediction_timestamp"))
     recency = estimate_recency()
-    return merge_batches(warehouse, LATEST_PREDICTIONS, rows, batches, ["record_id"], recency, "first_scored")
+    return merge_batches(warehouse, LATEST_PREDICTIONS, rows, batches, ["record_id"], recency, "first_scored", parts)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +48,10 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "price", "split")
 
 
-def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold listings' train and test tables in a new catalog database, and return what it then holds."""
+def publish_gold_tables(spark: SparkSession, data_dir: str, database: str = "forecourt_gold") -> DataFrame:
+    """Publish the gold listings' train and test tables in a catalog database, and return what it then holds."""
     warehouse, gold = Warehouse.scratch(spark), gold_listings(spark, data_dir)
     write_splits(warehouse, GOLD, *sides(gold), gold.count())
-    database = f"forecourt_{uuid.uuid4().hex}"
     warehouse.publish(database, [TRAIN, TEST])
     return union_splits(*[read_table(spark, f"{database}.{name}") for name in (TRAIN, TEST)])
 

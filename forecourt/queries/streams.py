@@ -17,7 +17,6 @@ from forecourt.streaming.sinks import drain
 from forecourt.vehicles import (
     ATTRIBUTES,
     BRONZE,
-    EXPORT_COLUMNS,
     LINEAGE,
     MODEL_YEAR_KEY,
     MONITORED_COLUMNS,
@@ -32,7 +31,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Da
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV exports as they land, and return what the bronze table then holds of each file."""
     warehouse = Warehouse.scratch(spark)
-    exports = replay_exports(spark, export_folder(spark, data_dir), list(EXPORT_COLUMNS))
+    exports = replay_exports(spark, export_folder(spark, data_dir))
     drain(listings.ingest_exports(exports, warehouse))
     files = warehouse.read(BRONZE).groupBy("source_file")
     return files.agg(

@@ -16,17 +16,17 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# What a session of our own takes as well, unless spark-submit or the caller chose otherwise.
-DEFAULTS = {
-    **TUNING,
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every vehicle and request they have seen, which is more than a heap should hold.
+# Streams remember every vehicle and request they have seen, which is more than a heap should hold.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What a session of our own takes, unless spark-submit or the caller chose otherwise.
+DEFAULTS = {**TUNING, **STATE_ON_DISK, "spark.sql.session.timeZone": "UTC"}
+
 # Settings that Spark reads only when it starts.
 STARTUP = {
     "spark.ui.enabled": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -66,8 +67,13 @@ class Journal:
         return f"{self.folder}/{number:08d}.json"
 
     def _count(self) -> int:
-        filesystem, path = hadoop_path(self.spark, self.folder)
-        if not filesystem.exists(path):
-            return 0
-        records_only = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        return len(filesystem.listStatus(path, records_only))
+        """Numbers have no gaps, so a few probes find the last one without listing the folder."""
+
+        def is_free(number: int) -> bool:
+            filesystem, path = hadoop_path(self.spark, self._location(number))
+            return not filesystem.exists(path)
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1

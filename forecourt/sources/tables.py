@@ -46,6 +46,15 @@ def write_table(df: DataFrame, name: str, format: str = "parquet", partition_by:
     return rows
 
 
+def link_table(spark: SparkSession, name: str, path: str, schema: StructType, format: str = "parquet") -> None:
+    """Make a catalog name stand for files that are already written. Nothing is copied, and no file is deleted."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+    spark.catalog.createTable(name, path, format, schema)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"

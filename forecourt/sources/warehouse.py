@@ -2,7 +2,10 @@
 
 Spark writes each new version of a table to a folder of its own. The rows are read back and counted, and only then
 does a small record name that folder as current. A job that dies half way therefore leaves the previous version
-readable, which a plain Parquet overwrite does not. Nothing is ever deleted. Each table has one writer at a time.
+readable, which a plain Parquet overwrite does not. Each table has one writer at a time.
+
+A job that changes a table again and again removes the folders that it wrote for all but the last few versions. What
+other runs wrote is never deleted.
 """
 
 from __future__ import annotations
@@ -10,20 +13,23 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.concurrency import map_concurrently
-from forecourt.sources.files import Journal
+from forecourt.sources.files import Journal, hadoop_path
 from forecourt.sources.scratch import new_folder
-from forecourt.sources.tables import check_row_count, read_table, write_table
+from forecourt.sources.tables import check_row_count, link_table, read_table
 
 log = logging.getLogger(__name__)
 
+_PART = "_part"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,11 +43,18 @@ class Version:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables, reports, models and stream checkpoints under ``root``."""
+    """The tables, reports, models and stream checkpoints under ``root``.
+
+    With a ``database``, every table is also a catalog table of that database, and is read by that name.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    database: str | None = None
+    keep_versions: int = 3
+    # Per table, each folder that this object wrote, and for how many versions it has been out of use.
+    _unused_for: dict[str, dict[str, int]] = field(default_factory=lambda: defaultdict(dict), init=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,12 +74,19 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Scan a table. A name that the warehouse lacks is looked up in the session's catalog."""
         version = self.version(name)
-        return self._scan(name, version.folders, version.schema) if version else read_table(self.spark, name)
+        if version is None:
+            return read_table(self.spark, name)
+        if self.database is None:
+            return self._scan(name, version.folders, version.schema)
+        if name not in self._unused_for:
+            # Another run wrote this version, and the catalog may not know it.
+            self._link(self.database, name, version)
+        return read_table(self.spark, f"{self.database}.{name}")
 
     def replace(self, name: str, df: DataFrame, progress: Mapping | None = None) -> int:
         """Make ``df`` the whole table, schema included, and return its row count."""
-        folder, rows = self._write_and_audit(name, df)
-        self._versions(name).add(asdict(Version([folder], df.schema.jsonValue(), rows, dict(progress or {}))))
+        written, rows = self._write_and_audit(name, df)
+        self._make_current(name, Version(written, df.schema.jsonValue(), rows, dict(progress or {})), written)
         return rows
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[int]:
@@ -78,23 +98,48 @@ class Warehouse:
         before = self.version(name) or Version([], df.schema.jsonValue(), 0, {})
         if StructType.fromJson(before.schema).simpleString() != df.schema.simpleString():
             raise ValueError(f"Rows of {df.schema.simpleString()} do not fit the table {name}")
-        folder, rows = self._write_and_audit(name, df)
+        written, rows = self._write_and_audit(name, df)
         noted = {**before.progress, **(progress or {})}
-        self._versions(name).add(asdict(Version([*before.folders, folder], before.schema, before.rows + rows, noted)))
+        self._make_current(name, Version(before.folders + written, before.schema, before.rows + rows, noted), written)
         return rows
 
+    def update_parts(
+        self,
+        name: str,
+        part: Column,
+        arriving: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        progress: Mapping | None = None,
+    ) -> int:
+        """Rewrite only the parts of a table that ``arriving`` rows belong to, and return the table's row count.
+
+        ``part`` gives each row a whole number, by the same rule in every call. ``merge`` gets the stored rows of the
+        parts concerned, and returns all the rows that take their place.
+        """
+        before = self.version(name) or Version([], arriving.schema.jsonValue(), 0, {})
+        touched = {f"{_PART}={number}" for (number,) in arriving.select(part).distinct().collect()}
+        # A folder that was not written in parts may hold rows of any part.
+        outdated = [folder for folder in before.folders if folder.partition("/")[2] in {"", *touched}]
+        stored = self._scan(name, outdated, before.schema)
+        written, rows = self._write_and_audit(name, merge(stored), part)
+        folders = [folder for folder in before.folders if folder not in outdated] + written
+        total, noted = before.rows - stored.count() + rows, {**before.progress, **(progress or {})}
+        self._make_current(name, Version(folders, before.schema, total, noted), written)
+        return total
+
     def compact(self, name: str) -> int:
         """Rewrite a table that many appends have scattered over many folders. Stop its stream meanwhile."""
         return self.replace(name, self.read(name), progress=self.progress(name))
 
     def publish(self, database: str, names: Sequence[str]) -> dict[str, int]:
-        """Copy tables into a database of the session's catalog, and return their row counts.
+        """Name the tables' current files in a database of the session's catalog, and return their checked row counts.
 
-        A database that does not exist yet is placed in the warehouse.
+        Nothing is copied. These files are never removed, so the names stay valid when the warehouse moves on.
         """
-        location = f"{self.root}/catalog/{database}"
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
-        return {name: write_table(self.read(name), f"{database}.{name}", self.format) for name in names}
+        for name in names:
+            for folder in self.version(name).folders:
+                self._unused_for[name].pop(folder, None)
+        return {name: self._link(database, name, self.version(name)) for name in names}
 
     def report(self, job: str, figures: dict) -> dict:
         """Log a job's figures, keep them with those of its earlier runs, and return them."""
@@ -113,11 +158,37 @@ class Warehouse:
         paths = [f"{self.root}/tables/{name}/{folder}" for folder in folders]
         return self.spark.read.load(paths, self.format, StructType.fromJson(schema))
 
-    def _write_and_audit(self, name: str, df: DataFrame) -> tuple[str, int]:
-        folder = uuid.uuid4().hex
-        written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write
-        writer.save(f"{self.root}/tables/{name}/{folder}", self.format)
-        rows = self._scan(name, [folder], df.schema.jsonValue()).count()
+    def _write_and_audit(self, name: str, df: DataFrame, part: Column | None = None) -> tuple[list[str], int]:
+        folders, written = [uuid.uuid4().hex], Observation()
+        location, observed = f"{self.root}/tables/{name}/{folders[0]}", df.observe(written, F.count("*").alias("rows"))
+        if part is None:
+            observed.write.save(location, self.format)
+        else:
+            observed.withColumn(_PART, part).write.save(location, self.format, partitionBy=_PART)
+            filesystem, path = hadoop_path(self.spark, location)
+            found = [entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory()]
+            folders = [f"{folders[0]}/{subfolder}" for subfolder in sorted(found)]
+        rows = self._scan(name, folders, df.schema.jsonValue()).count()
         check_row_count(f"Reading back {name}", rows, written.get["rows"])
-        return folder, rows
+        return folders, rows
+
+    def _make_current(self, name: str, version: Version, written: Sequence[str]) -> None:
+        self._versions(name).add(asdict(version))
+        if self.database:
+            self._link(self.database, name, version)
+        own, in_use = self._unused_for[name], set(version.folders)
+        own.update(dict.fromkeys(written, 0))
+        for folder in own.keys() - in_use:
+            own[folder] += 1
+            if own[folder] >= self.keep_versions:
+                filesystem, path = hadoop_path(self.spark, f"{self.root}/tables/{name}/{folder}")
+                filesystem.delete(path, True)
+                del own[folder]
+
+    def _link(self, database: str, name: str, version: Version) -> int:
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, f"{self.root}/catalog"])
+        folders = version.folders[0] if len(version.folders) == 1 else f"{{{','.join(version.folders)}}}"
+        table, schema = f"{database}.{name}", StructType.fromJson(version.schema)
+        link_table(self.spark, table, f"{self.root}/tables/{name}/{folders}", schema, self.format)
+        check_row_count(f"Reading back {table}", read_table(self.spark, table).count(), version.rows)
+        return version.rows

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.exports import read_csv, stream_csv, text_schema
+from forecourt.sources.exports import stream_lines
 from forecourt.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
@@ -24,19 +24,22 @@ def replay_table(
     and a stream over that copy cannot outlive the application.
     """
     table = spark.read.parquet(path).select(*columns)
-    files = len(table.inputFiles())
+    files = _file_count(spark, path)
     if files < max(batches, 2):
         path, rows = f"{temporary_folder(spark, 'replay')}/rows", table.count()
         per_batch = min(_share(rows, batches * _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
         table.write.option("maxRecordsPerFile", _share(rows, batches * per_batch)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = _file_count(spark, path)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _share(files, batches)).parquet(path)
 
 
-def replay_exports(spark: SparkSession, folder: str, names: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_exports(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a folder of CSV files as if they landed in about this many deliveries."""
-    files = len(read_csv(spark, folder, text_schema(names)).inputFiles())
-    return stream_csv(spark, folder, names, _share(files, batches))
+    return stream_lines(spark, folder, _share(_file_count(spark, folder), batches))
+
+
+def _file_count(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).count()
 
 
 def _share(whole: int, parts: int) -> int:

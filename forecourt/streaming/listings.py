@@ -14,11 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.concurrency import concurrently
 from forecourt.ml.model import Model
 from forecourt.operators.filters import within_bounds
-from forecourt.plans.bronze import to_bronze
+from forecourt.plans.bronze import append_new_exports
 from forecourt.plans.scoring import MODEL_VERSION, score
 from forecourt.plans.silver import COLUMNS, standardise
+from forecourt.session import STATE_ON_DISK, tuned
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.sinks import append_once, append_to, batch_writer
+from forecourt.streaming.sinks import BatchMark, append_once, append_to, batch_writer
 from forecourt.vehicles import BRONZE, VEHICLE_KEY, Settings
 
 ACCEPTED = "live_listings"
@@ -28,36 +29,27 @@ ANSWERS = "live_predictions"
 
 # Copies of one key are spread over this many tasks before they are compared.
 DEDUPE_SALTS = 64
-# Each task of a micro-batch draws its ids from a range of this size.
-_IDS_PER_TASK = 2**33
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, from the first micro-batch that holds it. Rows may be late without limit, so no key expires.
 
     Streaming deduplication has no partial step and would send all copies of a key to one task. A salted pass comes
-    first, which leaves the second pass at most one copy per salt.
+    first, which leaves the second pass at most one copy per salt. The keys are kept in RocksDB, unless the session's
+    owner chose another state store.
     """
+    tuned(stream.sparkSession, STATE_ON_DISK)
     salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(DEDUPE_SALTS)))
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def ingest_exports(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append a stream from `stream_csv` to the bronze table. Each batch's ids lie above all earlier ones."""
+    """Append the files of `stream_lines` to the bronze table. Each batch's ids lie above all earlier ones.
 
-    def next_id() -> int:
-        version = warehouse.version(BRONZE)
-        if version is None or not version.rows:
-            return 0
-        return version.progress.get("next_id") or warehouse.read(BRONZE).agg(F.max("record_id")).first()[0] + 1
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first_id = next_id()
-        rows = to_bronze(batch, F.monotonically_increasing_id() + first_id)
-        taken = {"next_id": first_id + batch.rdd.getNumPartitions() * _IDS_PER_TASK}
-        append_once(warehouse, BRONZE, rows, batch_id, taken)
-
-    return batch_writer(exports, warehouse, BRONZE, write)
+    Files must have the declared columns. Those that bronze already holds are passed over, whether they came from a
+    batch build, from a repeated micro-batch or from a stream with another checkpoint.
+    """
+    return batch_writer(exports, warehouse, BRONZE, lambda batch, _: append_new_exports(warehouse, batch))
 
 
 def clean_listings(bronze: DataFrame, warehouse: Warehouse, settings: Settings) -> DataStreamWriter:
@@ -68,12 +60,16 @@ def clean_listings(bronze: DataFrame, warehouse: Warehouse, settings: Settings)
     accepted = within_bounds(settings.bounds, optional=["kilometres"])
     checked = standardise(bronze).select(*COLUMNS, accepted.alias("accepted"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            warehouse.spark,
-            lambda: append_once(warehouse, ACCEPTED, batch.where("accepted"), batch_id),
-            lambda: append_once(warehouse, QUARANTINED, batch.where("NOT accepted"), batch_id),
-        )
+    def write(batch: DataFrame, mark: BatchMark) -> None:
+        batch.persist()
+        try:
+            concurrently(
+                warehouse.spark,
+                lambda: append_once(warehouse, ACCEPTED, batch.where("accepted"), mark),
+                lambda: append_once(warehouse, QUARANTINED, batch.where("NOT accepted"), mark),
+            )
+        finally:
+            batch.unpersist()
 
     return batch_writer(checked, warehouse, ACCEPTED, write)
 

@@ -1,12 +1,13 @@
 """Running summaries of the feed, the models and the market.
 
 Rows can be weeks late and must still count toward their own day, so there is no watermark. The state stays small
-all the same: a few numbers per day and model version or make. Days are UTC days in any session time zone.
+all the same: a few numbers per day and model version or make. Days are UTC days in any session time zone. Tables
+are stored by month, and a micro-batch rewrites only the months that it changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,17 +16,22 @@ from forecourt.functions.measures import residual, utc_date
 from forecourt.functions.missing import category
 from forecourt.plans.silver import monitored_gaps
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.sinks import batch_writer, keep_current
+from forecourt.streaming.sinks import keep_current
 
 DAILY_QUALITY = "daily_quality"
 DAILY_ERRORS = "daily_errors"
 MAKE_PRICES = "moving_make_prices"
 
 
+def _month(day: str) -> Column:
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
 def daily_quality(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count each day's listings and their gaps."""
     days = bronze.groupBy(utc_date("ingestion_timestamp").alias("ingestion_date"))
-    return keep_current(days.agg(*aliased(monitored_gaps())), warehouse, DAILY_QUALITY)
+    gaps = days.agg(*aliased(monitored_gaps()))
+    return keep_current(gaps, warehouse, DAILY_QUALITY, ["ingestion_date"], _month("ingestion_date"))
 
 
 def daily_errors(estimates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,33 +39,18 @@ def daily_errors(estimates: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     error = residual("price", "prediction")
     days = estimates.groupBy("model_version", utc_date("prediction_timestamp").alias("scoring_date"))
     figures = {"predictions": F.count("*"), "labelled": F.count(error), **bias_and_spread(error)}
-    return keep_current(days.agg(*aliased(figures)), warehouse, DAILY_ERRORS)
+    keys = ["model_version", "scoring_date"]
+    return keep_current(days.agg(*aliased(figures)), warehouse, DAILY_ERRORS, keys, _month("scoring_date"))
 
 
 def moving_make_prices(listings: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
-    """Follow each make's asking prices over periods of ``days`` days, one starting every midnight.
-
-    The state holds daily totals, and only those are spread over the overlapping periods. A sliding window would
-    instead copy every listing once per period.
-    """
-    daily = listings.groupBy(utc_date("ingestion_timestamp").alias("day"), category("make").alias("make")).agg(
+    """Follow each make's asking prices over periods of ``days`` days, one starting every midnight."""
+    day = utc_date("ingestion_timestamp")
+    in_periods = listings.withColumn("period_start", F.explode(F.array(*[F.date_sub(day, ago) for ago in range(days)])))
+    periods = in_periods.groupBy("period_start", category("make").alias("make")).agg(
         F.count("*").alias("n"),
-        F.sum("price").alias("total"),
+        F.avg("price").alias("mean_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-
-    def write(totals: DataFrame, _: int) -> None:
-        periods = (
-            totals.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-            .groupBy(F.date_sub("day", "days_in").alias("period_start"), "make")
-            .agg(
-                F.sum("n").alias("n"),
-                (F.sum("total") / F.sum("n")).alias("mean_price"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-            )
-        )
-        warehouse.replace(MAKE_PRICES, periods)
-
-    return batch_writer(daily, warehouse, MAKE_PRICES, write, "complete")
+    return keep_current(periods, warehouse, MAKE_PRICES, ["period_start", "make"], _month("period_start"))

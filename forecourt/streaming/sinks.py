@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from forecourt.operators.joins import join_on_group
+from forecourt.sources.files import read_json
 from forecourt.sources.warehouse import Warehouse
 
 
+class BatchMark(NamedTuple):
+    """What identifies a micro-batch. Numbers start again at 0 with a new checkpoint, which also has a new query id."""
+
+    query_id: str
+    batch_id: int
+
+
 def batch_writer(
-    stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    write: Callable[[DataFrame, BatchMark], None],
+    mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``write`` and keeps its checkpoint in the warehouse."""
     checkpoint = f"{warehouse.root}/checkpoints/{job}"
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+
+    def write_marked(batch: DataFrame, batch_id: int) -> None:
+        write(batch, BatchMark(read_json(warehouse.spark, f"{checkpoint}/metadata")["id"], batch_id))
+
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_marked)
 
 
-def append_once(
-    warehouse: Warehouse, table: str, batch: DataFrame, batch_id: int, progress: Mapping | None = None
-) -> None:
+def append_once(warehouse: Warehouse, table: str, batch: DataFrame, mark: BatchMark) -> None:
     """Append a micro-batch unless the table already holds it, as it does if the stream stopped right after."""
-    if batch_id > warehouse.progress(table).get("batch_id", -1):
-        warehouse.append(table, batch, {**(progress or {}), "batch_id": batch_id})
+    held = warehouse.progress(table)
+    if held.get("query_id", mark.query_id) != mark.query_id or mark.batch_id > held.get("batch_id", -1):
+        warehouse.append(table, batch, mark._asdict())
     else:
         # The batch must still run, so that the stateful operators above it commit their state.
         batch.write.format("noop").mode("append").save()
@@ -31,12 +48,24 @@ def append_once(
 
 def append_to(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """A writer that appends the stream's rows to a table."""
-    return batch_writer(stream, warehouse, table, lambda batch, number: append_once(warehouse, table, batch, number))
+    return batch_writer(stream, warehouse, table, lambda batch, mark: append_once(warehouse, table, batch, mark))
+
+
+def keep_current(
+    summary: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], part: Column
+) -> DataStreamWriter:
+    """A writer that stores the groups of a streaming aggregate as they change, rewriting only their ``part``."""
+
+    def upsert(changed: DataFrame, _: BatchMark) -> None:
+        def merge(stored: DataFrame) -> DataFrame:
+            return join_on_group(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
 
+        try:
+            warehouse.update_parts(table, part, changed.persist(), merge)
+        finally:
+            changed.unpersist()
 
-def keep_current(summary: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """A writer that replaces a table by the whole of a streaming aggregate after each micro-batch."""
-    return batch_writer(summary, warehouse, table, lambda batch, _: warehouse.replace(table, batch), "complete")
+    return batch_writer(summary, warehouse, table, upsert, "update")
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -6,10 +6,14 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt.sources.exports import stream_csv
+from forecourt.plans.bronze import build_bronze
+from forecourt.queries.inputs import SETTINGS
+from forecourt.session import STATE_ON_DISK
+from forecourt.sources.exports import stream_lines
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import listings, monitors
-from forecourt.streaming.sinks import append_to, drain
+from forecourt.streaming.feeds import replay_table
+from forecourt.streaming.sinks import append_once, append_to, batch_writer, drain
 from forecourt.vehicles import BRONZE, EXPORT_COLUMNS
 from tests.helpers import frame, tuples
 
@@ -46,7 +50,7 @@ def test_each_file_is_ingested_once_with_ids_of_its_own(spark, warehouse, tmp_pa
 
     def land_and_ingest(name):
         (folder / name).write_text(",".join(EXPORT_COLUMNS) + "\n2020,Arden\n\n2021,Borva\n")
-        drain(listings.ingest_exports(stream_csv(spark, str(folder), list(EXPORT_COLUMNS), 1), warehouse))
+        drain(listings.ingest_exports(stream_lines(spark, str(folder), 1), warehouse))
 
     with stopped_after_storing("append"):
         land_and_ingest("a.csv")
@@ -56,6 +60,59 @@ def test_each_file_is_ingested_once_with_ids_of_its_own(spark, warehouse, tmp_pa
     assert len({row[2] for row in rows}) == 4
 
 
+def test_files_of_a_batch_build_or_of_another_stream_are_not_ingested_again(spark, warehouse, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name in ("b.csv", "a.csv", "c.csv"):
+        (folder / name).write_text(",".join(EXPORT_COLUMNS) + "\n2020,Arden\n")
+        if name == "b.csv":
+            build_bronze(warehouse, str(folder))
+        else:
+            writer = listings.ingest_exports(stream_lines(spark, str(folder), 9), warehouse)
+            drain(writer.option("checkpointLocation", str(tmp_path / name)) if name == "c.csv" else writer)
+    stored = warehouse.read(BRONZE).select("record_id", "source_file")
+    assert tuples(stored) == [(1, "b.csv"), (3, "a.csv"), (5, "c.csv")]
+
+
+def test_a_stream_with_a_new_checkpoint_loses_no_batch(spark, warehouse, tmp_path):
+    for job in ("old", "new"):
+        feed = Feed(spark, tmp_path / job, "job string")
+        feed.deliver((job,))
+        drain(batch_writer(feed.stream(), warehouse, job, lambda rows, mark: append_once(warehouse, "all", rows, mark)))
+    assert tuples(warehouse.read("all")) == [("new",), ("old",)]
+
+
+def test_a_stop_between_the_accepted_and_the_quarantined_rows_resumes_cleanly(spark, warehouse, odd_dir, monkeypatch):
+    path, append = f"{odd_dir}/raw_listings.parquet", Warehouse.append
+    stream = replay_table(spark, path, batches=1)
+
+    def stop_before_quarantine(self, name, *arguments):
+        if name == listings.QUARANTINED:
+            raise RuntimeError("stopped")
+        return append(self, name, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Warehouse, "append", stop_before_quarantine)
+        drain(listings.clean_listings(stream, warehouse, SETTINGS))
+    assert warehouse.version(listings.ACCEPTED).rows and not warehouse.version(listings.QUARANTINED)
+    drain(listings.clean_listings(stream, warehouse, SETTINGS))
+    both = warehouse.read(listings.ACCEPTED).union(warehouse.read(listings.QUARANTINED))
+    assert tuples(both.select("record_id")) == tuples(spark.read.parquet(path).select("record_id"))
+
+
+def test_remembered_keys_stay_off_the_heap_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    feed, warehouse = Feed(plain, tmp_path / "feed", "key string"), Warehouse(plain, str(tmp_path))
+    feed.deliver(("a",))
+    writer = append_to(listings.first_arrivals(feed.stream(), ["key"]), warehouse, "keys")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert states and all("rocksdbGetCount" in state.customMetrics for state in states)
+
+
 def test_keys_are_remembered_across_restarts(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "key string, batch int")
 
@@ -74,7 +131,7 @@ def test_a_monitor_counts_late_rows_and_counts_nothing_twice(spark, warehouse, t
     feed = Feed(spark, tmp_path / "feed", "ingestion_timestamp timestamp, make string, price double")
     january, june = datetime(2025, 1, 2, tzinfo=UTC), datetime(2025, 6, 2, 23, 59, tzinfo=UTC)
     feed.deliver((january, "Arden", 10.0), (june, None, 7.0))
-    with stopped_after_storing("replace"):
+    with stopped_after_storing("update_parts"):
         drain(monitors.moving_make_prices(feed.stream(), warehouse, days=2))
     feed.deliver((january, "Arden", 30.0))
     drain(monitors.moving_make_prices(feed.stream(), warehouse, days=2))

@@ -12,15 +12,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.ml.model import Model, load_model
-from forecourt.plans import bronze, errors, market, scoring, training
+from forecourt.plans import bronze, catalog, errors, history, market, rules, scoring, training
 from forecourt.plans.refresh import STAGES, refresh
 from forecourt.queries import catalogue
 from forecourt.session import build_session
-from forecourt.sources.exports import read_lines, stream_csv
+from forecourt.sources.exports import read_lines, stream_lines
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.listings import ingest_exports
 from forecourt.streaming.sinks import drain
-from forecourt.vehicles import BRONZE, EXPORT_COLUMNS, GOLD, PREDICTIONS, TEST, TRAIN, Settings
+from forecourt.vehicles import BRONZE, GOLD, PREDICTIONS, TEST, TRAIN, Settings
 
 Arguments = argparse.Namespace
 
@@ -38,6 +38,11 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> dict:
     return refresh(warehouse, args.exports, _settings(args), args.first, args.last)
 
 
+def _rebuild(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run every stage from CSV exports to the leaderboard and the reports, as tables of a catalog database."""
+    return catalog.rebuild_catalog(warehouse, args.exports, args.database, _settings(args))
+
+
 def _validate(warehouse: Warehouse, args: Arguments) -> dict:
     """Check CSV exports line by line, and quarantine the lines that do not fit."""
     return bronze.validate_exports(warehouse, read_lines(warehouse.spark, args.exports))
@@ -45,7 +50,7 @@ def _validate(warehouse: Warehouse, args: Arguments) -> dict:
 
 def _ingest(warehouse: Warehouse, args: Arguments) -> dict:
     """Append the CSV exports that have landed since the last call to the bronze table."""
-    exports = stream_csv(warehouse.spark, args.exports, list(EXPORT_COLUMNS), args.files_per_batch)
+    exports = stream_lines(warehouse.spark, args.exports, args.files_per_batch)
     writer = ingest_exports(exports, warehouse)
     if args.follow:
         writer.start().awaitTermination()
@@ -75,6 +80,16 @@ def _price(warehouse: Warehouse, args: Arguments) -> dict:
     return scoring.price_delivery(warehouse, args.exports, _model(warehouse, args), _settings(args))
 
 
+def _export_forest(warehouse: Warehouse, _: Arguments) -> dict:
+    """Train the forest on category indicators, and store it both as a model and as a table of rules."""
+    return rules.export_forest(warehouse, warehouse.read(TRAIN), warehouse.read(TEST))
+
+
+def _backtest(warehouse: Warehouse, args: Arguments) -> dict:
+    """Replay half-yearly retraining over a table of past listings, and judge each period's estimates."""
+    return history.backtest(warehouse, warehouse.read(args.table))
+
+
 def _market_report(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store the market summary and the tables behind its charts."""
     return market.build_market_report(warehouse, warehouse.read(args.table)).orderBy("section", "place", "label")
@@ -86,7 +101,7 @@ def _error_report(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, args: Arguments) -> dict:
-    """Copy warehouse tables into a database of the catalog, where SQL tools can find them."""
+    """Name warehouse tables in a database of the catalog, where SQL tools can find them. Nothing is copied."""
     return warehouse.publish(args.database, args.tables)
 
 
@@ -110,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     """All commands and their options."""
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="a folder that every executor can reach")
+    parser.add_argument("--catalog", metavar="DATABASE", help="keep every stored table in this catalog database too")
     parser.add_argument("--master", help="where to run, unless spark-submit has decided")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -128,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("refresh", _refresh, exports, cleaning)
     options.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to start at")
     options.add_argument("--last", choices=STAGES, default=STAGES[-1], help="the stage to end with")
+    command("rebuild", _rebuild, exports, cleaning).add_argument("database")
     command("validate", _validate, exports)
     options = command("ingest", _ingest, exports)
     options.add_argument("--follow", action="store_true", help="keep waiting for further files")
@@ -139,6 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("output")
     options.add_argument("--model-version", default=scoring.MODEL_VERSION, help="the label that predictions carry")
     command("price", _price, exports, model, cleaning)
+    command("export-forest", _export_forest)
+    command("backtest", _backtest).add_argument("table")
     command("market-report", _market_report).add_argument("table", nargs="?", default=GOLD)
     command("error-report", _error_report).add_argument("table", nargs="?", default=PREDICTIONS)
     options = command("publish", _publish)
@@ -158,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    result = args.run(Warehouse(spark, args.warehouse), args)
+    result = args.run(Warehouse(spark, args.warehouse, database=args.catalog), args)
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=40)
     else:

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import residual
 from forecourt.ml.model import Model
-from forecourt.operators.ranking import quantiles
+from forecourt.operators.ranking import order_statistics
 from forecourt.sources.scratch import materialize
 
 
-def with_interval(model: Model, df: DataFrame, held_out: DataFrame, coverage: float) -> DataFrame:
-    """Add ``prediction`` and the bounds ``low`` and ``high`` that held this share of the held-out targets.
+def with_interval(model: Model, df: DataFrame, held_out: DataFrame, coverage: float, segment: Column) -> DataFrame:
+    """Add ``prediction`` and the bounds ``low`` and ``high`` that hold this share of the targets in every segment.
 
-    Errors are measured relative to the prediction, so dear vehicles get wider ranges than cheap ones. Without
-    held-out rows the bounds are null.
+    Errors are measured relative to the prediction, so dear vehicles get wider ranges than cheap ones. Each value of
+    ``segment`` is calibrated by itself, so the promise holds for any mix of segments. A null segment, and one with
+    too few held-out rows for the coverage, take the bounds of all rows. If those too are too few, they are null.
     """
     prediction, scale = F.col("prediction"), F.abs("prediction")
     error = F.try_divide(residual(model.spec.target, prediction), scale).alias("error")
-    levels = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
-    (tails,) = quantiles(materialize(model.transform(held_out).select(error)), [], "error", levels).collect()
-    return model.transform(df).withColumns({side: prediction + scale * F.lit(tails[side]) for side in levels})
+    own_and_overall = F.explode(F.array_distinct(F.array(segment, F.lit(None)))).alias("_segment")
+    errors = materialize(model.transform(held_out).select(own_and_overall, error))
+
+    def outside(n: Column) -> Column:
+        """A new error is equally likely to fall in any of the n + 1 gaps. So many of them are left out on each side."""
+        return F.floor(F.round((n + 1) * (1 - coverage) / 2, 9))
+
+    ranks = {"low": lambda n: outside(n) - 1, "high": lambda n: n - outside(n)}
+    tails = order_statistics(errors, ["_segment"], "error", ranks, errors.count())
+    bounds = materialize(tails.select("_segment", F.struct(*ranks).alias("_tails")))
+    chosen = F.coalesce("_tails", bounds.where(F.col("_segment").isNull()).select("_tails").scalar())
+    priced = model.transform(df).withColumn("_segment", segment).join(bounds, "_segment", "left")
+    return priced.withColumns({side: prediction + scale * chosen[side] for side in ranks}).drop("_segment", "_tails")

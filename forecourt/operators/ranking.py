@@ -39,8 +39,9 @@ def band(value: str, rows: int = 0, centre: float = 0.0) -> Column:
     return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * max(_MIN_BANDS_PER_E_FOLD, math.isqrt(rows)))
 
 
-def _value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(*by, value).agg(F.count("*").alias("rows"))
+def _value_counts(df: DataFrame, by: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    rows = F.sum(weight) if weight else F.count("*")
+    return df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(*by, value).agg(rows.alias("rows"))
 
 
 def _by_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -88,7 +89,13 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, weights: Se
 
 
 def order_statistics(
-    df: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, Rank], rows: int, centre: float = 0.0
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Rank],
+    rows: int,
+    centre: float = 0.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the count ``n`` of its values and the value at each rank. Null and NaN are left out.
 
@@ -96,7 +103,7 @@ def order_statistics(
     sized for groups of up to ``rows`` rows. They are narrowest around ``centre``, so give a typical value for data
     that is huddled far from zero, such as ids.
     """
-    counts = _value_counts(df, by, value).withColumn("_band", band(value, rows, centre))
+    counts = _value_counts(df, by, value, weight).withColumn("_band", band(value, rows, centre))
     positions = {name: rank(F.col("rows_total")) for name, rank in ranks.items()}
     in_band = [(F.col("rows_before") <= at) & (at < F.col("rows_through")) for at in positions.values()]
     wanted = _band_totals(counts, by, ["rows"]).where(reduce(or_, in_band))
@@ -112,18 +119,24 @@ def order_statistics(
 
 
 def quantiles(
-    df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], largest_group: int | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    largest_group: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the count ``n`` and the exact quantile at each level, interpolated at ``level * (n - 1)``.
 
     ``largest_group`` is a bound on the rows of any one group, by default the table's row count. If that proves all
-    groups small, Spark's own ``percentile`` gives the same result in fewer steps.
+    groups small, Spark's own ``percentile`` gives the same result in fewer steps. If the rows are already counts,
+    ``weight`` names the column that says how often each value occurred.
     """
     rows = df.count() if largest_group is None else largest_group
     if rows <= SMALL_GROUP_ROWS:
         at_levels = F.percentile(value, [float(level) for level in levels.values()], F.col("rows"))
         return (
-            _by_group(_value_counts(df, by, value), by)
+            _by_group(_value_counts(df, by, value, weight), by)
             .groupBy(*by)
             .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), at_levels.alias("at_levels"))
             .select(*by, "n", *[F.col("at_levels")[i].alias(name) for i, name in enumerate(levels)])
@@ -140,7 +153,7 @@ def quantiles(
         position = (F.col("n") - 1) * float(level)
         part = position - F.floor(position)
         results[name] = F.when(below == above, below).otherwise(below * (1 - part) + above * part)
-    return order_statistics(df, by, value, ranks, rows).select(*by, "n", *aliased(results))
+    return order_statistics(df, by, value, ranks, rows, weight=weight).select(*by, "n", *aliased(results))
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -50,6 +50,11 @@ def train_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_test(spark, data_dir)[0]
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready listings of many months, with their region and, for some, what the buyer paid."""
+    return load_table(tuned(spark), data_dir, "listing_history")
+
+
 def distinct_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The id and these columns of each vehicle to be priced. Redelivered requests are exact copies and count once."""
     return load_table(tuned(spark), data_dir, "pricing_requests").select("record_id", *columns).distinct()

@@ -10,8 +10,8 @@ from forecourt.operators.binning import histograms
 from forecourt.operators.columns import fill_category
 from forecourt.operators.segments import depreciation_curve, keep_top_groups, segment_means
 from forecourt.operators.sketches import approximate_percentiles
-from forecourt.plans import market
-from forecourt.queries.inputs import SETTINGS, gold_listings
+from forecourt.plans import history, market
+from forecourt.queries.inputs import SETTINGS, gold_listings, listing_history
 from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import MODEL_KEY
 
@@ -81,7 +81,12 @@ def price_by_odometer_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether like vehicles are getting dearer or cheaper from month to month."""
-    return market.price_index(gold_listings(spark, data_dir))
+    return history.price_index(listing_history(spark, data_dir))
+
+
+def region_season_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer the same vehicle is in each region and each month of the year, and the yearly trend."""
+    return history.price_factors(listing_history(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

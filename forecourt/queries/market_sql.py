@@ -96,15 +96,19 @@ FROM listing_features GROUP BY band_start
 """
 
 PRICE_INDEX = """
-WITH dated AS (
-    SELECT *, date_trunc('month', make_timestamp(epoch_us(ingestion_timestamp)))::DATE AS month
-    FROM listing_features WHERE make <> '' AND model <> ''
+WITH prices AS (
+    SELECT make, model, year, date_trunc('month', make_timestamp(epoch_us(listed_at)))::DATE AS month,
+        count(*) AS n, avg(ln(price)) AS level
+    FROM listing_history WHERE make <> '' AND model <> '' GROUP BY ALL
 ),
-compared AS (
-    SELECT month, price / exp(avg(ln(price)) OVER alike) AS ratio
-    FROM dated
-    WINDOW alike AS (PARTITION BY make, model, year)
-    QUALIFY min(month) OVER alike < max(month) OVER alike
+links AS (
+    SELECT now.month, sum(now.n)::BIGINT AS listings, sum(if(earlier.n > 0, now.n, 0))::BIGINT AS matched,
+        sum((now.level - earlier.level) * now.n * earlier.n / (now.n + earlier.n))
+            / sum(now.n * earlier.n / (now.n + earlier.n)) AS link
+    FROM prices now LEFT JOIN prices earlier
+        ON now.make = earlier.make AND now.model = earlier.model AND now.year IS NOT DISTINCT FROM earlier.year
+        AND now.month = earlier.month + INTERVAL 1 MONTH
+    GROUP BY now.month
 )
-SELECT month, count(*) AS listings, 100 * exp(avg(ln(ratio))) AS price_index FROM compared GROUP BY month
+SELECT month, listings, matched, 100 * exp(sum(coalesce(link, 0)) OVER (ORDER BY month)) AS price_index FROM links
 """

@@ -18,8 +18,8 @@ from forecourt.ml.model import Learner, fit_model, prepare
 from forecourt.ml.shapley import explain
 from forecourt.ml.tuning import cross_validate
 from forecourt.operators.reshaping import as_rows
-from forecourt.operators.sampling import sides
-from forecourt.plans import scoring, training
+from forecourt.operators.sampling import sides, train_test_split
+from forecourt.plans import history, rules, scoring, training
 from forecourt.plans.gold import build_gold
 from forecourt.plans.silver import build_silver
 from forecourt.plans.training import BEST_BOOSTING, PRICE, RIDGE_GRID, SCORING_FOREST
@@ -29,15 +29,19 @@ from forecourt.queries.inputs import (
     distinct_requests,
     export_folder,
     gold_listings,
+    listing_history,
     train_and_test,
     train_listings,
 )
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import small_table, table_path
 from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import PREDICTIONS, TRAIN
 
 LASSO_PENALTY = 100.0
 COVERAGE = 0.9
+# The ages at which a new band begins. Older vehicles are harder to price.
+AGE_BANDS = (5, 10)
 CURVED_INPUTS = ("kilometres", "vehicle_age", "engine_displacement")
 
 
@@ -146,6 +150,21 @@ def train_and_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PREDICTIONS)
 
 
+def export_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the scoring forest on indicators, and return its trees as a stored table of rules, one row per node."""
+    warehouse = Warehouse.scratch(spark)
+    _, test = sides(gold_listings(spark, data_dir, spread=True))
+    rules.export_forest(warehouse, train_listings(spark, data_dir), test)
+    return warehouse.read(rules.FOREST_NODES)
+
+
+def backtest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's estimate from boosted trees that were retrained at the start of its half-year."""
+    warehouse = Warehouse.scratch(spark)
+    history.backtest(warehouse, listing_history(spark, data_dir))
+    return warehouse.read(history.BACKTEST)
+
+
 def batch_predict_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the table of requests with the scoring forest, and return the stored predictions."""
     warehouse = Warehouse.scratch(spark)
@@ -166,10 +185,17 @@ def price_new_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new vehicle's boosted-tree price, with a range that held nine in ten of the test listings' prices."""
-    train, test = train_and_test(spark, data_dir)
-    requests = distinct_requests(spark, data_dir, "price", *PRICE.inputs)
-    return with_interval(fit_model(BEST_BOOSTING, train, PRICE), requests, test, COVERAGE).drop(*PRICE.inputs)
+    """Each new vehicle's boosted-tree price, with a range that holds nine in ten sellers' prices at its age.
+
+    Requests are priced more erratically than listings, so the ranges are calibrated on those that state a price. Each
+    half of the requests is calibrated on the other, and no seller's own price shapes their range.
+    """
+    model = fit_model(BEST_BOOSTING, train_listings(spark, data_dir), PRICE)
+    requests = materialize(distinct_requests(spark, data_dir, "price", *PRICE.inputs))
+    halves = train_test_split(requests, 0.5, SETTINGS.seed)
+    age_band = sum((F.col("vehicle_age") >= age).cast("int") for age in AGE_BANDS)
+    one, other = (with_interval(model, *pair, COVERAGE, age_band) for pair in (halves, halves[::-1]))
+    return one.unionByName(other).select("record_id", "price", "prediction", "low", "high")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import error_columns
 from forecourt.ml.evaluation import error_histograms, residual_bands
 from forecourt.operators.binning import hexbin_density
-from forecourt.operators.sampling import sample_if_large
 from forecourt.plans import errors, incremental
-from forecourt.queries.inputs import SETTINGS, estimate_log, silver_listings
+from forecourt.queries.inputs import estimate_log, silver_listings
 from forecourt.sources.warehouse import Warehouse
 
 PRICE_BAND_WIDTH = 10_000
@@ -28,11 +27,9 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points for the plots of price and residual against prediction: a tenth of a large log, all of a small one."""
+    """Every point of the plots of price and residual against prediction: the predictions that have a usable price."""
     points = prediction_errors(spark, data_dir).where(F.col("residual").isNotNull())
-    scoring_event = F.struct("record_id", "model_version", "prediction_timestamp", "prediction")
-    drawn = sample_if_large(points, SETTINGS.seed, key=scoring_event)
-    return drawn.select("record_id", "model_version", "price", "prediction", "residual")
+    return points.select("record_id", "model_version", "price", "prediction", "residual")
 
 
 def residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ SELECT record_id, model_version, prediction_timestamp, price, prediction,
 FROM price_estimates
 """
 
+SCATTER_POINTS = f"""
+SELECT record_id, model_version, price, prediction, residual FROM ({PREDICTION_ERRORS}) WHERE residual IS NOT NULL
+"""
+
 ERROR_HISTOGRAMS = histogram(
     "model_version, measure",
     f"""

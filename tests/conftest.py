@@ -1,11 +1,16 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from forecourt.session import build_session
 from forecourt.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
+# A busy JVM beside the tests makes their timing erratic.
+settings.register_profile("beside-spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,14 +30,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

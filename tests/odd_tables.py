@@ -91,6 +91,14 @@ REQUESTS = {
     "fuel_type": (TEXT, [*FUELS, "Hydrogen"]),
     "price": (DOUBLE, [9000.0, 0.0, NAN, None]),
 }
+HISTORY = {
+    "listed_at": (INSTANT, [*TIMES, *(MONTH_END + timedelta(days=days) for days in (-400, -31, 150, 151))]),
+    "region": (TEXT, ["North", "North", "north", "South", "Unknown", "", None]),
+    **{name: kind for name, kind in FEATURES.items() if name not in (*GOLD_ONLY, *LINEAGE)},
+    "year": (INT, [2019, 2020]),
+    "sold_at": (INSTANT, [MONTH_END, None]),
+    "sale_price": (DOUBLE, [8000.0, 14000.0, 0.0, -1.0, NAN, INF, None]),
+}
 ESTIMATES = {
     **NAMES,
     "year": (INT, [2020]),
@@ -163,4 +171,5 @@ def write_odd_tables(folder, seed=7):
     write("pricing_requests", REQUESTS, requests + requests[:20] * 2)
     write("price_estimates", ESTIMATES, estimates + estimates[:30])
     write("listing_lines", line_columns, [line | {"line_id": i} for i, line in enumerate(_lines(dice))], "line_id")
+    write("listing_history", HISTORY, _listings(dice, HISTORY, 300))
     return str(folder)

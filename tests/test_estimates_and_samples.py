@@ -85,9 +85,9 @@ def test_sampled_histograms_are_near_the_exact_ones(spark, data_dir):
         assert estimated[2:] == (pytest.approx(row["lower_edge"]), pytest.approx(row["n"], abs=leeway))
 
 
-def test_a_small_log_is_plotted_whole(spark, odd_dir):
+def test_a_large_log_is_plotted_whole(spark, large_dir):
     points = f"SELECT record_id, model_version, price, prediction, residual FROM {LABELLED_ESTIMATES}"
-    assert_same_table(predictions.prediction_scatter_points(spark, odd_dir).toArrow(), run_sql(odd_dir, points))
+    assert_same_table(predictions.prediction_scatter_points(spark, large_dir).toArrow(), run_sql(large_dir, points))
 
 
 def test_the_spot_check_shows_five_exact_fills(spark, data_dir):

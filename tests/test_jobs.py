@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forecourt import cli
+from forecourt.ml.boosting import Boosting
+from forecourt.ml.forest import Forest
 from forecourt.ml.linear import Linear
 from forecourt.ml.model import fit_model
 from forecourt.plans import bronze, errors, gold, incremental, market, refresh, scoring, silver, training
@@ -17,7 +20,7 @@ from forecourt.queries.inputs import SETTINGS
 from forecourt.queries.shared_sql import EXPORTED_LISTINGS, cleaning_steps, odometer
 from forecourt.sources.warehouse import Warehouse
 from forecourt.vehicles import BRONZE, EXPORT_COLUMNS, GOLD, PREDICTIONS, TEST, TRAIN, Settings
-from tests.helpers import assert_same_table, run_sql, sql_rows, sql_value, tuples, typical_error
+from tests.helpers import assert_same_table, executed_plan, run_sql, sql_rows, sql_value, tuples, typical_error
 
 
 class Stopped(Exception):
@@ -124,6 +127,24 @@ def test_an_empty_folder_has_no_listings_but_a_missing_one_is_an_error(warehouse
         bronze.build_bronze(warehouse, str(tmp_path / "missing"))
 
 
+def test_only_empty_lines_and_lines_of_spaces_are_skipped_and_a_later_file_moves_no_id(spark, tmp_path):
+    header = ",".join(EXPORT_COLUMNS)
+    (tmp_path / "a.csv").write_text(f"{header}\n2020,Arden\n\n   \n\t\n2021,Borva\n")
+    before = tuples(bronze.read_exports(spark, str(tmp_path)).select("record_id", "year"))
+    assert before == [(1, 2020), (4, None), (5, 2021)]
+    (tmp_path / "b.csv").write_text(f"{header.title()}\n2022,Cirrus\n")
+    assert tuples(bronze.read_exports(spark, str(tmp_path)).select("record_id", "year")) == [*before, (7, 2022)]
+
+
+def test_an_export_with_its_columns_in_another_order_is_refused(warehouse, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for name, columns in (("a.csv", EXPORT_COLUMNS), ("b.csv", reversed(EXPORT_COLUMNS))):
+        (tmp_path / "exports" / name).write_text(",".join(columns) + "\n2020,Arden\n")
+    with pytest.raises(Exception, match=r"The header of [ab]\.csv does not name the columns"):
+        bronze.build_bronze(warehouse, str(tmp_path / "exports"))
+    assert warehouse.version(BRONZE) is None
+
+
 def test_bounds_that_nothing_meets_remove_every_row_as_an_outlier(spark, odd_dir, warehouse):
     impossible = Settings(min_price=2e9, max_price=2e9)
     report = silver.build_silver(warehouse, impossible, inputs.bronze_listings(spark, odd_dir))
@@ -144,6 +165,36 @@ def test_scoring_needs_the_inputs_but_no_price(built, capsys):
     assert built.version("refused") is None
 
 
+def test_capitalised_columns_are_passed_through_into_a_catalog_table(spark, built, capsys):
+    test = built.read(TEST)
+    test.toDF(*map(str.title, test.columns)).createOrReplaceTempView("capitalised")
+    run_command(capsys, built, "--catalog", "quotes", "score", "capitalised", "offers")
+    assert spark.table("quotes.offers").columns == built.read(PREDICTIONS).columns
+
+
+def test_an_exported_forest_is_a_model_that_batch_scoring_accepts(built, capsys):
+    exported = json.loads(run_command(capsys, built, "export-forest"))
+    scored = json.loads(run_command(capsys, built, "score", TEST, "by_indicators", "--model", exported["storage"]))
+    assert exported["rows_checked"] == scored["rows_scored"] == built.version(TEST).rows
+
+
+def test_a_second_rebuild_replaces_the_catalog_tables_and_adds_none(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_GRID", [Forest(trees=3, depth=2, min_leaf=1)])
+    monkeypatch.setattr(training, "BOOSTING_GRID", [Boosting(trees=2, depth=2, rate=0.5)])
+
+    def rebuild():
+        rows = {row.table_name: row for row in ingestion.rebuild_catalog_tables(spark, small_dir).collect()}
+        return rows, tuples(spark.sql("SHOW DATABASES")), tuples(spark.sql("SHOW TABLES IN forecourt"))
+
+    rows, *names = rebuild()
+    assert rebuild() == (rows, *names) and len(rows) == 7
+    for layer in sql_rows(small_dir, ingestion_sql.LAYER_COUNTS):
+        assert rows[f"{layer['layer']}_vehicles"].row_count == layer["row_count"]
+    assert rows[GOLD][3:] == tuple(map(sum, zip(rows[TRAIN][3:], rows[TEST][3:])))
+    assert (rows[PREDICTIONS][3:], rows[training.LEADERBOARD][3:]) == (rows[TEST][3:], (3, None))
+    assert rows[TRAIN].column_names == spark.table(f"{rows[GOLD].database_name}.{GOLD}").columns
+
+
 def test_the_reports_store_the_tables_behind_their_charts(built, capsys):
     assert "age_price" in run_command(capsys, built, "market-report")
     assert "v1.0" in run_command(capsys, built, "error-report")
@@ -185,14 +236,14 @@ def test_a_new_delivery_is_priced_whole_and_as_it_was_read(spark, medium_dir):
 
 
 def test_an_upsert_resumes_at_the_batch_that_failed_and_picks_up_late_rows(spark, odd_dir, warehouse, monkeypatch):
-    log, replace = inputs.estimate_log(spark, odd_dir), Warehouse.replace
+    log, update = inputs.estimate_log(spark, odd_dir), Warehouse.update_parts
     on_time = log.where("model_version <> 'V1' OR prediction < 11000")
 
-    def stop_at_the_third(self, name, df, progress):
-        return stop() if len(progress) == 3 else replace(self, name, df, progress=progress)
+    def stop_at_the_third(*arguments):
+        return stop() if len(arguments[-1]["batches"]) == 3 else update(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "replace", stop_at_the_third)
+        patch.setattr(Warehouse, "update_parts", stop_at_the_third)
         incremental.upsert_predictions(warehouse, on_time)
     served = warehouse.read(incremental.LATEST_PREDICTIONS)
     assert {row.model_version for row in served.collect()} <= {"V1", "once"} and not served.isEmpty()
@@ -202,3 +253,18 @@ def test_an_upsert_resumes_at_the_batch_that_failed_and_picks_up_late_rows(spark
     assert incremental.upsert_predictions(warehouse, log)["merged"] == []
     served = warehouse.read(incremental.LATEST_PREDICTIONS)
     assert_same_table(served.toArrow(), run_sql(odd_dir, predictions_sql.LATEST_PREDICTIONS))
+
+
+def test_a_small_batch_rewrites_one_part_and_shuffles_no_other_stored_row(spark, odd_dir, warehouse, monkeypatch):
+    log, update, plans = inputs.estimate_log(spark, odd_dir), Warehouse.update_parts, []
+    incremental.upsert_predictions(warehouse, log.where("model_version = 'V1'"))
+    before = set(warehouse.version(incremental.LATEST_PREDICTIONS).folders)
+
+    def update_and_note_plan(self, name, part, arriving, merge, progress):
+        plans.append(executed_plan(merge(self.read(name))))
+        return update(self, name, part, arriving, merge, progress)
+
+    monkeypatch.setattr(Warehouse, "update_parts", update_and_note_plan)
+    incremental.upsert_predictions(warehouse, log.where("model_version = 'once'"))
+    assert len(before - set(warehouse.version(incremental.LATEST_PREDICTIONS).folders)) == 1 < len(before)
+    assert set(re.findall(r"\w+Join", plans[0])) == {"BroadcastHashJoin"}

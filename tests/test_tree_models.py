@@ -2,11 +2,13 @@
 
 import math
 from dataclasses import astuple
-from itertools import combinations
+from itertools import combinations, product
 from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import stable_uniform
@@ -23,6 +25,7 @@ from forecourt.plans import training
 from forecourt.queries import models, streams
 from forecourt.queries.inputs import train_and_test
 from forecourt.queries.shared_sql import TRAIN_ROWS
+from forecourt.sources.warehouse import Warehouse
 from tests.helpers import assert_same_table, frame, run_sql, sql_rows, sql_value, tuples, typical_error
 
 SPEC = FeatureSpec(["make"], ["age", "noise"], "price")
@@ -31,6 +34,7 @@ SMALL_LEARNERS = [
     Linear(quadratic=("age",)),
     Forest(trees=30, depth=4, min_leaf=2),
     Boosting(trees=4, depth=3, rate=0.5),
+    Forest(trees=5, depth=4, min_leaf=2, indicators=True),
 ]
 PASSED_THROUGH = "record_id, make, model, year, kilometres, price"
 
@@ -77,6 +81,26 @@ def test_trees_do_not_depend_on_how_the_input_is_partitioned(cars, learner):
     assert first == pytest.approx(second)
 
 
+def test_a_forest_of_several_tasks_is_the_same_on_any_number_of_cores(spark, cars, monkeypatch):
+    rows = spark.range(120_000).selectExpr(
+        "id AS record_id", "string(id % 5) AS make", "id % 7 AS age", "id % 11 AS noise", "hash(id) % 9 AS price"
+    )
+    prices = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        prices.append(tuples(fit_model(Forest(3, 3, 1, indicators=True), rows, SPEC).transform(cars)))
+    assert prices[0] == prices[1]
+
+
+@pytest.mark.parametrize("vector", ["level_vector", "position_vector"])
+def test_a_category_of_one_row_does_not_hand_it_its_own_price(spark, cars, vector):
+    lone = frame(spark, SCHEMA, [(900, "Dear", 1.0, 0.0, 9000.0), (901, "Cheap", 1.0, 0.0, 1.0)])
+    swapped = lone.withColumn("price", 9001 - F.col("price"))
+    vectors = [getattr(prepare(cars.union(rows), SPEC)[1], vector) for rows in (lone, swapped)]
+    for inputs, after_swap in lone.select(vectors).collect():
+        assert inputs == pytest.approx(after_swap)
+
+
 @pytest.mark.parametrize("depth", [1, 7])
 def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
     # Large enough for thresholds to come from a sample. Each tree fits the two prices exactly.
@@ -85,23 +109,38 @@ def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, depth):
     assert staged_rmse([model.fitted], rows, model.preprocessor) == [pytest.approx([100, 80, 64, 51.2], rel=1e-6)]
 
 
-def test_boosted_stumps_equal_those_of_an_exhaustive_search(spark):
+@pytest.mark.parametrize(
+    "learner", [Boosting(20, 1, 0.3), Boosting(18, 3, 0.3, overlap=False)], ids=["stumps", "strict rounds"]
+)
+def test_boosted_trees_equal_those_of_an_exhaustive_search(spark, learner):
     dice = np.random.default_rng(11)
     inputs = dice.integers(-4, 9, (300, 2)).astype(float)
     label = inputs[:, 0] ** 2 - 5 * inputs[:, 1] + dice.normal(size=300)
     table = frame(spark, "record_id long, a double, b double, y double", zip(range(300), *inputs.T, label))
-    model = fit_model(Boosting(trees=20, depth=1, rate=0.3), table, FeatureSpec([], ["a", "b"], "y"))
+    model = fit_model(learner, table, FeatureSpec([], ["a", "b"], "y"))
 
     splits = [column <= cut for column in inputs.T for cut in np.unique(column)[:-1]]
+
+    def best_tree(residual, rows, depth):
+        choices = [(rows & left, rows & ~left) for left in splits if (rows & left).any() and (rows & ~left).any()]
+        if not depth or not choices:
+            return rows * residual[rows].mean()
+        sides = min(choices, key=lambda sides: sum(side.sum() * residual[side].var() for side in sides))
+        return sum(best_tree(residual, side, depth - 1) for side in sides)
+
     expected = np.full(300, label.mean())
-    for _ in range(20):
-        residual = label - expected
-        stumps = [np.where(left, residual[left].mean(), residual[~left].mean()) for left in splits]
-        expected += 0.3 * stumps[np.argmin([np.square(residual - stump).sum() for stump in stumps])]
+    for _ in range(learner.trees):
+        expected += 0.3 * best_tree(label - expected, np.full(300, True), learner.depth)
     found = [row.prediction for row in model.transform(table).orderBy("record_id").collect()]
     np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
+def test_overlapping_the_rounds_costs_little_accuracy(spark, medium_dir):
+    train, test = train_and_test(spark, medium_dir)
+    quick, strict = (fit_model(Boosting(15, 4, 0.3, overlap=on), train, training.PRICE) for on in (True, False))
+    assert evaluate(quick, test)["rmse"] < 1.1 * evaluate(strict, test)["rmse"]
+
+
 def test_every_leaf_holds_the_shrunk_mean_of_its_final_residuals(cars):
     model = fit_model(Boosting(trees=20, depth=3, rate=0.25), cars, SPEC)
     inputs, price = map(np.array, zip(*cars.select(model.preprocessor.level_vector, "price").collect()))
@@ -125,8 +164,10 @@ def test_tallies_merged_over_many_tasks_give_the_very_same_trees(cars):
     [
         grid_of(Forest, trees=(10, 25, 30), depth=(1, 3), min_leaf=(1,)),
         grid_of(Boosting, trees=(2, 4), depth=(1, 3), rate=(0.3,)),
+        grid_of(Forest, trees=(5,), depth=(1, 3), min_leaf=(1,), indicators=(True,)),
+        grid_of(Boosting, trees=(2,), depth=(1, 3), rate=(0.3,), overlap=(False,)),
     ],
-    ids=["forest", "boosting"],
+    ids=["forest", "boosting", "forest on indicators", "strict boosting"],
 )
 def test_sharing_work_across_a_grid_gives_the_scores_of_separate_fits(cars, grid):
     scores = cross_validate(grid, cars, SPEC, folds=2)
@@ -213,6 +254,23 @@ def test_forest_prices_the_test_listings(spark, medium_dir):
     assert {(row.prediction_timestamp, row.model_version) for row in rows} == {(rows[0].prediction_timestamp, "v1.0")}
 
 
+def test_the_exported_rules_price_the_test_listings(spark, medium_dir):
+    nodes = {(node.tree, node.node): node for node in models.export_forest_trees(spark, medium_dir).collect()}
+    assert {tree for tree, _ in nodes} == set(range(1, 101))
+    assert {node.threshold for node in nodes.values() if node.feature and node.feature.startswith("make=")} == {0.5}
+
+    def price(vehicle, tree, number=1):
+        _, _, feature, threshold, estimate = nodes[tree, number]
+        return price(vehicle, tree, 2 * number + (vehicle.get(feature, 0) > threshold)) if feature else estimate
+
+    complete = " AND ".join(f"isfinite({name}::DOUBLE)" for name in training.PRICE.numeric)
+    priced = []
+    for row in sql_rows(medium_dir, f"SELECT * FROM listing_features WHERE split = 'test' AND {complete}"):
+        vehicle = row | {f"{name}={row[name] or 'Unknown'}": 1 for name in training.PRICE.categorical}
+        priced.append(Row(price=row["price"], prediction=fmean(price(vehicle, tree) for tree in range(1, 101))))
+    assert r_squared(priced) > 0.7
+
+
 def test_requests_get_the_same_price_in_a_batch_and_in_a_stream(spark, medium_dir):
     batch = models.batch_predict_table(spark, medium_dir)
     expected = run_sql(medium_dir, f"SELECT {PASSED_THROUGH} FROM pricing_requests")
@@ -244,7 +302,7 @@ def test_price_ranges_hold_most_asking_prices_of_new_vehicles(spark, medium_dir)
     rows = models.price_intervals(spark, medium_dir).collect()
     assert len(rows) == sql_value(medium_dir, "SELECT count(DISTINCT record_id) FROM pricing_requests")
     assert all(row.low < row.prediction < row.high for row in rows)
-    assert 0.8 < fmean(row.low <= row.price <= row.high for row in rows if row.price and row.price > 0) < 0.95
+    assert 0.88 < fmean(row.low <= row.price <= row.high for row in rows if row.price and row.price > 0) < 0.92
 
 
 def test_make_and_age_matter_more_than_the_gearbox(spark, medium_dir):
@@ -256,9 +314,10 @@ def test_make_and_age_matter_more_than_the_gearbox(spark, medium_dir):
         assert ranked[name].place < min(ranked["transmission"].place, ranked["drivetrain"].place)
 
 
-def test_retraining_promotes_the_most_accurate_stored_model(spark, medium_dir, warehouse):
+def test_retraining_promotes_the_most_accurate_stored_model(spark, medium_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
     train, test = train_and_test(spark, medium_dir)
-    registry = {row.model: row for row in training.retrain(warehouse, train, test).collect()}
+    registry = {row.model: row for row in models.retrain_promote_best(spark, medium_dir).collect()}
     assert {name: row[1:5] for name, row in registry.items()} == {
         "LinearRegression": (None, None, None, None),
         "RandomForest": (50, 10, 5, None),
@@ -270,13 +329,17 @@ def test_retraining_promotes_the_most_accurate_stored_model(spark, medium_dir, w
     assert evaluate(training.promoted_model(warehouse), test)["rmse"] == pytest.approx(best.rmse)
 
 
-def test_the_leaderboard_holds_the_winner_of_each_grid(spark, small_dir, warehouse):
-    grids = [
-        [Linear()],
-        grid_of(Forest, trees=(10,), depth=(1, 6), min_leaf=(1,)),
-        grid_of(Boosting, trees=(1, 8), depth=(3,), rate=(0.4,)),
-    ]
-    board = training.compare_models(warehouse, *train_and_test(spark, small_dir), grids).collect()
+def test_the_preset_grids_hold_every_combination():
+    forests = list(product((50, 100, 200), (5, 10, 15), (1, 5)))
+    assert [astuple(setting)[:3] for setting in training.FOREST_GRID] == forests
+    boosting = list(product((50, 100, 200), (3, 5, 7), (0.05, 0.1, 0.2)))
+    assert [astuple(setting)[:3] for setting in training.BOOSTING_GRID] == boosting
+
+
+def test_the_leaderboard_holds_the_winner_of_each_grid(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_GRID", grid_of(Forest, trees=(10,), depth=(1, 6), min_leaf=(1,)))
+    monkeypatch.setattr(training, "BOOSTING_GRID", grid_of(Boosting, trees=(1, 8), depth=(3,), rate=(0.4,)))
+    board = models.train_compare_models(spark, small_dir).collect()
     assert {row[:5] for row in board} == {
         ("LinearRegression", None, None, None, None),
         ("RandomForest", 10, 6, 1, None),

@@ -87,7 +87,7 @@ def drop_near_duplicates(
     name = unused_name(docs, "document")
     leaders = materialize(groups.where("document = leader").select(F.col("leader").alias(name)).distinct())
     keyed = docs.withColumn(name, document_key(id_column, text_column))
-    return keyed.join(leaders, name, "left_semi").dropDuplicates([name]).drop(name)
+    return keyed.join(leaders.hint("merge"), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, shard_rows: int = 512) -> DataFrame:

@@ -8,7 +8,8 @@
 4. Of equal extensions the earliest stays, and the lines of the later ones are deleted.
 
 Occurrences are compared with the earliest of their kind and never with each other, so a footer on every page costs
-no more than as many different lines would. Up to the last step only hashes are shuffled.
+no more than as many different lines would. Up to the last step only hashes are shuffled. Both sides of every
+join grow with the corpus, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def delete_repeated_runs(
 
     selected = hashed.select("document", F.inline(windows.fingerprints(F.col("lines"))))
     shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matched = selected.join(shared, "fingerprint", "left_semi")
+    matched = selected.join(shared.hint("merge"), "fingerprint", "left_semi")
     extended = materialize(
         matched.select("document", "fingerprint", F.inline(windows.extensions(F.col("context"), F.col("centre"))))
     )
@@ -132,7 +133,7 @@ def _later_lines(extended: DataFrame) -> DataFrame:
     place = F.struct("document", "first")
     by_run = extended.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     repeated = materialize(by_run.where("count > 1").drop("count"))
-    later = extended.join(repeated, ["fingerprint", "run"]).where(place > F.col("earliest"))
+    later = extended.join(repeated.hint("merge"), ["fingerprint", "run"]).where(place > F.col("earliest"))
     lines = later.select("document", F.explode(F.sequence("first", "last")).alias("line"))
     return lines.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
@@ -140,7 +141,8 @@ def _later_lines(extended: DataFrame) -> DataFrame:
 def _without_lines(docs: DataFrame, key: Column, deletions: DataFrame, text_column: str, removed: str) -> DataFrame:
     name = unused_name(docs, "deletion")
     text, deletion = F.col(text_column), F.col(name)
-    joined = docs.join(materialize(deletions.select(F.struct("*").alias(name))), key == deletion["document"], "left")
+    packed = materialize(deletions.select(F.struct("*").alias(name)))
+    joined = docs.join(packed.hint("merge"), key == deletion["document"], "left")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deletion["lines"])

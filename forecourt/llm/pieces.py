@@ -7,7 +7,8 @@ ids are those that the sentencepiece library gives. Both directions work row by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from io import BytesIO
 
 import numpy as np
@@ -28,45 +29,54 @@ _USER_DEFINED, _BYTE = 4, 6
 # Wire types of protocol buffers.
 _VARINT, _FIXED_64, _DELIMITED, _FIXED_32 = 0, 1, 2, 5
 
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
-def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
+
+def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", decode: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole text, and the ``starts`` and ``ends`` of their spans in its UTF-8 bytes.
 
     There are no begin or end ids, and no sampling. Spans are consecutive, and their ends exclusive. Where several
     pieces stem from one character, the last has its span and the others an empty one. A null or empty text has no
     pieces, and invalid UTF-8 is first replaced by U+FFFD. Rows are encoded independently, repeated or not.
 
+    With ``decode``, the column of `decode_pieces` is added in the same pass, which saves a Python worker per task.
     Models that put spaces after words, or whose character map would rewrite their own special symbols, are refused.
     """
     tuned_for_text(docs.sparkSession)
     model = PieceModel(read_model(model_path))
     text = F.make_valid_utf8(text_or_empty(text_column)).cast("binary")
-    return with_fields(docs, per_row(model.encoder, "ids array<int>, starts array<int>, ends array<int>", text))
+    if not decode:
+        return with_fields(docs, per_row(model.encoder, _ENCODED, text))
+
+    def round_trip() -> Callable[[bytes], tuple]:
+        to_pieces, to_text = model.encoder(), _decoder(model.definition)
+        return lambda data: (*(encoded := to_pieces(data)), to_text(encoded[0]))
+
+    return with_fields(docs, per_row(round_trip, f"{_ENCODED}, decoded string", text))
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids_column: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the text that each array of ids stands for. Null ids are skipped, and a null array is the empty text."""
     tuned_for_text(df.sparkSession)
-    definition = read_model(model_path)
+    return df.withColumn(output, per_row(partial(_decoder, read_model(model_path)), "string", F.col(ids_column)))
 
-    def decoder():
-        processor = SentencePieceProcessor(model_proto=definition)
 
-        def decode(ids: np.ndarray | None) -> str:
-            # Arrow presents null ids as NaN.
-            present = [] if ids is None else ids[~np.isnan(ids)].astype(np.int64).tolist()
-            return processor.decode(present) if present else ""
+def _decoder(definition: bytes) -> Callable[[np.ndarray | None], str]:
+    processor = SentencePieceProcessor(model_proto=definition)
 
-        return decode
+    def decode(ids: np.ndarray | None) -> str:
+        # Arrow presents null ids as NaN.
+        present = [] if ids is None else ids[~np.isnan(ids)].astype(np.int64).tolist()
+        return processor.decode(present) if present else ""
 
-    return df.withColumn(output, per_row(decoder, "string", F.col(ids_column)))
+    return decode
 
 
 class PieceModel:
     """What offset-preserving encoding needs from a model file."""
 
     def __init__(self, definition: bytes):
-        fields = list(_fields(definition))
+        self.definition, fields = definition, list(_fields(definition))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
         trainer, rules = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
@@ -86,7 +96,7 @@ class PieceModel:
         off = bytes([_CHARACTER_MAP << 3 | _DELIMITED, 0]) + b"".join(bytes([s << 3 | _VARINT, 0]) for s in switches)
         self.segmenter = definition + bytes([_NORMALIZER << 3 | _DELIMITED, len(off)]) + off
 
-    def encoder(self):
+    def encoder(self) -> Callable[[bytes], tuple]:
         """A function from UTF-8 text to its ids, and the starts and ends of their spans."""
         processor = SentencePieceProcessor(model_proto=self.segmenter)
         unknown = processor.unk_id()

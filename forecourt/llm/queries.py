@@ -16,7 +16,7 @@ from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.expressions import text_or_empty
 from forecourt.llm.html_extraction import extract_main_text
 from forecourt.llm.line_dedup import delete_repeated_runs
-from forecourt.llm.pieces import decode_pieces, encode_pieces
+from forecourt.llm.pieces import encode_pieces
 from forecourt.llm.pii import find_personal_data
 from forecourt.llm.pii_candidates import CERTAIN, CUES
 from forecourt.llm.pii_examples import surrogate_examples
@@ -138,14 +138,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Add the documents' pieces and decoded text, with counts and digests by which two runs can be compared."""
     model = _tokenizer(tokenizer_dir, PIECE_MODEL)
     spanned = F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0)
-    encoded = encode_pieces(docs, model).withColumns(
+    return encode_pieces(docs, model, decode=True).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
             "spanned_bytes": F.coalesce(spanned, F.lit(0)).cast("bigint"),
         }
     )
-    return decode_pieces(encoded, model).withColumn("decoded_sha256", F.sha2("decoded", 256))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "price", "split")
 
 
-def publish_gold_tables(spark: SparkSession, data_dir: str, database: str = "forecourt_gold") -> DataFrame:
+def publish_gold_tables(spark: SparkSession, data_dir: str, *, database: str = "forecourt_gold") -> DataFrame:
     """Publish the gold listings' train and test tables in a catalog database, and return what it then holds."""
     warehouse, gold = Warehouse.scratch(spark), gold_listings(spark, data_dir)
     write_splits(warehouse, GOLD, *sides(gold), gold.count())

@@ -203,6 +203,18 @@ def test_the_reports_store_the_tables_behind_their_charts(built, capsys):
     assert built.read(errors.DENSITY).agg(F.sum("n")).first()[0] == built.version(TEST).rows
 
 
+def test_the_market_report_reads_the_listings_five_times(spark, small_dir, warehouse):
+    listings, rows_read = inputs.gold_listings(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    market.build_market_report(warehouse, listings.mapInArrow(counted, listings.schema))
+    assert rows_read.value == 5 * listings.count()
+
+
 def test_validating_a_folder_accounts_for_every_line(warehouse, exports, small_dir, capsys):
     report = json.loads(run_command(capsys, warehouse, "validate", exports))
     lines = sql_value(small_dir, "SELECT count(*) FROM listing_lines")

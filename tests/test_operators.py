@@ -10,6 +10,7 @@ from forecourt.ml.preprocessing import FeatureSpec, fit_preprocessor
 from forecourt.operators import binning, columns, filters, imputation, quality, sampling, segments
 from forecourt.operators.duplicates import deduplicate
 from forecourt.operators.frequency import fit_frequency, frequency_encode
+from forecourt.operators.correlation import correlation_matrix, target_correlations
 from tests.helpers import frame, tuples
 
 NAN = math.nan
@@ -135,7 +136,20 @@ def test_preprocessing_is_fitted_on_the_training_rows_alone(spark):
     (position,) = fitted.vocabulary.active_indicators(drop_first=True)
     step = math.sqrt(1.5)
     assert list(map(tuple, new.select(position, fitted.indicator_vector, fitted.level_vector).collect())) == [
-        (None, pytest.approx([1, 0, 0, step]), [60, 3]),
-        (1, [0, 0, 1, 0], [10, 2]),
+        (None, pytest.approx([1, 0, 0, step]), [30, 3]),
+        (1, [0, 0, 1, 0], [30, 2]),
         (None, pytest.approx([0, 0, 0, -step]), [30, 1]),
     ]
+
+
+def test_levels_are_drawn_towards_the_mean_and_rare_values_have_none(spark):
+    rows = [("common", 10.0)] * 8 + [("rare", 60.0)] * 2
+    fitted = fit_preprocessor(frame(spark, "make string, price double", rows), FeatureSpec(["make"], [], "price"))
+    assert fitted.vocabulary.values == {"make": {"common": 12.0, "rare": None}}
+
+
+def test_correlations_find_their_columns_in_any_case(spark):
+    table = frame(spark, "Price double, Age int", [(9.0, 1), (7.0, 2), (5.0, 3), (NAN, 4)])
+    assert tuples(target_correlations(table, "price", ["age"])) == [("age", 3, pytest.approx(-1))]
+    matrix = correlation_matrix(table, ["price", "absent", "age"])
+    assert tuples(matrix.drop("r")) == [("age", "age", 4), ("age", "price", 3), ("price", "price", 3)]

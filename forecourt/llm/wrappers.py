@@ -52,6 +52,11 @@ class Term:
             body = f"({inner})" if self.tag == GROUP else f"{self.label}[{inner}]"
         return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
 
+    @property
+    def is_layout(self) -> bool:
+        """Whether this is a box without a name, which is labelled by its first child instead."""
+        return self.label.startswith(f"{self.tag}>")
+
     def walk(self) -> list[Term]:
         """This term and all that it contains."""
         terms = [self]
@@ -149,7 +154,7 @@ def _folded(terms: list[Term], width: int) -> list[Term]:
         end = at + width
         while labels[end : end + width] == labels[at : at + width]:
             end += width
-        is_layout = all(term.label.startswith(f"{term.tag}>") for term in terms[at : at + width])
+        is_layout = all(term.is_layout for term in terms[at : at + width])
         if end - at <= max(width, _LAYOUT_BOXES * is_layout):
             folded.append(terms[at])
             at += 1

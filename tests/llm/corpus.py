@@ -27,7 +27,7 @@ ODD_ROWS = [
     (5, prose("tie")),
     (5, prose("other tie")),
     (6, prose("tie")),
-    (-7, "ÉCOLE Straße İstanbul ΣΟΦΟΣ é 😀 漢字   \x1c\x85 ﻿ a\x00b ▁ <|endoftext|> <s> It's"),
+    (-7, "ÉCOLE Straße İstanbul ΣΟΦΟΣ e\u0301 😀 漢字 \u00a0\u2028\x1c\x85 \ufeff a\x00b ▁ <|endoftext|> <s> It's"),
     (2**63 - 1, "one"),
     (8, "\n".join(prose(f"long {line}", 40) for line in range(1500))),
     (9, "x" * 30_000),

@@ -32,7 +32,7 @@ def test_ids_and_spans_equal_those_of_the_library(model_path, rule_name, prefix,
         definition = with_rules(definition, rule_name, **switches)
     encode, library = PieceModel(definition).encoder(), SentencePieceProcessor(model_proto=definition)
     chance = random.Random(4)
-    parts = [*"aeT   \t\n\x01\x00▁éﬁ①Ａ㍿ｶﾞ😀漢̣́̂¨　​각", "the ", "ing"]
+    parts = [*"aeT   \t\n\x01\x00▁éﬁ①Ａ㍿ｶﾞ😀漢\u0301\u0323\u0302¨\u3000\u200b\u1100\u1161\u11a8", "the ", "ing"]
     for _ in range(1500):
         text = "".join(chance.choices(parts, k=chance.randint(0, 14))).encode()
         expected = [(piece.id, piece.begin, piece.end) for piece in library.encode_as_proto(text).pieces]

@@ -136,10 +136,13 @@ class Warehouse:
 
         Nothing is copied. These files are never removed, so the names stay valid when the warehouse moves on.
         """
-        for name in names:
-            for folder in self.version(name).folders:
+        versions = {name: self.version(name) for name in names}
+        for name, version in versions.items():
+            if version is None:
+                raise LookupError(f"There is no table {name} in {self.root}")
+            for folder in version.folders:
                 self._unused_for[name].pop(folder, None)
-        return {name: self._link(database, name, self.version(name)) for name in names}
+        return {name: self._link(database, name, version) for name, version in versions.items()}
 
     def report(self, job: str, figures: dict) -> dict:
         """Log a job's figures, keep them with those of its earlier runs, and return them."""

@@ -56,7 +56,8 @@ def capture_histories(records: DataFrame, range_rows: int = 250_000, run_bytes:
     total = lines.count()
     ranges = max(shuffle_partitions(spark), math.ceil(total / range_rows))
     fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1))
-    sample = sorted(row.line for row in lines.sample(fraction, seed=0).collect())
+    heads = lines.sample(fraction, seed=0).select(F.substring_index("line", '","', 1).alias("up_to_record_id"))
+    sample = sorted(head for (head,) in heads.collect())
     splitters = [sample[len(sample) * number // ranges] for number in range(1, ranges)] if sample else []
     pieces = per_partition(lines, partial(_cut_runs, splitters, run_bytes), "range int, lines string")
     gathered = pieces.repartitionById(ranges, F.col("range"))

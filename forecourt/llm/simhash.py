@@ -86,8 +86,9 @@ def drop_near_duplicates(
     groups = _with_leaders(docs, id_column, text_column, shingle_words, max_distance)
     name = unused_name(docs, "document")
     leaders = materialize(groups.where("document = leader").select(F.col("leader").alias(name)).distinct())
-    keyed = docs.withColumn(name, document_key(id_column, text_column))
-    return keyed.join(leaders.hint("merge"), name, "left_semi").dropDuplicates([name]).drop(name)
+    # With the stored key's exact type the join needs no cast, and removing repeated rows can reuse its shuffle.
+    keyed = docs.withColumn(name, document_key(id_column, text_column).cast(leaders.schema[name].dataType))
+    return keyed.join(leaders.hint("merge"), name).dropDuplicates([name]).drop(name)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, shard_rows: int = 512) -> DataFrame:

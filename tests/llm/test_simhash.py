@@ -9,7 +9,7 @@ import xxhash
 from forecourt.llm.components import connected_components, spanning_stars
 from forecourt.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.helpers import frame, tuples
-from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, with_extras
+from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, plan_of, prose, with_extras
 
 
 def signed(bits):
@@ -80,10 +80,10 @@ def test_groups_equal_a_brute_force_search(spark):
     assert tuples(found) == tuples(frame(spark, "a bigint, b bigint, c bigint", expected))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_the_texts_move_once(spark):
     docs = with_extras(documents(spark, ODD_ROWS), "document", "leader")
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange hashpartitioning") == 2
     assert [n for (n,) in tuples(kept.select("doc_id"))] == [None, -7, 1, 4, 5, 5, 8, 9, 2**63 - 1]
     assert_extras_kept(kept, "document", "leader")
 

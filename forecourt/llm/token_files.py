@@ -17,12 +17,11 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +32,13 @@ from forecourt.llm.binary_files import claim_folder, list_files, open_file, writ
 from forecourt.llm.expressions import text_or_empty
 from forecourt.llm.sharding import LOWEST_KEY, find_ranges, whole_cell
 from forecourt.llm.tasks import per_partition, per_row, read_model, shuffle_partitions, tuned_for_text
+from forecourt.llm.word_encoder import WordEncoder
 from forecourt.sources.files import read_json, write_json
 from forecourt.sources.scratch import temporary_folder
 
 _MAGIC = b"FCTOKEN1"
 _FILE_HEADER = "<8sQ"
 _RECORD_HEADER = "<q?II"
-# A worker remembers this many words at most, and none whose ids take more bytes than this.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 64
-_WORDS_PER_CALL = 128
 
 
 def write_token_files(
@@ -110,52 +107,12 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return per_partition(list_files(spark, folder, "tokens-*.svb"), read, schema)
 
 
-class _Encoder:
-    """Texts to packed ids. If the tokenizer ignores white space, a word's ids are worked out once and remembered."""
-
-    def __init__(self, definition: bytes, id_type: np.dtype, known: dict[str, bytes]):
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.id_type, self.known = id_type, known
-        probe = " It's  one,\ttwo 34 .\n\nNew York\r\v\fend "
-        self.by_word = self._ids(probe).tolist() == [token for word in probe.split() for token in self._ids(word)]
-        if self.by_word:
-            # No word holds a line break, so as a token it can separate many words that are encoded in one call.
-            self.tokenizer.add_special_tokens(["\n"])
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return [self._ids(text).astype(self.id_type).tobytes() for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self.known.get, distinct))
-        for new in batched((at for at, found in enumerate(ids) if found is None), _WORDS_PER_CALL):
-            for at, found in zip(new, self._each_packed([distinct[at] for at in new]), strict=True):
-                ids[at] = found
-                if len(self.known) < _REMEMBERED_WORDS and len(found) <= _REMEMBERED_BYTES:
-                    self.known[distinct[at]] = found
-        in_order = pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(coded.indices))
-        return pc.binary_join(in_order, pa.scalar(b"")).to_pylist()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _each_packed(self, words: list[str]) -> list[bytes]:
-        ids = self._ids("\n".join([*words, ""]))
-        breaks = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
-        packed = np.delete(ids, breaks).astype(self.id_type).tobytes()
-        ends = (breaks - np.arange(len(breaks))) * self.id_type.itemsize
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
-
 def _tokenise(definition: bytes, id_type: np.dtype, end_id: int, known: Broadcast, batches: Iterator) -> Iterator:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, end = None, np.array([end_id], id_type).tobytes()
     for batch in batches:
-        encoder = encoder or _Encoder(definition, id_type, known.value)
+        encoder = encoder or WordEncoder(definition, id_type, known.value)
         ids = [found + end for found in encoder(batch.column(1))]
         sizes = pa.array([len(found) // len(end) for found in ids], pa.int64())
         yield pa.record_batch([batch.column(0), sizes, pa.array(ids, pa.binary())], names=["doc_id", "size", "ids"])

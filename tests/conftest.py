@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any result that leans on the session's time zone comes out wrong.
         "spark.sql.session.timeZone": "America/Vancouver",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

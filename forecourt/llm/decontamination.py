@@ -1,17 +1,23 @@
 """Finding benchmark passages in a corpus with an Aho-Corasick automaton.
 
 Texts are normalised to words: runs of ASCII letters and digits and of any characters beyond ASCII, with A-Z in lower
-case. Every window of consecutive words of a benchmark item is a pattern. Each task builds the automaton and passes
-each of its documents through it once, so the corpus is never shuffled and the cost does not grow with the patterns.
+case. Every window of consecutive words of a benchmark item is a pattern. Each Python worker builds the automaton once
+and passes each of its documents through it once, so the corpus is never shuffled.
+
+The automaton reads a word as one or two symbols instead of letter by letter. No two words are spelt alike, so every
+match is exact, and several times as much benchmark fits into one automaton and so into one scan of the corpus.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from array import array
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate, repeat
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -26,6 +32,11 @@ _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 # The same words in UTF-8: this table lowers A-Z and turns every byte between words into a space.
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
+# So many of the commonest words take one symbol. A node's edges are searched one by one, so there must be few.
+_COMMON_WORDS = 64
+# The symbol of all words that the benchmark lacks. No pattern holds it.
+_OTHER_WORD = "\x01"
+
 _PASSAGES = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, items array<string>, passages {_PASSAGES}"
 
@@ -37,7 +48,7 @@ def find_contamination(
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2**20,
+    automaton_bytes: int = 2**22,
 ) -> DataFrame:
     """Add to each document where it quotes the benchmark.
 
@@ -46,7 +57,7 @@ def find_contamination(
     a window; ``items``, the sorted ids of the quoted items as strings; and ``passages``, the stretches of hit words,
     both as word numbers and as code points of the original text, from 0 and with exclusive ends.
 
-    An automaton takes about 500 times the memory of its benchmark text, so it is given about ``automaton_bytes`` at
+    An automaton takes about 100 times the memory of its benchmark text, so it is given about ``automaton_bytes`` at
     most. A larger benchmark is searched block by block, with one scan of the corpus each and the same result.
 
     A null or empty text has no words: such a document is clean, and such an item matches nothing. Repeated documents
@@ -80,44 +91,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
 class _Scanner:
     """The automaton over one block of benchmark items."""
 
-    def __init__(self, items: Iterable[tuple[str, bytes]], window: int):
-        sources = defaultdict(set)
+    def __init__(self, items: Sequence[tuple[str, bytes]], window: int):
+        counts = Counter(word for _, text in items for word in _words(text))
+        self.spellings = {word: _spelling(rank) for rank, (word, _) in enumerate(counts.most_common())}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # One entry per item and window. A pattern's value is its last entry, and each entry names the one before.
+        self.owners, self.lengths, self.previous = [], array("i"), array("i")
         for item, text in items:
-            words = _words(text)
-            length = min(window, len(words))
-            for first in range(len(words) - length + 1 if words else 0):
-                sources[_spaced(words[first : first + length]), length].add(item)
-        self.sources = list(sources.values())
-        self.automaton = ahocorasick.Automaton()
-        for number, (pattern, length) in enumerate(sources):
-            self.automaton.add_word(pattern, (number, length))
+            spelt = self._spelt(_words(text))
+            length = min(window, len(spelt))
+            for pattern in {"".join(spelt[first : first + length]) for first in range(len(spelt) - length + 1)} - {""}:
+                self.previous.append(self.automaton.get(pattern, -1))
+                self.automaton.add_word(pattern, len(self.owners))
+                self.owners.append(item)
+                self.lengths.append(length)
         self.automaton.make_automaton()
 
     def __call__(self, text: bytes, earlier_items=None, earlier_passages=None) -> tuple:
         words = _words(text)
-        spaced = _spaced(words)
-        patterns, ranges, passed, position = set(), [], 0, 0
-        for end, (number, length) in self.automaton.iter(spaced) if self.sources else ():
-            # A match ends on the space after its last word, so the spaces before that count the words so far.
-            passed += spaced.count(" ", position, end)
-            position = end
-            patterns.add(number)
-            ranges.append((passed - length, passed))
-        items = set().union(*(self.sources[number] for number in patterns))
+        items, ranges = self._search(words)
         if earlier_items is not None:
             items.update(earlier_items)
             ranges += [(int(passage["first_word"]), int(passage["end_word"])) for passage in earlier_passages]
         passages = _in_original(text, _merged(ranges)) if ranges else []
         return len(words), sum(end - first for first, end, _, _ in passages), sorted(items), passages
 
+    def _search(self, words: list[bytes]) -> tuple[set[str], list[tuple[int, int]]]:
+        """The items with a window among the words, and the range of words that each occurrence covers."""
+        spelt = self._spelt(words)
+        matches = list(self.automaton.iter("".join(spelt))) if self.owners else []
+        if not matches:
+            return set(), []
+        starts = [0, *accumulate(map(len, spelt))]
+        ranges, items = [], set()
+        for last_symbol, entry in matches:
+            end = bisect_right(starts, last_symbol)
+            ranges.append((end - self.lengths[entry], end))
+        for entry in {entry for _, entry in matches}:
+            while entry >= 0:
+                items.add(self.owners[entry])
+                entry = self.previous[entry]
+        return items, ranges
+
+    def _spelt(self, words: list[bytes]) -> list[str]:
+        return list(map(self.spellings.get, words, repeat(_OTHER_WORD)))
+
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words with a space on both sides of each, so that only whole words match, and one character to a byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _spelling(rank: int) -> str:
+    """Lone, first and second symbols come from ranges of their own, so a match starts and ends between words."""
+    row, column = divmod(rank, _COMMON_WORDS)
+    lone, first, second = (ord(_OTHER_WORD) + 1 + kind * _COMMON_WORDS for kind in range(3))
+    return chr(first + column) + chr(second + row) if row else chr(lone + column)
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
@@ -149,8 +177,17 @@ def _blocks(benchmark: DataFrame, item_id: str, item_texts: Sequence[str], limit
 
 
 def _scan(block: DataFrame, window: int, *columns: Column) -> Column:
+    """The findings of one block, whose size `_blocks` has bounded."""
     items = [(item, bytes(text)) for item, text in block.collect()]
-    return per_row(lambda: _Scanner(items, window), _FINDINGS, *columns)
+    shared = block.sparkSession.sparkContext.broadcast({"items": items})
+
+    def scanner() -> _Scanner:
+        # A worker keeps its copy of a broadcast value for as long as its tasks use it.
+        if "scanner" not in shared.value:
+            shared.value["scanner"] = _Scanner(shared.value["items"], window)
+        return shared.value["scanner"]
+
+    return per_row(scanner, _FINDINGS, *columns)
 
 
 def _hits_by_text(docs: DataFrame, block: DataFrame, window: int, text: Column) -> DataFrame:

@@ -45,6 +45,21 @@ def test_findings_equal_a_brute_force_search_with_one_automaton_or_several(spark
         assert (row.n_words, row.n_hit, row["items"]) == brute_force(row.text, items, 4)
 
 
+@pytest.mark.parametrize("window", [1, 2, 10])
+def test_rare_words_are_never_mistaken_for_each_other(spark, window):
+    chance = random.Random(window)
+    vocabulary = [f"w{n}" for n in range(900)]
+    items = [(n, " ".join(chance.choices(vocabulary[:600], k=chance.randint(1, 25)))) for n in range(60)]
+    rows = [
+        (n, " ".join([*chance.choices(vocabulary, k=40), chance.choice(items)[1][n % 7 :], *vocabulary[n::200]]))
+        for n in range(60)
+    ]
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), window=window).collect()
+    assert len(found) == len(rows) and sum(row.n_hit > 0 for row in found) > 30
+    for row in found:
+        assert (row.n_words, row.n_hit, row["items"]) == brute_force(row.text, items, window)
+
+
 def test_passages_point_into_the_original_text_for_questions_and_answers(spark):
     benchmark = frame(spark, "id string, question string, answer string", [("q", "who wrote Émile", "Rousseau did")])
     docs = documents(spark, [(1, "😀 So... WHO -- wrote  Émile? Well: rousseau, did he?")])

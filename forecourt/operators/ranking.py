@@ -156,6 +156,15 @@ def quantiles(
     return order_statistics(df, by, value, ranks, rows, weight=weight).select(*by, "n", *aliased(results))
 
 
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in this order, from 0. Tasks sort a range each, and only their row counts meet."""
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(df.orderBy(*order).withColumns(marks))
+    ranges = stored.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last"))
+    shifts = ranges.select("_range", (F.sum("rows").over(_so_far([], "_range")) - F.col("last") - 1).alias("_shift"))
+    return stored.join(shifts, "_range").withColumn(name, F.col("_id") + F.col("_shift")).drop(*marks, "_shift")
+
+
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in this order, with their ``place`` from 1."""
     return df.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))

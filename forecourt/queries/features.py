@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.missing import finite
 from forecourt.functions.parsing import cylinder_rule, extract_cylinders, extract_displacement
-from forecourt.ml.preprocessing import fit_preprocessor, fit_scaler, fit_vocabulary
+from forecourt.ml.preprocessing import fit_preprocessor, fit_scaler
 from forecourt.operators.correlation import prune_correlated
 from forecourt.operators.drift import numeric_drift, unseen_values
 from forecourt.operators.duplicates import copies_in
 from forecourt.operators.frequency import fit_frequency, frequency_encode
 from forecourt.operators.imputation import fit_medians, impute_group_median
+from forecourt.operators.indicators import encode_indicators, fit_indicators
 from forecourt.operators.sampling import sides, train_test_split, union_splits
 from forecourt.plans.gold import build_gold, write_splits
 from forecourt.plans.training import PRICE
@@ -91,12 +92,9 @@ def frequency_encode_new_listings(spark: SparkSession, data_dir: str) -> DataFra
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new vehicle's categories as a sparse vector: its ``width`` and the ``active`` positions."""
-    vocabulary = fit_vocabulary(train_listings(spark, data_dir), PRICE.categorical)
-    return distinct_requests(spark, data_dir, *PRICE.categorical).select(
-        "record_id",
-        F.lit(len(vocabulary.indicator_names(drop_first=True))).alias("width"),
-        F.array_compact(F.array(*vocabulary.active_indicators(drop_first=True))).alias("active"),
-    )
+    indicators = fit_indicators(train_listings(spark, data_dir), PRICE.categorical)
+    encoded = encode_indicators(distinct_requests(spark, data_dir, *PRICE.categorical), indicators, PRICE.categorical)
+    return encoded.select("record_id", F.lit(indicators.count()).alias("width"), "active")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

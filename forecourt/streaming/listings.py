@@ -5,8 +5,10 @@ Each job returns a writer. Call ``start()`` on it to run for good, or pass it to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,20 +29,26 @@ QUARANTINED = "live_quarantine"
 NEW_VEHICLES = "live_vehicles"
 ANSWERS = "live_predictions"
 
-# Copies of one key are spread over this many tasks before they are compared.
-DEDUPE_SALTS = 64
-
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, from the first micro-batch that holds it. Rows may be late without limit, so no key expires.
 
-    Streaming deduplication has no partial step and would send all copies of a key to one task. A salted pass comes
-    first, which leaves the second pass at most one copy per salt. The keys are kept in RocksDB, unless the session's
-    owner chose another state store.
+    Streaming deduplication has no partial step and would send all copies of a key to one task. So the tasks that
+    read the rows first drop the copies within each Arrow batch, which needs no state. Every key is then kept once, in
+    RocksDB unless the session's owner chose another state store.
     """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = pa.Table.from_struct_array(batch["key"])
+            groups = key.append_column("place", [np.arange(len(batch))]).group_by(key.column_names, use_threads=False)
+            firsts = groups.aggregate([("place", "min")])["place_min"].to_numpy()
+            yield pa.RecordBatch.from_struct_array(batch["row"].take(firsts))
+
     tuned(stream.sparkSession, STATE_ON_DISK)
-    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(DEDUPE_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    numbered_keys = (F.col(name).alias(f"key_{number}") for number, name in enumerate(keys))
+    keyed = stream.select(F.struct(*numbered_keys).alias("key"), F.struct("*").alias("row"))
+    return keyed.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
 
 
 def ingest_exports(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

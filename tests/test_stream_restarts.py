@@ -113,6 +113,18 @@ def test_remembered_keys_stay_off_the_heap_in_a_plain_session(spark, tmp_path):
     assert states and all("rocksdbGetCount" in state.customMetrics for state in states)
 
 
+def test_each_key_is_stored_once_and_a_popular_one_is_thinned_before_the_shuffle(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "place string, Price double, row int")
+    others = [("a", None), (None, None), (None, 1.0), ("b", float("nan")), ("b", 0.0)]
+    feed.deliver(*[(*key, n) for n, key in enumerate([("a", 1.0)] * 3000 + others * 2)])
+    writer = append_to(listings.first_arrivals(feed.stream(), ["place", "price"]), warehouse, "keys")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == warehouse.read("keys").count() == 6
+    assert state.customMetrics["numDroppedDuplicateRows"] < 300
+
+
 def test_keys_are_remembered_across_restarts(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "key string, batch int")
 

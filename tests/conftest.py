@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         # Far from UTC, so that any result that leans on the session's time zone comes out wrong.
         "spark.sql.session.timeZone": "America/Vancouver",
     }

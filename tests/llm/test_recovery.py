@@ -1,9 +1,16 @@
-"""Jobs whose tasks die half way, and are run again, give what an undisturbed run gives."""
+"""Jobs whose tasks die half way, or whose shuffle files are lost, give what an undisturbed run gives."""
+
+import uuid
+from contextlib import contextmanager
+from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from forecourt.llm.capture_index import capture_histories
+from forecourt.llm.html_extraction import extract_main_text
 from forecourt.llm.line_dedup import delete_repeated_runs
 from forecourt.llm.queries import WORD_TOKENIZER
 from forecourt.llm.sharding import assign_shards, mixing_key
@@ -31,13 +38,55 @@ def dying_once(df, graves):
     return df.mapInArrow(pass_on, df.schema)
 
 
+@contextmanager
+def losing_shuffle_files(spark):
+    """Take one file from every new shuffle of the test session, as a lost executor does, and see that Spark noticed."""
+    context, name, done = spark.sparkContext, uuid.uuid4().hex, Event()
+    folder = Path(context.getConf().get("spark.local.dir"))
+
+    def file_per_shuffle():
+        return {path.name.split("_")[1]: path for path in folder.glob("blockmgr-*/*/shuffle_*.data")}
+
+    def lose(seen):
+        while not done.wait(0.001):
+            files = file_per_shuffle()
+            for shuffle in files.keys() - seen:
+                files[shuffle].unlink(missing_ok=True)
+            seen.update(files)
+
+    thread = Thread(target=lose, args=[set(file_per_shuffle())])
+    context.setLocalProperty("spark.jobGroup.id", name)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
+    assert any(info and info.currentAttemptId > 0 for info in map(tracker.getStageInfo, stages))
+
+
+def as_pages(docs):
+    return docs.selectExpr("doc_id AS page_id", "concat('http://example.com/', doc_id) AS url", "text AS html")
+
+
 def archived(docs, folder, _):
-    pages = docs.selectExpr("doc_id AS page_id", "concat('http://example.com/', doc_id) AS url", "text AS html")
-    write_archives(pages, folder)
+    write_archives(as_pages(docs), folder)
     records = resolve_revisits(read_archives(docs.sparkSession, folder))
     return records.select("page_id", "record_type", "refers_to", "digest", "payload_bytes")
 
 
+def indexed(docs, *_):
+    url = "concat('http://example.com/', doc_id % 7) AS url"
+    return capture_histories(docs.selectExpr("string(doc_id) AS record_id", url, "'2024-01-01' AS date"))
+
+
+def extracted(docs, *_):
+    return extract_main_text(as_pages(docs))
+
+
 def tokenised(docs, folder, tokenizer_dir):
     write_token_files(docs, folder, f"{tokenizer_dir}/{WORD_TOKENIZER}", end_id=1)
     return read_token_files(docs.sparkSession, folder)
@@ -55,7 +104,19 @@ def without_repeats(docs, *_):
     return delete_repeated_runs(docs)
 
 
-@pytest.mark.parametrize("job", [archived, tokenised, sharded, grouped, without_repeats])
+JOBS = [archived, indexed, extracted, tokenised, sharded, grouped, without_repeats]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_lost_shuffle_files_are_made_again(spark, tmp_path, tokenizer_dir, job):
+    docs = documents(spark, ROWS)
+    expected = tuples(job(docs, str(tmp_path / "calm"), tokenizer_dir))
+    with losing_shuffle_files(spark):
+        found = tuples(job(docs, str(tmp_path / "disturbed"), tokenizer_dir))
+    assert found == expected and len(found) == len(ROWS)
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_repeated_tasks_neither_lose_nor_double_a_row(spark, tmp_path, tokenizer_dir, job):
     docs = documents(spark, ROWS)
     expected = tuples(job(docs, str(tmp_path / "calm"), tokenizer_dir))

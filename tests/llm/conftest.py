@@ -3,6 +3,11 @@ import os
 import pytest
 
 
+def pytest_collection_modifyitems(items):
+    """Lose shuffle files last: Spark then writes off the session's only executor, and large results go missing."""
+    items.sort(key=lambda item: "lost_shuffle_files" in item.name)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:

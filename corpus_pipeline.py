@@ -25,18 +25,19 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and drop the documents of which that leaves no word.
+    """Delete runs of lines or words that occurred earlier, and drop the documents of which that leaves no word.
 
     A shortened document gets a new ``n_chars``, if there is such a column. Null and empty texts pass unchanged, and
     repeated rows are one document, so all of them stay.
     """
-    removed = unused_name(docs, "removed_lines")
-    untouched = F.size(removed) == 0
-    kept = delete_repeated_runs(docs, removed_column=removed).where(untouched | F.col("text").rlike(r"\S"))
+    removed, size = unused_name(docs, "removed_lines"), unused_name(docs, "size")
+    untouched = F.octet_length("text").eqNullSafe(F.col(size))
+    cleaned = delete_repeated_runs(docs.withColumn(size, F.octet_length("text")), removed_column=removed)
+    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
-    return kept.drop(removed)
+    return kept.drop(removed, size)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,29 +1,37 @@
-"""Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Deleting repeated runs of lines and of words, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-1. Every line is hashed. In each window of lines, the line with the lowest hash is a fingerprint. Equal windows choose
-   the same line, so every repeated run that is as long as a window is certain to share a fingerprint.
-2. The fingerprints that occur more than once are joined back to their positions. All other lines drop out here.
-3. Each matched position is extended backwards and forwards to the windows that chose it. Overlapping windows chain
-   up to the whole repeated run, however long it is.
-4. Of equal extensions the earliest stays, and the lines of the later ones are deleted.
+1. A text is read as lines, and again as words. In each window of them, the line or phrase with the lowest hash is a
+   fingerprint. Equal windows choose alike, so every repeated run as long as a window is certain to share one.
+2. The windows that chose the same position make a stretch. Stretches whose fingerprint occurs once drop out here.
+3. Of equal stretches the earliest stays, and the later ones are deleted.
+4. Where different stretches share a fingerprint, the match is extended backwards and forwards, one line or word at a
+   time, by comparing their windows. Overlapping windows chain up to the whole repeated run, however long it is.
 
 Occurrences are compared with the earliest of their kind and never with each other, so a footer on every page costs
-no more than as many different lines would. Up to the last step only hashes are shuffled. Both sides of every
-join grow with the corpus, so none is broadcast.
+no more than as many different lines would. Texts are shuffled only to extend matches and to cut them out. Both sides
+of every join grow with the corpus, so none is broadcast.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from hashlib import blake2b
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.expressions import document_key, let, text_or_empty, unused_name
-from forecourt.llm.tasks import tuned_for_text
+from forecourt.llm.expressions import document_key, text_or_empty, unused_name
+from forecourt.llm.tasks import BATCH_BYTES, per_row, tuned_for_text
 from forecourt.sources.scratch import materialize
 
-_WHITE_SPACE = " \t\v\f\r"
+# A span reaches from its first to its last word or non-blank line, according to its rule.
+_SPAN = "rule tinyint, first int, last int, content bigint"
 
 
 def delete_repeated_runs(
@@ -34,11 +42,13 @@ def delete_repeated_runs(
     min_words: int = 50,
     removed_column: str = "removed_lines",
 ) -> DataFrame:
-    """Delete each run of lines that occurred earlier and has ``min_lines`` lines or ``min_words`` words, or more.
+    """Delete each run of ``min_lines`` lines or ``min_words`` words, or more, that occurred earlier.
 
-    Earlier means in a document with a lower id, or further up in the same document. Lines are compared by 64-bit
-    hash, without their outer white space. Blank lines neither count nor interrupt a run, and go with a run that
-    encloses them. The text column is rewritten, and ``removed_column`` lists the deleted lines' numbers, from 0.
+    Earlier means in a document with a lower id, or further up in the same document. Runs are compared by 64-bit
+    hash: lines without their outer white space, and words whatever white space parts them. A run of words may begin
+    and end inside a line, which keeps its other words. Blank lines neither count nor interrupt a run, and go with a
+    run that encloses them. The text column is rewritten, and ``removed_column`` lists the numbers, from 0, of the
+    lines that went altogether.
 
     Every row is returned, even if nothing is left of its text. Null and empty texts stay as they are. Null ids come
     last, and different texts under one id are ordered by their hash. Repeated rows are one document, so each of them
@@ -47,109 +57,137 @@ def delete_repeated_runs(
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word")
     tuned_for_text(docs.sparkSession)
-    windows = _Windows(min_lines, min_words)
-    key = document_key(id_column, text_column)
-    hashed = materialize(docs.select(key.alias("document"), _hashed_lines(text_or_empty(text_column)).alias("lines")))
-
-    selected = hashed.select("document", F.inline(windows.fingerprints(F.col("lines"))))
-    shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matched = selected.join(shared.hint("merge"), "fingerprint", "left_semi")
-    extended = materialize(
-        matched.select("document", "fingerprint", F.inline(windows.extensions(F.col("context"), F.col("centre"))))
-    )
-    return _without_lines(docs, key, _later_lines(extended), text_column, removed_column)
+    rules = [*_rules(False, min_lines), *_rules(True, min_words)]
+    key, text = document_key(id_column, text_column), text_or_empty(text_column).cast("binary")
+    found = F.col(name := unused_name(docs, "found"))
+
+    def with_spans(spans: DataFrame, how: str) -> DataFrame:
+        listed = spans.groupBy("document").agg(F.collect_set(F.array("rule", "first", "last")).alias("spans"))
+        packed = materialize(listed.select(F.struct("document", F.flatten("spans").alias("spans")).alias(name)))
+        return docs.join(packed.hint("merge"), key == found["document"], how)
+
+    winnowed = per_row(lambda: partial(_stretches, rules), f"array<struct<{_SPAN}, fingerprint bigint>>", text)
+    matched = _sharing_a_fingerprint(materialize(docs.select(key.alias("document"), F.inline(winnowed))))
+    originals = _earliest(matched, F.bool_or("varied").alias("varied"))
+
+    partly_matched = with_spans(originals.where("varied").select("rule", "earliest.*"), "inner")
+    windows = per_row(lambda: partial(_windows, rules), f"array<struct<{_SPAN}>>", text, found["spans"])
+    extended = materialize(partly_matched.select(key.alias("document"), F.inline(windows)))
+    later = _later(matched, originals).union(_later(extended, _earliest(extended)))
+
+    affected = F.when(found.isNotNull(), text)
+    cut = per_row(lambda: partial(_cut, rules), "text binary, lines array<int>", affected, found["spans"])
+    rewritten = {
+        text_column: F.coalesce(found["text"].cast("string"), F.col(text_column)),
+        removed_column: found["lines"],
+    }
+    # Behind a generator, a caller's filter on the new text cannot make Spark cut each text a second time.
+    return with_spans(later, "left").withColumn(name, F.explode(F.array(cut))).withColumns(rewritten).drop(name)
 
 
 @dataclass(frozen=True)
-class _Windows:
-    """A window is ``lines`` consecutive lines, or fewer if they have ``words`` words."""
-
-    lines: int
-    words: int
-
-    @property
-    def longest(self) -> int:
-        """Windows must be able to overlap, or a run would not chain across the blank lines between them."""
-        return max(self.lines, 2)
-
-    def fingerprints(self, lines: Column) -> Column:
-        """Each line that is the minimum of a window, amid the lines that a window around it can reach."""
-
-        def with_context(at: Column) -> Column:
-            first, last = F.greatest(at - self.longest + 1, F.lit(0)), F.least(at + self.longest, F.size(lines)) - 1
-            return F.struct(
-                lines[at]["hash"].alias("fingerprint"),
-                F.transform(F.sequence(first, last), lambda i: lines[i]).alias("context"),
-                (at - first).alias("centre"),
-            )
-
-        return F.transform(F.array_distinct(self._all(lines)["minimum"]), with_context)
-
-    def extensions(self, context: Column, centre: Column) -> Column:
-        """The windows whose minimum is the line at ``centre``: a hash of each, and its first and last line number."""
-
-        def describe(window: Column) -> Column:
-            return F.struct(
-                F.xxhash64(F.transform(window["members"], lambda i: context[i].dropFields("number"))).alias("run"),
-                context[window["members"][0]]["number"].alias("first"),
-                context[F.element_at(window["members"], -1)]["number"].alias("last"),
-            )
-
-        return F.transform(F.filter(self._all(context), lambda window: window["minimum"] == centre), describe)
-
-    def _all(self, lines: Column) -> Column:
-        """Every window, as the positions of its ``members`` and of its ``minimum``, which is the leftmost of equals."""
-
-        def starting_at(_, first: Column) -> Column:
-            lasts = F.sequence(first, F.least(first + self.longest, F.size(lines)) - 1)
-            return F.transform(lasts, lambda last: F.sequence(first, last))
-
-        def is_long_enough(members: Column) -> Column:
-            words = F.aggregate(members, F.lit(0), lambda total, i: total + lines[i]["words"])
-            return (F.size(members) >= self.lines) | (words >= self.words)
-
-        def with_minimum(members: Column) -> Column:
-            lowest = F.aggregate(
-                members, members[0], lambda best, i: F.when(lines[i]["hash"] < lines[best]["hash"], i).otherwise(best)
-            )
-            return F.struct(members.alias("members"), lowest.alias("minimum"))
-
-        return F.transform(F.filter(F.flatten(F.transform(lines, starting_at)), is_long_enough), with_minimum)
-
-
-def _hashed_lines(text: Column) -> Column:
-    def describe(line: Column, number: Column) -> Column:
-        return F.struct(
-            F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE))).alias("hash"),
-            F.regexp_count(line, F.lit(r"\S+")).alias("words"),
-            number.alias("number"),
-        )
-
-    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["words"] > 0)
-
-
-def _later_lines(extended: DataFrame) -> DataFrame:
-    """For each document, the line numbers inside extensions that also occur earlier."""
-    place = F.struct("document", "first")
-    by_run = extended.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    repeated = materialize(by_run.where("count > 1").drop("count"))
-    later = extended.join(repeated.hint("merge"), ["fingerprint", "run"]).where(place > F.col("earliest"))
-    lines = later.select("document", F.explode(F.sequence("first", "last")).alias("line"))
-    return lines.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-
-
-def _without_lines(docs: DataFrame, key: Column, deletions: DataFrame, text_column: str, removed: str) -> DataFrame:
-    name = unused_name(docs, "deletion")
-    text, deletion = F.col(text_column), F.col(name)
-    packed = materialize(deletions.select(F.struct("*").alias(name)))
-    joined = docs.join(packed.hint("merge"), key == deletion["document"], "left")
-
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deletion["lines"])
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    rewritten = {
-        text_column: F.when(deletion.isNull(), text).otherwise(let(F.split(text, "\n"), rest)),
-        removed: F.coalesce(deletion["lines"], F.array()),
-    }
-    return joined.withColumns(rewritten).drop(name)
+class _Rule:
+    """A window is ``length`` consecutive units, which are words or non-blank lines."""
+
+    by_word: bool
+    length: int
+
+    def units(self, text: bytes) -> list[bytes]:
+        return text.split() if self.by_word else list(filter(None, map(bytes.strip, text.split(b"\n"))))
+
+    def stretches(self, units: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The first and last unit of the windows that choose the same phrase, the leftmost of equals, and its hash."""
+        if len(units) < self.length:
+            return
+        # Longer phrases are shared less often by chance, but leave a window fewer to choose from.
+        phrase = max(1, self.length // 3)
+        hashes = np.fromiter(map(zlib.crc32, units), np.int64, len(units)) ** 3
+        sums = np.concatenate([[0], hashes.cumsum()])
+        phrases = sums[phrase:] - sums[:-phrase]
+        windows = sliding_window_view(phrases, self.length - phrase + 1)
+        step = max(1, BATCH_BYTES // windows[0].nbytes)
+        chosen = np.concatenate([windows[at : at + step].argmin(axis=1) for at in range(0, len(windows), step)])
+        positions, firsts, counts = np.unique(chosen + np.arange(len(chosen)), return_index=True, return_counts=True)
+        yield from zip(firsts.tolist(), (firsts + counts + self.length - 2).tolist(), phrases[positions].tolist())
+
+
+def _rules(by_word: bool, length: int) -> list[_Rule]:
+    """Windows must be able to overlap, or a run would not chain across the blank lines between them."""
+    return [_Rule(by_word, units) for units in sorted({length, max(length, 2)})]
+
+
+def _content(units: list[bytes]) -> int:
+    return int.from_bytes(blake2b(b"\n".join(units), digest_size=8).digest(), signed=True)
+
+
+def _stretches(rules: Sequence[_Rule], text: bytes) -> list[tuple]:
+    """Every stretch of a text, with its fingerprint."""
+    units = [rule.units(text) for rule in rules]
+    return [
+        (number, first, last, _content(units[number][first : last + 1]), fingerprint)
+        for number, rule in enumerate(rules)
+        for first, last, fingerprint in rule.stretches(units[number])
+    ]
+
+
+def _windows(rules: Sequence[_Rule], text: bytes, spans: np.ndarray) -> list[tuple]:
+    """Every window inside the given spans of a text."""
+    units, windows = [rule.units(text) for rule in rules], []
+    for number, first, last in spans.reshape(-1, 3).tolist():
+        for start, end in enumerate(range(first + rules[number].length - 1, last + 1), first):
+            windows.append((number, start, end, _content(units[number][start : end + 1])))
+    return windows
+
+
+def _sharing_a_fingerprint(stretches: DataFrame) -> DataFrame:
+    """The stretches whose fingerprint occurs again. It is ``varied`` if they are not all equal."""
+    varied = (F.min("content") != F.max("content")).alias("varied")
+    counted = stretches.groupBy("fingerprint").agg(F.count("*").alias("count"), varied)
+    shared = materialize(counted.where("count > 1").drop("count"))
+    return materialize(stretches.join(shared.hint("merge"), "fingerprint").drop("fingerprint"))
+
+
+def _place() -> Column:
+    return F.struct("document", "first", "last")
+
+
+def _earliest(spans: DataFrame, *figures: Column) -> DataFrame:
+    """The ``earliest`` place and the ``count`` of each kind of span."""
+    kinds = spans.groupBy("content", "rule")
+    return materialize(kinds.agg(F.min(_place()).alias("earliest"), F.count("*").alias("count"), *figures))
+
+
+def _later(spans: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The spans that come after the earliest of their kind."""
+    repeated = spans.join(earliest.where("count > 1").hint("merge"), ["content", "rule"])
+    return repeated.where(_place() > F.col("earliest")).select("document", "rule", "first", "last")
+
+
+def _cut(rules: Sequence[_Rule], text: bytes | None, spans: np.ndarray | None) -> tuple[bytes | None, list[int]]:
+    """A text without the given spans, and the numbers of the lines of which nothing is left."""
+    if text is None:
+        return None, []
+    lines = text.split(b"\n")
+    starts = np.cumsum([0, *(len(line.split()) for line in lines)]).tolist()
+    filled = np.flatnonzero(np.diff(starts)).tolist()
+    gone, gap_gone = np.zeros((2, starts[-1] + 1), bool)
+    for number, first, last in spans.reshape(-1, 3).tolist():
+        if not rules[number].by_word:
+            first, last = starts[filled[first]], starts[filled[last] + 1] - 1
+        gone[first : last + 1] = gap_gone[first + 1 : last + 1] = True
+
+    kept, removed = [], []
+    for number, (line, start, end) in enumerate(zip(lines, starts, starts[1:])):
+        if gone[start:end].all() if start < end else gap_gone[start]:
+            removed.append(number)
+        else:
+            kept.append(_without_words(line, gone[start:end]))
+    return b"\n".join(kept), removed
+
+
+def _without_words(line: bytes, gone: np.ndarray) -> bytes:
+    """A word goes with the white space behind it, but the line keeps its outer white space."""
+    if not gone.any():
+        return line
+    rest = b"".join(word for word, is_gone in zip(re.findall(rb"\S+\s*", line), gone.tolist()) if not is_gone)
+    return line[: -len(line.lstrip())] + rest.rstrip() + line[len(line.rstrip()) :]

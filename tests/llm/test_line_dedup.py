@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -6,25 +7,41 @@ from forecourt.llm.line_dedup import delete_repeated_runs
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, with_extras
 
+WORD = re.compile(r"(\S+)\s*", re.ASCII)
+
 
 def brute_force(rows, min_lines, min_words):
-    """Compare runs of every length with all that came before, without hashes or fingerprints."""
-    seen, results = set(), []
+    """Compare runs of lines and of words with all that came before, without hashes or fingerprints."""
+    seen, seen_words, results = set(), set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        gone = set()
+        gone, cut = set(), set()
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(lines[number].strip() for number in filled[first : last + 1])
                 if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
                     gone.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
+        words = WORD.findall(text)
+        places = [(number, word.start()) for number, line in enumerate(lines) for word in WORD.finditer(line)]
+        for length in (min_words, min_words + 1):
+            for first in range(len(words) - length + 1):
+                run = tuple(words[first : first + length])
+                if run in seen_words:
+                    cut.update(places[first : first + length])
+                    gone.update(range(places[first][0] + 1, places[first + length - 1][0]))
+                seen_words.add(run)
+        for number in {number for number, _ in cut}:
+            line = lines[number]
+            rest = "".join(word[0] for word in WORD.finditer(line) if (number, word.start()) not in cut)
+            lines[number] = line.replace(line.strip(), rest.strip())
+            gone.update([] if rest else [number])
         results.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), sorted(gone)))
     return results
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (4, 6), (1, 50)])
+@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (4, 6), (1, 50), (9, 1)])
 def test_deletions_equal_a_brute_force_search(spark, min_lines, min_words):
     chance = random.Random(min_lines)
     lines = ["a", " a\r", "b", "c c", "d d d d", "e e e e e e", "", " ", "é"]
@@ -33,11 +50,25 @@ def test_deletions_equal_a_brute_force_search(spark, min_lines, min_words):
     assert tuples(found) == brute_force(rows, min_lines, min_words)
 
 
-def test_a_footer_on_every_page_and_a_long_paragraph_stay_only_where_they_first_occur(spark):
+def test_a_passage_goes_from_fifty_words_wherever_its_lines_break(spark):
+    head, line, tail = prose("head", 6), prose("line", 41), prose("tail", 3)
+    rows = [
+        (1, f"one {head}\n{line}\n{tail} two"),
+        (2, f" three {head}\r\n{line}\n\n{tail} four"),
+        (3, f"five {head} {line} {tail} six"),
+        (4, f"seven {head}\n{line}\n{prose('tail', 2)} eight"),
+    ]
+    found = tuples(delete_repeated_runs(documents(spark, rows)))
+    assert found == [(*rows[0], []), (2, " three\r\nfour", [1, 2]), (3, "five six", []), (*rows[3], [])]
+
+
+@pytest.mark.parametrize(("title", "rest"), [("{} Title", "{} Title"), ("Title {}", "{}")])
+def test_a_footer_on_every_page_and_a_long_paragraph_stay_only_where_they_first_occur(spark, title, rest):
+    """A word that follows the paragraph on every page is part of the repeated passage."""
     footer, paragraph = "About us\nContact\n\nAll rights reserved", prose("shared", 51)
-    rows = [(n, f"{paragraph}\nTitle {n}\nYes.\n{prose(n)}\n{footer}") for n in range(300)]
+    rows = [(n, f"{paragraph}\n{title.format(n)}\nYes.\n{prose(n)}\n{footer}") for n in range(300)]
     texts = dict(delete_repeated_runs(documents(spark, rows)).select("doc_id", "text").collect())
-    assert texts == {0: rows[0][1]} | {n: f"Title {n}\nYes.\n{prose(n)}" for n in range(1, 300)}
+    assert texts == {0: rows[0][1]} | {n: f"{rest.format(n)}\nYes.\n{prose(n)}" for n in range(1, 300)}
 
 
 def test_odd_rows_and_clashing_columns(spark):

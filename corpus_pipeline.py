@@ -25,7 +25,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines or words that occurred earlier, and drop the documents of which that leaves no word.
+    """Delete runs and boilerplate lines that occurred earlier, and drop the documents of which that leaves no word.
 
     A shortened document gets a new ``n_chars``, if there is such a column. Null and empty texts pass unchanged, and
     repeated rows are one document, so all of them stay.

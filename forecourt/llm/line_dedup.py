@@ -6,6 +6,8 @@
 3. Of equal stretches the earliest stays, and the later ones are deleted.
 4. Where different stretches share a fingerprint, the match is extended backwards and forwards, one line or word at a
    time, by comparing their windows. Overlapping windows chain up to the whole repeated run, however long it is.
+5. Boilerplate is often shorter than a run. So a line of several words is also a window by itself, whose later copies
+   are deleted if the exact count of documents that hold it is high.
 
 Occurrences are compared with the earliest of their kind and never with each other, so a footer on every page costs
 no more than as many different lines would. Texts are shuffled only to extend matches and to cut them out. Both sides
@@ -41,9 +43,14 @@ def delete_repeated_runs(
     min_lines: int = 3,
     min_words: int = 50,
     removed_column: str = "removed_lines",
+    boilerplate_words: int = 3,
+    boilerplate_documents: int = 20,
 ) -> DataFrame:
     """Delete each run of ``min_lines`` lines or ``min_words`` words, or more, that occurred earlier.
 
+    A single line that occurred earlier goes too if it is boilerplate: it has at least ``boilerplate_words`` words and
+    stands in at least ``boilerplate_documents`` documents of the whole table.
+
     Earlier means in a document with a lower id, or further up in the same document. Runs are compared by 64-bit
     hash: lines without their outer white space, and words whatever white space parts them. A run of words may begin
     and end inside a line, which keeps its other words. Blank lines neither count nor interrupt a run, and go with a
@@ -57,7 +64,8 @@ def delete_repeated_runs(
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word")
     tuned_for_text(docs.sparkSession)
-    rules = [*_rules(False, min_lines), *_rules(True, min_words)]
+    rules = [_SingleLine(False, 1, boilerplate_words), *_rules(False, min_lines), *_rules(True, min_words)]
+    is_single_line = F.col("rule") == 0
     key, text = document_key(id_column, text_column), text_or_empty(text_column).cast("binary")
     found = F.col(name := unused_name(docs, "found"))
 
@@ -68,12 +76,14 @@ def delete_repeated_runs(
 
     winnowed = per_row(lambda: partial(_stretches, rules), f"array<struct<{_SPAN}, fingerprint bigint>>", text)
     matched = _sharing_a_fingerprint(materialize(docs.select(key.alias("document"), F.inline(winnowed))))
-    originals = _earliest(matched, F.bool_or("varied").alias("varied"))
+    spread = F.count_distinct(F.when(is_single_line, F.col("document"))).alias("documents")
+    kinds = _earliest(matched, F.bool_or("varied").alias("varied"), spread)
+    originals = materialize(kinds.where(~is_single_line | (F.col("documents") >= boilerplate_documents)))
 
     partly_matched = with_spans(originals.where("varied").select("rule", "earliest.*"), "inner")
     windows = per_row(lambda: partial(_windows, rules), f"array<struct<{_SPAN}>>", text, found["spans"])
     extended = materialize(partly_matched.select(key.alias("document"), F.inline(windows)))
-    later = _later(matched, originals).union(_later(extended, _earliest(extended)))
+    later = _later(matched, originals).union(_later(extended, materialize(_earliest(extended).where("count > 1"))))
 
     affected = F.when(found.isNotNull(), text)
     cut = per_row(lambda: partial(_cut, rules), "text binary, lines array<int>", affected, found["spans"])
@@ -111,6 +121,18 @@ class _Rule:
         yield from zip(firsts.tolist(), (firsts + counts + self.length - 2).tolist(), phrases[positions].tolist())
 
 
+@dataclass(frozen=True)
+class _SingleLine(_Rule):
+    """A window is one line of at least ``words`` words, which is its own fingerprint."""
+
+    words: int
+
+    def stretches(self, units: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        for at, line in enumerate(units):
+            if len(line.split(maxsplit=self.words)) >= self.words:
+                yield at, at, _content([line])
+
+
 def _rules(by_word: bool, length: int) -> list[_Rule]:
     """Windows must be able to overlap, or a run would not chain across the blank lines between them."""
     return [_Rule(by_word, units) for units in sorted({length, max(length, 2)})]
@@ -154,7 +176,7 @@ def _place() -> Column:
 def _earliest(spans: DataFrame, *figures: Column) -> DataFrame:
     """The ``earliest`` place and the ``count`` of each kind of span."""
     kinds = spans.groupBy("content", "rule")
-    return materialize(kinds.agg(F.min(_place()).alias("earliest"), F.count("*").alias("count"), *figures))
+    return kinds.agg(F.min(_place()).alias("earliest"), F.count("*").alias("count"), *figures)
 
 
 def _later(spans: DataFrame, earliest: DataFrame) -> DataFrame:

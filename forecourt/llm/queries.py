@@ -117,7 +117,7 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines or fifty words that occurred earlier, and which lines went."""
+    """Each document without later repeats of three lines, fifty words or a boilerplate line, and which lines went."""
     cleaned = delete_repeated_runs(_documents(spark, data_dir))
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -10,9 +11,12 @@ from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, wit
 WORD = re.compile(r"(\S+)\s*", re.ASCII)
 
 
-def brute_force(rows, min_lines, min_words):
+def brute_force(rows, min_lines, min_words, boilerplate_words=3, boilerplate_documents=20):
     """Compare runs of lines and of words with all that came before, without hashes or fingerprints."""
     seen, seen_words, results = set(), set(), []
+    spread = Counter(line for _, text in set(rows) for line in set(map(str.strip, text.split("\n"))))
+    common = {(line,) for line, n in spread.items() if n >= boilerplate_documents}
+    boilerplate = {run for run in common if len(run[0].split()) >= boilerplate_words}
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -20,7 +24,8 @@ def brute_force(rows, min_lines, min_words):
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(lines[number].strip() for number in filled[first : last + 1])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if run in seen and (is_long or run in boilerplate):
                     gone.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
         words = WORD.findall(text)
@@ -71,6 +76,14 @@ def test_a_footer_on_every_page_and_a_long_paragraph_stay_only_where_they_first_
     assert texts == {0: rows[0][1]} | {n: f"{rest.format(n)}\nYes.\n{prose(n)}" for n in range(1, 300)}
 
 
+def test_a_single_line_goes_once_twenty_documents_hold_it(spark):
+    notice, rare = "All rights reserved.", "Thanks for reading this."
+    own = [f"Very well.\n{rare if n else ''}\n{prose(n, 8)}\n{rare if n else ''}" for n in range(20)]
+    rows = [(n, f"{text}\n{notice}") for n, text in enumerate(own)]
+    expected = [(*rows[0], []), *((n, own[n], [4]) for n in range(1, 20))]
+    assert tuples(delete_repeated_runs(documents(spark, [*rows, rows[-1]]))) == [*expected, expected[-1]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_extras(documents(spark, [*ODD_ROWS, (None, prose("twice"))]), "document", "lines", "deletion")
     found = delete_repeated_runs(docs)

@@ -84,13 +84,13 @@ def induce(page: Element) -> Term:
     return root
 
 
-def generalise(wrapper: Term, other: Term, grow: bool = True) -> Term:
-    """Change ``wrapper`` so that it also matches ``other``, which is used up. Without ``grow`` it gains no terms."""
+def generalise(wrapper: Term, other: Term) -> Term:
+    """Change ``wrapper`` so that it also matches ``other``, which is used up."""
     ours, theirs, children = wrapper.children, other.children, []
     for known, seen in _aligned(_regrouped(ours, theirs), _regrouped(theirs, ours)):
         if known and seen:
-            children.append(generalise(known, seen, grow))
-        elif known or grow:
+            children.append(generalise(known, seen))
+        else:
             children.append(known or seen)
             children[-1].optional |= wrapper.count > 0
     wrapper.children = children

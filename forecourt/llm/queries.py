@@ -104,16 +104,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shuffled shards of near-equal bytes, counting one separator byte per text."""
     text = text_or_empty("text").cast("binary")
-    sized = _documents(spark, data_dir).select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        mixing_key().alias("key"),
-    )
-    sharded = assign_shards(sized, SHARDS, F.col("key"), F.col("size"), tie_break=("doc_id", "text_crc32"))
+    size = F.octet_length(text).cast("bigint") + 1
+    sharded = assign_shards(_documents(spark, data_dir), SHARDS, mixing_key(), size, tie_break=("doc_id", "text"))
     # Shards that are balanced by bytes make no promise about where a row goes when one shard is added.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    digest = F.crc32(text).alias("text_crc32")
+    return sharded.select("doc_id", size.alias("size"), digest, law, "shard", "slot", grown_shard)
 
 
 def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from itertools import combinations, product
 from statistics import fmean, pstdev
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import stable_uniform
+from forecourt.ml import blocks
 from forecourt.ml.boosting import Boosting, grow_together, staged_rmse
 from forecourt.ml.evaluation import evaluate
 from forecourt.ml.forest import Forest
@@ -159,6 +161,24 @@ def test_tallies_merged_over_many_tasks_give_the_very_same_trees(cars):
     np.testing.assert_equal(shared, alone)
 
 
+@pytest.mark.parametrize("counters", [0, 2**22], ids=["single inputs", "paired inputs"])
+def test_tallies_are_exact_without_walking_any_row_down_a_tree(monkeypatch, counters):
+    dice, widths = np.random.default_rng(3), [300, 2, 9, 1, 17]
+    layout = blocks.Layout([np.arange(float(width)) for width in widths])
+    inputs, residual = dice.integers(0, widths, (1001, 5)), dice.integers(-99, 99, 1001).astype(float)
+    cells, cuts = inputs + layout.firsts[:-1], dice.integers(280, sum(widths), 16)
+    tree = blocks.Tree(layout.input[cuts], cuts, np.zeros(32), np.zeros(32))
+    expected = np.zeros((2, 16, sum(widths)))
+    for leaf, own, value in zip(tree.route(cells) - 16, cells, residual):
+        expected[:, leaf, own] += [[1], [value]]
+
+    monkeypatch.delattr(blocks.Tree, "route")
+    monkeypatch.setattr(blocks, "_MAX_PAIRED_COUNTERS", counters)
+    rows = pa.record_batch({"inputs": blocks.as_arrays(inputs.astype(float)), "residual": residual})
+    (found,) = blocks.tally(layout, [[tree]], [5], expected.shape, blocks.pack(layout, 1, [rows[:400], rows[400:]]))
+    np.testing.assert_equal(blocks.decoded(found["tally"][0].as_py(), expected.shape), expected)
+
+
 @pytest.mark.parametrize(
     "grid",
     [

@@ -7,16 +7,17 @@ Tasks first reduce their pages to one expression per host and shape. Only these
 a tree of ever fewer buckets per host, so that even the largest host is learnt by many tasks, and in an order that
 does not depend on the partitioning. The wrappers are then joined to the pages.
 
-A host with too many terms for one row is learnt layout by layout instead, and stored with one row per term. Each of
-its pages is joined to just the terms that it has, so no term is turned away and no task holds them all.
+Every host is learnt alike, whatever its size: it gets one wrapper of all its pages, and one for each layout that
+several pages share. A label that only one page has, such as a heading's slug, is left to that page, which brings the
+same figures for it that a wrapper would hold. So wrappers grow with what pages share, and not with their number.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial, reduce
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import text_or_empty, unused_name, url_host
 from forecourt.llm.html_tokens import HEADINGS, Block, parse
-from forecourt.llm.tasks import BATCH_BYTES, per_partition, per_row, tuned_for_text
+from forecourt.llm.tasks import BATCH_BYTES, per_partition, per_row, shuffle_partitions, tuned_for_text
 from forecourt.llm.wrappers import GROUP, TEXT, Term, generalise, induce, match
 from forecourt.sources.scratch import materialize
 
 _BUCKETS_PER_HOST = (2**16, 2**8, 1)
-_PARTS = "host string, bucket bigint, shape binary, wrapper binary"
-_FIGURES = ("repeated", "pages", "count", "chars", "link_chars")
-_VARIES = -1
+_SHAPES = "host string, layout string, shape binary, wrapper binary, pages bigint, labels array<string>, bucket bigint"
+_PARTS = "host string, layout string, bucket bigint, shape binary, wrapper binary, pages bigint, terms bigint"
+# The layout under which all pages of a host are merged. It sorts before every other.
+_WHOLE_HOST = ""
 _PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 # A text belongs to the template if it is the same on this many pages, and they are half of the host's or more.
 _TEMPLATE_PAGES = 3
@@ -46,23 +48,31 @@ def learn_wrappers(
 ) -> DataFrame:
     """One row per ``host`` with its ``wrapper``, as read by `Term.from_bytes`. Pages without a host are left out.
 
-    A row holds at most ``max_terms`` terms. A host with more has a null ``wrapper``, and a further row with the
-    ``path`` and ``figures`` of each term that its pages share, however many there are.
+    ``layouts`` are the sorted keys of its ``layout_wrappers``. A host ``is_large`` if it has more than ``max_terms``
+    terms in all. Its row then travels once to each task instead of with every page, which changes no text.
     """
     tuned_for_text(pages.sparkSession)
     hosted = pages.select(url_host(F.col(url_column)).alias("host"), _html(html_column)).where("host != ''")
-    parts = per_partition(hosted, _expressions_by_shape, _PARTS)
+    shapes = materialize(per_partition(hosted, _expressions_by_shape, _SHAPES))
+    labels = shapes.select("host", "shape", "pages", F.explode("labels").alias("label"))
+    lone = labels.groupBy("host", "label").agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
+    by_shape = lone.where("pages = 1").groupBy("host", "shape").agg(F.collect_list("label").alias("lone"))
+    marked = shapes.join(by_shape, ["host", "shape"], "left")
+    parts = per_partition(marked.select("host", "layout", "bucket", "shape", "wrapper", "lone"), _shared_parts, _PARTS)
     for buckets in _BUCKETS_PER_HOST:
-        spread = parts.withColumn("bucket", F.col("bucket") % buckets).repartition("host", "bucket")
-        ordered = spread.sortWithinPartitions("host", "bucket", "shape")
-        parts = per_partition(ordered, partial(_merge, max_terms), _PARTS)
-    no_term = F.lit(None).cast("bigint").alias("path"), F.lit(None).cast("array<bigint>").alias("figures")
-    wrappers = materialize(parts.select("host", "wrapper", *no_term))
-    large = wrappers.where("wrapper IS NULL")
-    if large.isEmpty():
-        return wrappers
-    terms = _summed(_page_terms(pages, url_column, html_column, materialize(large)))
-    return materialize(wrappers.unionByName(terms, allowMissingColumns=True))
+        spread = parts.withColumn("bucket", F.col("bucket") % buckets).repartition("host", "layout", "bucket")
+        parts = per_partition(spread.sortWithinPartitions("host", "layout", "bucket", "shape"), _merge, _PARTS)
+
+    telling = parts.where((F.col("layout") == _WHOLE_HOST) | (F.col("pages") >= _TEMPLATE_PAGES))
+    found = F.sort_array(F.collect_list(F.struct("layout", "wrapper")))
+    layouts = F.slice(found, 2, F.size(found))
+    sites = telling.groupBy("host").agg(
+        found[0]["wrapper"].alias("wrapper"),
+        layouts["layout"].alias("layouts"),
+        layouts["wrapper"].alias("layout_wrappers"),
+        (F.sum("terms") > max_terms).alias("is_large"),
+    )
+    return materialize(sites)
 
 
 def extract_main_text(
@@ -80,31 +90,57 @@ def extract_main_text(
     site = F.col(name := unused_name(pages, "site"))
     own = F.col(own_name := unused_name(pages, "own"))
     host, html = url_host(F.col(url_column)), _html(html_column)
-    sites = wrappers.where("wrapper IS NOT NULL").select(F.struct("host", "wrapper").alias(name))
-    joined, own_terms = pages.join(sites, host == site["host"], "left"), []
-
-    large = wrappers.where("wrapper IS NULL AND path IS NULL")
-    if not large.isEmpty():
-        wanted = _page_terms(pages, url_column, html_column, materialize(large)).select("host", "page", "path")
-        listed = F.collect_set(F.array_prepend("figures", F.col("path"))).alias("terms")
-        by_page = wanted.join(wrappers, ["host", "path"]).groupBy("host", "page").agg(listed)
-        packed = materialize(by_page.select(F.struct("*").alias(own_name)))
-        joined = joined.join(packed, (host == own["host"]) & (F.xxhash64(html) == own["page"]), "left")
-        own_terms = [own["terms"]]
+    sites = wrappers.where("NOT is_large").select(F.struct("*").alias(name))
+    joined, large = pages.join(sites, host == site["host"], "left"), wrappers.where("is_large").drop("is_large")
+    learnt = site["wrapper"], site["layouts"], site["layout_wrappers"]
+    if large.isEmpty():
+        return joined.withColumn("text", per_row(_extractor, "string", html, *learnt)).drop(name)
 
-    def extractor():
-        load = lru_cache(maxsize=64)(Term.from_bytes)
+    digest = F.sha2(html, 256)
+    texts = _texts_of_hosts(large, pages.select(host.alias("host"), digest.alias("page"), html.alias("html")))
+    packed = materialize(texts.select(F.struct("*").alias(own_name)))
+    joined = joined.join(packed, (host == own["host"]) & (digest == own["page"]), "left")
+    others = per_row(_extractor, "string", F.when(own.isNull(), html).otherwise(""), *learnt)
+    return joined.withColumn("text", F.coalesce(own["text"], others)).drop(name, own_name)
 
-        def extract(html: str, stored: bytes | None, terms: Sequence | None = None) -> str:
-            if terms is None:
-                return main_text(html, stored and load(stored))
-            _match_by_path(page := induce(parse(html)), terms)
-            return _read(page)
 
-        return extract
+def _extractor() -> Callable[..., str]:
+    """A function that reads a page by the wrapper of its layout, or of its host if the layout is rare or all copies."""
+    load = lru_cache(maxsize=256)(Term.from_bytes)
 
-    text = per_row(extractor, "string", html, site["wrapper"], *own_terms)
-    return joined.withColumn("text", text).drop(name, own_name)
+    def extract(html: str, wrapper: bytes | None, layouts: Sequence | None, layout_wrappers: Sequence | None) -> str:
+        page = induce(parse(html))
+        if wrapper is not None:
+            at = bisect_left(layouts, layout := _layout(page))
+            if at < len(layouts) and layouts[at] == layout:
+                match(page, load(layout_wrappers[at]))
+                if any(term.constant is None or term.pages == 1 for term in page.walk() if term.tag == TEXT):
+                    return _read(page)
+                page = induce(parse(html))
+            match(page, load(wrapper))
+        return _read(page)
+
+    return extract
+
+
+def _texts_of_hosts(sites: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``text`` of each distinct page of these hosts. Each bucket of a host's pages is led by its wrappers."""
+    buckets = shuffle_partitions(pages.sparkSession)
+    leaders = sites.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    distinct = pages.join(sites.select("host"), "host", "left_semi").distinct()
+    both = leaders.unionByName(distinct.withColumn("bucket", F.pmod(F.hash("page"), buckets)), allowMissingColumns=True)
+    ordered = both.repartition("host", "bucket").sortWithinPartitions("host", "bucket", F.asc_nulls_first("page"))
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        extract, learnt = _extractor(), None
+        for host, page, html, *leader in rows:
+            if page is None:
+                learnt = leader
+            else:
+                yield host, page, extract(html, *learnt)
+
+    rows = ordered.select("host", "page", "html", "wrapper", "layouts", "layout_wrappers")
+    return per_partition(rows, read, "host string, page string, text string")
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -216,7 +252,8 @@ def _expressions_by_shape(pages: Iterator[tuple]) -> Iterator[tuple]:
     def release() -> Iterator[tuple]:
         while held:
             (host, shape), term = held.popitem()
-            yield host, zlib.crc32(shape), sha256(shape).digest(), term.to_bytes()
+            labels = sorted({inner.label for inner in term.walk()})
+            yield host, _layout(term), sha256(shape).digest(), term.to_bytes(), term.pages, labels, zlib.crc32(shape)
 
     for host, html in pages:
         page = induce(parse(html))
@@ -233,16 +270,23 @@ def _expressions_by_shape(pages: Iterator[tuple]) -> Iterator[tuple]:
     yield from release()
 
 
-def _merge(max_terms: int, parts: Iterator[tuple]) -> Iterator[tuple]:
-    """Align the sorted expressions of each host and bucket one after the other. Too many terms give None."""
-    for (host, bucket), rows in groupby(parts, itemgetter(0, 1)):
+def _shared_parts(shapes: Iterator[tuple]) -> Iterator[tuple]:
+    """Each expression without the elements whose label no other page has, once for its layout and once for its host."""
+    for host, layout, bucket, shape, stored, lone in shapes:
+        expression, lone = Term.from_bytes(stored), set(lone or ())
+        for term in reversed(expression.walk()):
+            term.children = [c for c in term.children if (c.children if c.tag == GROUP else c.label not in lone)]
+        part = bucket, shape, expression.to_bytes() if lone else stored, expression.pages, len(expression.walk())
+        yield from ((host, scope, *part) for scope in (layout, _WHOLE_HOST))
+
+
+def _merge(parts: Iterator[tuple]) -> Iterator[tuple]:
+    """Align the sorted expressions of each host, layout and bucket one after the other."""
+    for (host, layout, bucket), rows in groupby(parts, itemgetter(0, 1, 2)):
         wrapper = Term("body", "body", pages=0, count=0)
-        for _, alike in groupby(rows, itemgetter(2)):
-            shape = reduce(generalise, (row[3] and Term.from_bytes(row[3]) for row in alike))
-            if shape is None or len(generalise(wrapper, shape).walk()) > max_terms:
-                wrapper = None
-                break
-        yield host, bucket, bucket.to_bytes(4), wrapper and wrapper.to_bytes()
+        for _, alike in groupby(rows, itemgetter(3)):
+            generalise(wrapper, reduce(generalise, (Term.from_bytes(row[4]) for row in alike)))
+        yield host, layout, bucket, bucket.to_bytes(4), wrapper.to_bytes(), wrapper.pages, len(wrapper.walk())
 
 
 def _layout(page: Term) -> str:
@@ -251,62 +295,4 @@ def _layout(page: Term) -> str:
     while len(boxes) == 1:
         boxes = [child for child in boxes[0].children if not _is_prose(child)]
         outline.append(sorted({box.label for box in boxes}))
-    return repr(outline)
-
-
-def _paths(page: Term, scope: str) -> list[tuple[int, Term]]:
-    """Each term under a hash of the scope and of the labels that lead to it. The page itself comes first."""
-
-    def digest(*steps) -> int:
-        return int.from_bytes(sha256(repr(steps).encode()).digest()[:8], signed=True)
-
-    def members(term: Term) -> Iterator[Term]:
-        """A group's terms count as its siblings, which is what they are on a page with a single turn of it."""
-        for child in term.children:
-            yield child
-            yield from members(child) if child.tag == GROUP else ()
-
-    paths = [(digest(scope), page)]
-    for path, term in paths:
-        seen = Counter()
-        for child in () if term.tag == GROUP else members(term):
-            seen[child.label] += 1
-            paths.append((digest(path, child.label, seen[child.label]), child))
-    return paths
-
-
-def _term_rows(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """The figures of each page's terms, once within its layout and once within its whole host."""
-    for host, key, html in pages:
-        page = induce(parse(html))
-        for path, term in (*_paths(page, _layout(page)), *_paths(page, "")):
-            constant = _VARIES if term.constant is None else term.constant
-            yield host, key, path, constant, *(int(getattr(term, figure)) for figure in _FIGURES)
-
-
-def _page_terms(pages: DataFrame, url_column: str, html_column: str, hosts: DataFrame) -> DataFrame:
-    html = _html(html_column)
-    keyed = pages.select(url_host(F.col(url_column)).alias("host"), F.xxhash64(html).alias("page"), html.alias("html"))
-    schema = ", ".join(["host string", *(f"{name} bigint" for name in ("page", "path", "constant", *_FIGURES))])
-    return per_partition(keyed.join(hosts.select("host"), "host", "left_semi"), _term_rows, schema)
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    """The ``figures`` of each host and path. Those of a single page are left out, because that page brings them."""
-    constant = F.when(F.min("constant") == F.max("constant"), F.min("constant")).otherwise(_VARIES)
-    figures = F.array(constant, F.max("repeated"), *map(F.sum, _FIGURES[1:])).alias("figures")
-    return terms.groupBy("host", "path").agg(figures, F.count("*").alias("seen")).where("seen > 1").drop("seen")
-
-
-def _match_by_path(page: Term, rows: Sequence) -> None:
-    """Give a page's terms the figures of its layout, or of its host if the layout's pages are too few or copies."""
-    known = {path: figures for path, *figures in (row.tolist() for row in rows)}
-    paths = [(path, term) for path, term in _paths(page, _layout(page)) if path in known]
-    pages = max((known[path][1 + _FIGURES.index("pages")] for path, _ in paths), default=0)
-    constants = sum(term.tag == TEXT and known[path][0] != _VARIES for path, term in paths)
-    if pages < _TEMPLATE_PAGES or constants == sum(term.tag == TEXT for term in page.walk()):
-        paths = [(path, term) for path, term in _paths(page, "") if path in known]
-    for path, term in paths:
-        constant, *figures = known[path]
-        term.constant = term.constant if term.constant == constant else None
-        vars(term).update(zip(_FIGURES, figures))
+    return sha256(repr(outline).encode()).hexdigest()[:16]

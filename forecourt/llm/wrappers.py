@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import accumulate
 
 from forecourt.llm.html_tokens import Block, Element
@@ -64,9 +65,25 @@ class Term:
             terms += term.children
         return terms
 
+    def children_for(self, labels: list[str]) -> list[Term]:
+        """A finished wrapper's children, without the optional ones that an alignment with these labels would skip."""
+        places = self._places
+        return [self.children[at] for at in sorted(at for label in {None, *labels} for at in places.get(label, ()))]
+
+    @cached_property
+    def _places(self) -> dict[str | None, list[int]]:
+        places = defaultdict(list)
+        for at, child in enumerate(self.children):
+            places[child.label if child.optional and child.tag != GROUP else None].append(at)
+        return places
+
     def to_bytes(self) -> bytes:
         """The expression and its figures, without texts, as compressed JSON."""
-        return zlib.compress(json.dumps(self, default=lambda term: {**vars(term), "blocks": []}).encode())
+
+        def stored(term: Term) -> dict:
+            return {name: value for name, value in vars(term).items() if name not in ("blocks", "_places")}
+
+        return zlib.compress(json.dumps(self, default=stored).encode())
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Term:
@@ -110,8 +127,9 @@ def match(page: Term, wrapper: Term) -> None:
     for figure in ("repeated", "pages", "count", "chars", "link_chars"):
         setattr(page, figure, getattr(wrapper, figure))
     page.constant = page.constant if page.constant == wrapper.constant else None
-    page.children = _regrouped(page.children, wrapper.children)
-    for known, seen in _aligned(wrapper.children, page.children):
+    children = wrapper.children_for(_labels(page.children))
+    page.children = _regrouped(page.children, children)
+    for known, seen in _aligned(children, page.children):
         if known and seen:
             match(seen, known)
 

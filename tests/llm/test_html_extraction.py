@@ -87,6 +87,14 @@ def test_a_layout_keeps_its_template_among_thousands_of_heading_slugs(spark):
     assert texts_on_one_host(spark, htmls) == [text for _, _, text in pages]
 
 
+@pytest.mark.parametrize("max_terms", [1, 10**6], ids=["as a large host", "as a small host"])
+def test_a_host_of_several_layouts_gives_the_same_texts_whatever_its_size(spark, max_terms):
+    pages = [page[1:] for layout in LAYOUTS for page in site(layout, 24)]
+    table = frame(spark, PAGES, [(n, f"https://example.com/{n}", html) for n, (html, _) in enumerate(pages)])
+    found = extract_main_text(table, wrappers=learn_wrappers(table, max_terms=max_terms))
+    assert tuples(found.select("page_id", "text")) == [(n, text) for n, (_, text) in enumerate(pages)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -11,29 +11,32 @@
 
 Occurrences are compared with the earliest of their kind and never with each other, so a footer on every page costs
 no more than as many different lines would. Texts are shuffled only to extend matches and to cut them out. Both sides
-of every join grow with the corpus, so none is broadcast.
+of every join grow with the corpus, so none relies on a broadcast.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from forecourt.llm.expressions import document_key, text_or_empty, unused_name
-from forecourt.llm.tasks import BATCH_BYTES, per_row, tuned_for_text
+from forecourt.llm.tasks import per_row, tuned_for_text
 from forecourt.sources.scratch import materialize
 
-# A span reaches from its first to its last word or non-blank line, according to its rule.
-_SPAN = "rule tinyint, first int, last int, content bigint"
+# A span is one number, made of its first and its last word or non-blank line, and then its rule.
+_UNIT_BITS, _RULE_BITS = 30, 3
+_SPAN = "span bigint, content bigint"
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_LONG_WORD = 32
 
 
 def delete_repeated_runs(
@@ -65,25 +68,40 @@ def delete_repeated_runs(
         raise ValueError("A run needs at least one line and one word")
     tuned_for_text(docs.sparkSession)
     rules = [_SingleLine(False, 1, boilerplate_words), *_rules(False, min_lines), *_rules(True, min_words)]
-    is_single_line = F.col("rule") == 0
+    is_single_line = F.col("span") % 2**_RULE_BITS == 0
     key, text = document_key(id_column, text_column), text_or_empty(text_column).cast("binary")
     found = F.col(name := unused_name(docs, "found"))
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
-        listed = spans.groupBy("document").agg(F.collect_set(F.array("rule", "first", "last")).alias("spans"))
-        packed = materialize(listed.select(F.struct("document", F.flatten("spans").alias("spans")).alias(name)))
+        # Spark sorts far faster by a leading number than by a struct.
+        listed = spans.groupBy(F.xxhash64("document"), "document").agg(F.collect_set("span").alias("spans"))
+        packed = materialize(listed.select(F.struct("document", "spans").alias(name)))
         return docs.join(packed.hint("merge"), key == found["document"], how)
 
-    winnowed = per_row(lambda: partial(_stretches, rules), f"array<struct<{_SPAN}, fingerprint bigint>>", text)
-    matched = _sharing_a_fingerprint(materialize(docs.select(key.alias("document"), F.inline(winnowed))))
-    spread = F.count_distinct(F.when(is_single_line, F.col("document"))).alias("documents")
-    kinds = _earliest(matched, F.bool_or("varied").alias("varied"), spread)
-    originals = materialize(kinds.where(~is_single_line | (F.col("documents") >= boilerplate_documents)))
+    @F.arrow_udf(f"array<struct<{_SPAN}, fingerprint bigint>>")
+    def winnowed(texts: pa.Array) -> pa.Array:
+        return _stretches(rules, texts.to_pylist())
 
-    partly_matched = with_spans(originals.where("varied").select("rule", "earliest.*"), "inner")
-    windows = per_row(lambda: partial(_windows, rules), f"array<struct<{_SPAN}>>", text, found["spans"])
-    extended = materialize(partly_matched.select(key.alias("document"), F.inline(windows)))
-    later = _later(matched, originals).union(_later(extended, materialize(_earliest(extended).where("count > 1"))))
+    @F.arrow_udf(f"array<struct<{_SPAN}>>")
+    def windows(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _windows(rules, texts.to_pylist(), spans)
+
+    def one_row_each(rows: DataFrame, spans: Column) -> DataFrame:
+        # Beside the generator, the key would hash the whole text again for every span.
+        listed = rows.select(key.alias("document"), spans.alias("spans"))
+        return materialize(listed.select("document", F.inline_outer("spans")))
+
+    stretches = one_row_each(docs, winnowed(text))
+    lines = _occurring(stretches.where(is_single_line).drop("fingerprint"), boilerplate_documents)
+    spread = _earliest(lines, F.count_distinct("document").alias("documents"))
+    boilerplate = materialize(spread.where(F.col("documents") >= boilerplate_documents))
+    matched = _sharing_a_fingerprint(stretches.where(~is_single_line))
+    originals = materialize(_earliest(matched, F.bool_or("varied").alias("varied")))
+
+    partly_matched = with_spans(originals.where("varied").select("earliest.*"), "inner")
+    extended = one_row_each(partly_matched, windows(text, found["spans"]))
+    repeated = materialize(_earliest(extended).where("count > 1"))
+    later = _later(lines, boilerplate).union(_later(matched, originals)).union(_later(extended, repeated))
 
     affected = F.when(found.isNotNull(), text)
     cut = per_row(lambda: partial(_cut, rules), "text binary, lines array<int>", affected, found["spans"])
@@ -102,35 +120,32 @@ class _Rule:
     by_word: bool
     length: int
 
-    def units(self, text: bytes) -> list[bytes]:
-        return text.split() if self.by_word else list(filter(None, map(bytes.strip, text.split(b"\n"))))
-
-    def stretches(self, units: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    def stretches(self, texts: Sequence[bytes], hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first and last unit of the windows that choose the same phrase, the leftmost of equals, and its hash."""
-        if len(units) < self.length:
-            return
+        windows = _ranges(starts[:-1], np.maximum(np.diff(starts) - self.length + 1, 0))
         # Longer phrases are shared less often by chance, but leave a window fewer to choose from.
         phrase = max(1, self.length // 3)
-        hashes = np.fromiter(map(zlib.crc32, units), np.int64, len(units)) ** 3
-        sums = np.concatenate([[0], hashes.cumsum()])
+        sums = np.insert(hashes.cumsum(), 0, 0)
         phrases = sums[phrase:] - sums[:-phrase]
-        windows = sliding_window_view(phrases, self.length - phrase + 1)
-        step = max(1, BATCH_BYTES // windows[0].nbytes)
-        chosen = np.concatenate([windows[at : at + step].argmin(axis=1) for at in range(0, len(windows), step)])
-        positions, firsts, counts = np.unique(chosen + np.arange(len(chosen)), return_index=True, return_counts=True)
-        yield from zip(firsts.tolist(), (firsts + counts + self.length - 2).tolist(), phrases[positions].tolist())
+        lowest, compared = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64), 1
+        while step := min(compared, self.length - phrase + 1 - compared):
+            lowest, compared = np.minimum(lowest[:-step], lowest[step:]), compared + step
+        chosen = (lowest[windows] & 2**32 - 1).astype(np.int64)
+        firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
+        counts = np.diff(firsts, append=len(chosen))
+        return windows[firsts], windows[firsts] + counts + self.length - 2, phrases[chosen[firsts]]
 
 
 @dataclass(frozen=True)
 class _SingleLine(_Rule):
-    """A window is one line of at least ``words`` words, which is its own fingerprint."""
+    """A window is one line of at least ``words`` words. It is matched by its content, and needs no fingerprint."""
 
     words: int
 
-    def stretches(self, units: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        for at, line in enumerate(units):
-            if len(line.split(maxsplit=self.words)) >= self.words:
-                yield at, at, _content([line])
+    def stretches(self, texts: Sequence[bytes], hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        words = [len(line.split(None, self.words - 1)) for text in texts for line in _lines(text)]
+        lines = np.flatnonzero(np.array(words) >= self.words)
+        return lines, lines, np.zeros(len(lines), np.uint64)
 
 
 def _rules(by_word: bool, length: int) -> list[_Rule]:
@@ -138,27 +153,88 @@ def _rules(by_word: bool, length: int) -> list[_Rule]:
     return [_Rule(by_word, units) for units in sorted({length, max(length, 2)})]
 
 
-def _content(units: list[bytes]) -> int:
-    return int.from_bytes(blake2b(b"\n".join(units), digest_size=8).digest(), signed=True)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start."""
+    return np.repeat(starts - counts.cumsum() + counts, counts) + np.arange(counts.sum())
+
+
+def _span_parts(spans: np.ndarray) -> tuple[np.ndarray, ...]:
+    return spans % 2**_RULE_BITS, *np.divmod(spans >> _RULE_BITS, 2**_UNIT_BITS)
+
+
+def _described(rule: int, hashes: np.ndarray, starts: np.ndarray, first: np.ndarray, last: np.ndarray) -> list:
+    """The text, the span within it and the hash of each run of units. Runs under different rules hash apart."""
+    content, lengths = np.full(len(first), rule, np.uint64), last - first + 1
+    for offset in range(lengths.max(initial=0)):
+        mixed = (content ^ hashes.take(first + offset, mode="clip")) * _MULTIPLIER
+        content = np.where(offset < lengths, mixed ^ mixed >> 29, content)
+    text = np.searchsorted(starts, first, "right") - 1
+    return [text, (first - starts[text] << _UNIT_BITS | last - starts[text]) << _RULE_BITS | rule, content]
+
+
+def _by_text(texts: int, found: Sequence[Sequence[np.ndarray]], *names: str) -> pa.Array:
+    text, *columns = map(np.concatenate, zip(*found))
+    order = text.argsort(kind="stable")
+    fields = pa.StructArray.from_arrays([column[order].view(np.int64) for column in columns], names)
+    return pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(texts + 1)), fields)
+
+
+def _lines(text: bytes) -> list[bytes]:
+    return list(filter(None, map(bytes.strip, text.split(b"\n"))))
+
+
+def _hashed_lines(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    hashes = [np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)) for lines in map(_lines, texts)]
+    return np.concatenate(hashes), np.cumsum([0, *map(len, hashes)])
+
+
+def _hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All words are hashed side by side, eight bytes at a time. Only very long ones are taken one by one."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == 32) | (codes >= 9) & (codes <= 13)
+    begins, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+    eights, lengths = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,)), ends - begins
+    hashes, unfinished = lengths.view(np.uint64) * _MULTIPLIER, slice(None)
+    for offset in range(0, _LONG_WORD, 8):
+        surplus = np.maximum(offset + 8 - lengths[unfinished], 0).view(np.uint64)
+        mixed = hashes[unfinished] ^ eights[begins[unfinished] + offset] << (surplus << 3)
+        for shift in (32, 29):
+            mixed = (mixed ^ mixed >> shift) * _MULTIPLIER
+        hashes[unfinished], unfinished = mixed ^ mixed >> 32, np.flatnonzero(lengths > offset + 8)
+    hashes[unfinished] = np.array([xxh3_64_intdigest(joined[begins[at] : ends[at]]) for at in unfinished], np.uint64)
+    return hashes, np.searchsorted(begins, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+
+
+def _hashed(rules: Sequence[_Rule], texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per rule, the hashes of the units of all texts in a row, and where each text's start and the last one's end."""
+    lines, words = _hashed_lines(texts), _hashed_words(texts)
+    return [words if rule.by_word else lines for rule in rules]
+
+
+def _stretches(rules: Sequence[_Rule], texts: Sequence[bytes]) -> pa.Array:
+    """Every stretch of each text, with its fingerprint."""
+    found = []
+    for number, (rule, units) in enumerate(zip(rules, _hashed(rules, texts))):
+        first, last, fingerprint = rule.stretches(texts, *units)
+        found.append([*_described(number, *units, first, last), fingerprint])
+    return _by_text(len(texts), found, "span", "content", "fingerprint")
 
 
-def _stretches(rules: Sequence[_Rule], text: bytes) -> list[tuple]:
-    """Every stretch of a text, with its fingerprint."""
-    units = [rule.units(text) for rule in rules]
-    return [
-        (number, first, last, _content(units[number][first : last + 1]), fingerprint)
-        for number, rule in enumerate(rules)
-        for first, last, fingerprint in rule.stretches(units[number])
-    ]
+def _windows(rules: Sequence[_Rule], texts: Sequence[bytes], spans: pa.Array) -> pa.Array:
+    """Every window inside the given spans of each text."""
+    text = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
+    (numbers, first, last), found = _span_parts(spans.flatten().to_numpy()), []
+    for number, (rule, (hashes, starts)) in enumerate(zip(rules, _hashed(rules, texts))):
+        windows = _ranges(starts[text] + first, np.where(numbers == number, last - first - rule.length + 2, 0))
+        found.append(_described(number, hashes, starts, windows, windows + rule.length - 1))
+    return _by_text(len(texts), found, "span", "content")
 
 
-def _windows(rules: Sequence[_Rule], text: bytes, spans: np.ndarray) -> list[tuple]:
-    """Every window inside the given spans of a text."""
-    units, windows = [rule.units(text) for rule in rules], []
-    for number, first, last in spans.reshape(-1, 3).tolist():
-        for start, end in enumerate(range(first + rules[number].length - 1, last + 1), first):
-            windows.append((number, start, end, _content(units[number][start : end + 1])))
-    return windows
+def _occurring(spans: DataFrame, times: int) -> DataFrame:
+    """The spans whose content occurs at least so often."""
+    common = materialize(spans.groupBy("content").count().where(F.col("count") >= times).drop("count"))
+    return materialize(spans.join(common, "content"))
 
 
 def _sharing_a_fingerprint(stretches: DataFrame) -> DataFrame:
@@ -170,19 +246,19 @@ def _sharing_a_fingerprint(stretches: DataFrame) -> DataFrame:
 
 
 def _place() -> Column:
-    return F.struct("document", "first", "last")
+    return F.struct("document", "span")
 
 
 def _earliest(spans: DataFrame, *figures: Column) -> DataFrame:
     """The ``earliest`` place and the ``count`` of each kind of span."""
-    kinds = spans.groupBy("content", "rule")
+    kinds = spans.groupBy("content")
     return kinds.agg(F.min(_place()).alias("earliest"), F.count("*").alias("count"), *figures)
 
 
 def _later(spans: DataFrame, earliest: DataFrame) -> DataFrame:
     """The spans that come after the earliest of their kind."""
-    repeated = spans.join(earliest.where("count > 1").hint("merge"), ["content", "rule"])
-    return repeated.where(_place() > F.col("earliest")).select("document", "rule", "first", "last")
+    repeated = spans.join(earliest.where("count > 1").hint("merge"), "content")
+    return repeated.where(_place() > F.col("earliest")).select("document", "span")
 
 
 def _cut(rules: Sequence[_Rule], text: bytes | None, spans: np.ndarray | None) -> tuple[bytes | None, list[int]]:
@@ -190,26 +266,26 @@ def _cut(rules: Sequence[_Rule], text: bytes | None, spans: np.ndarray | None) -
     if text is None:
         return None, []
     lines = text.split(b"\n")
-    starts = np.cumsum([0, *(len(line.split()) for line in lines)]).tolist()
-    filled = np.flatnonzero(np.diff(starts)).tolist()
-    gone, gap_gone = np.zeros((2, starts[-1] + 1), bool)
-    for number, first, last in spans.reshape(-1, 3).tolist():
+    counts = list(map(len, map(bytes.split, lines)))
+    starts, filled = [0, *accumulate(counts)], [number for number, count in enumerate(counts) if count]
+    gone, gap_gone = bytearray(starts[-1] + 1), bytearray(starts[-1] + 1)
+    for number, first, last in zip(*(part.tolist() for part in _span_parts(spans))):
         if not rules[number].by_word:
             first, last = starts[filled[first]], starts[filled[last] + 1] - 1
-        gone[first : last + 1] = gap_gone[first + 1 : last + 1] = True
+        gone[first] = 1
+        gone[first + 1 : last + 1] = gap_gone[first + 1 : last + 1] = b"\1" * (last - first)
 
     kept, removed = [], []
     for number, (line, start, end) in enumerate(zip(lines, starts, starts[1:])):
-        if gone[start:end].all() if start < end else gap_gone[start]:
+        lost = gone.count(1, start, end)
+        if lost == end - start if start < end else gap_gone[start]:
             removed.append(number)
         else:
-            kept.append(_without_words(line, gone[start:end]))
+            kept.append(_without_words(line, gone[start:end]) if lost else line)
     return b"\n".join(kept), removed
 
 
-def _without_words(line: bytes, gone: np.ndarray) -> bytes:
+def _without_words(line: bytes, gone: bytearray) -> bytes:
     """A word goes with the white space behind it, but the line keeps its outer white space."""
-    if not gone.any():
-        return line
-    rest = b"".join(word for word, is_gone in zip(re.findall(rb"\S+\s*", line), gone.tolist()) if not is_gone)
+    rest = b"".join(word for word, is_gone in zip(re.findall(rb"\S+\s*", line), gone) if not is_gone)
     return line[: -len(line.lstrip())] + rest.rstrip() + line[len(line.rstrip()) :]

@@ -23,17 +23,21 @@ def price_by_rules(vehicles: DataFrame, nodes: DataFrame, model: Model) -> DataF
     Of the ``model``, only its size and its fills for missing numbers are used.
     """
     spec, forest = model.spec, model.learner
-    inputs = [part for name in spec.categorical for part in (F.concat(F.lit(f"{name}="), category(name)), F.lit(1.0))]
-    inputs += [part for name, value in model.preprocessor.filled_numbers.items() for part in (F.lit(name), value)]
+    indicators = F.array(*(F.concat(F.lit(f"{name}="), category(name)) for name in spec.categorical))
+    numbers = F.array(*model.preprocessor.filled_numbers.values())
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("tree")
-    walks = vehicles.select(spec.key, F.create_map(*inputs).alias("inputs"), F.lit(1).alias("node")).select("*", trees)
+    walks = vehicles.select(spec.key, indicators.alias("indicators"), numbers.alias("numbers"), F.lit(1).alias("node"))
+    walks = walks.select("*", trees)
+    # A number's name is looked up once for each node, and not each time that a vehicle passes it.
+    place = F.array_position(F.lit(list(spec.numeric)).cast("array<string>"), F.col("feature"))
+    nodes = nodes.withColumn("place", place.cast("int") - 1)
     if forest.trees * 2 ** (forest.depth + 1) <= _MAX_BROADCAST_NODES:
         nodes = F.broadcast(nodes)
 
-    goes_right = F.coalesce(F.try_element_at("inputs", "feature"), F.lit(0.0)) > F.col("threshold")
-    child = F.coalesce(2 * F.col("node") + goes_right.cast("int"), F.col("node")).alias("node")
+    value = F.coalesce(F.get("numbers", "place"), F.array_contains("indicators", F.col("feature")).cast("double"))
+    child = F.coalesce(2 * F.col("node") + (value > F.col("threshold")).cast("int"), F.col("node")).alias("node")
     for _ in range(forest.depth):
-        walks = walks.join(nodes, ["tree", "node"], "left").select(spec.key, "inputs", "tree", child)
+        walks = walks.join(nodes, ["tree", "node"], "left").select(spec.key, "indicators", "numbers", "tree", child)
     return walks.join(nodes, ["tree", "node"], "left").groupBy(spec.key).agg(F.avg("estimate").alias("rule_price"))
 
 

@@ -25,8 +25,11 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any result that leans on the session's time zone comes out wrong.
         "spark.sql.session.timeZone": "America/Vancouver",
     }
-    # As on a cluster, a task that fails is tried again.
-    session = build_session("local[*,2]", options)
+    with pytest.MonkeyPatch.context() as patch:
+        # The variable would override the setting, and tests look for shuffle files where the setting says.
+        patch.setenv("SPARK_LOCAL_DIRS", options["spark.local.dir"])
+        # As on a cluster, a task that fails is tried again.
+        session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from forecourt.llm.line_dedup import delete_repeated_runs
+from forecourt.llm.line_dedup import _hashed_words, _Rule, _SingleLine, _stretches, delete_repeated_runs
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, with_extras
 
@@ -84,6 +84,19 @@ def test_a_single_line_goes_once_twenty_documents_hold_it(spark):
     assert tuples(delete_repeated_runs(documents(spark, [*rows, rows[-1]]))) == [*expected, expected[-1]]
 
 
+def test_a_batch_of_texts_is_winnowed_at_once_and_no_window_crosses_into_the_next():
+    rules = [_SingleLine(False, 1, 3), _Rule(False, 3), _Rule(True, 50)]
+    texts = [text.encode() for text in (prose(1, 49), "", prose(2, 50), "a\nb", "c\nd\n\ne", prose(3, 200), " ")]
+    assert _stretches(rules, texts).to_pylist() == [_stretches(rules, [text])[0].as_py() for text in texts]
+
+
+def test_words_hash_alike_only_if_all_their_bytes_are_equal():
+    words = [b"a" * n + odd + b"a" * (size - n) for size in range(40) for n in range(size + 1) for odd in (b"\0", b"b")]
+    hashes, starts = _hashed_words([b" ".join(words), b"", b"\t\r\n".join(words)])
+    assert starts.tolist() == [0, len(words), len(words), 2 * len(words)]
+    assert hashes.tolist() == 2 * hashes[: len(words)].tolist() and len(set(hashes)) == len(words)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_extras(documents(spark, [*ODD_ROWS, (None, prose("twice"))]), "document", "lines", "deletion")
     found = delete_repeated_runs(docs)

@@ -2,43 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import category
+from forecourt.ml import branches
 from forecourt.ml.forest import Forest
 from forecourt.ml.model import Model, fit_model
+from forecourt.ml.preprocessing import FeatureSpec
 from forecourt.plans.training import INDICATOR_FOREST, PRICE, store_model
 from forecourt.sources.warehouse import Warehouse
 
 FOREST_NODES = "forest_nodes"
 
-# A table of this many nodes takes about 100 MB as a broadcast. A larger one is joined by shuffle.
-_MAX_BROADCAST_NODES = 1_000_000
-
 
 def price_by_rules(vehicles: DataFrame, nodes: DataFrame, model: Model) -> DataFrame:
-    """Each key's ``rule_price``: the mean estimate of the leaves that it reaches, with one join per level of the trees.
+    """Each key's ``rule_price``: the mean estimate of the leaves that it reaches, or null if it runs into a gap.
 
-    Of the ``model``, only its size and its fills for missing numbers are used.
+    The nodes are broadcast, as the model is: its settings bound them, however many vehicles there are. Of the
+    ``model``, only its size and its fills for missing numbers are used.
     """
     spec, forest = model.spec, model.learner
     indicators = F.array(*(F.concat(F.lit(f"{name}="), category(name)) for name in spec.categorical))
     numbers = F.array(*model.preprocessor.filled_numbers.values())
-    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("tree")
-    walks = vehicles.select(spec.key, indicators.alias("indicators"), numbers.alias("numbers"), F.lit(1).alias("node"))
-    walks = walks.select("*", trees)
-    # A number's name is looked up once for each node, and not each time that a vehicle passes it.
-    place = F.array_position(F.lit(list(spec.numeric)).cast("array<string>"), F.col("feature"))
-    nodes = nodes.withColumn("place", place.cast("int") - 1)
-    if forest.trees * 2 ** (forest.depth + 1) <= _MAX_BROADCAST_NODES:
-        nodes = F.broadcast(nodes)
-
-    value = F.coalesce(F.get("numbers", "place"), F.array_contains("indicators", F.col("feature")).cast("double"))
-    child = F.coalesce(2 * F.col("node") + (value > F.col("threshold")).cast("int"), F.col("node")).alias("node")
-    for _ in range(forest.depth):
-        walks = walks.join(nodes, ["tree", "node"], "left").select(spec.key, "indicators", "numbers", "tree", child)
-    return walks.join(nodes, ["tree", "node"], "left").groupBy(spec.key).agg(F.avg("estimate").alias("rule_price"))
+    shared = vehicles.sparkSession.sparkContext.broadcast(_linked(nodes, spec, forest.trees))
+    walk = partial(branches.votes_by_rules, forest.depth)
+
+    @F.arrow_udf("double")
+    def price(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return walk(*shared.value, batches)
+
+    rule_price = price(numbers.cast("array<double>"), indicators.cast("array<string>")).alias("rule_price")
+    return vehicles.select(spec.key, rule_price).groupBy(spec.key).agg(F.avg("rule_price").alias("rule_price"))
+
+
+def _linked(nodes: DataFrame, spec: FeatureSpec, trees: int) -> tuple[list[str], np.ndarray, tuple]:
+    """The indicators that the nodes ask for, the place of each root, and the nodes. The last stands for any gap."""
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")]).to_pandas()
+    tree, number = (np.append(table[name], 0).astype(np.int64) for name in ("tree", "node"))
+    threshold, estimate = (np.append(table[name], np.nan) for name in ("threshold", "estimate"))
+    codes, features = table["feature"].factorize()
+    feature, keys = np.append(codes, -1), pd.Index(tree << 32 | number)
+
+    def place(tree: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        return keys.get_indexer(tree << 32 | number) % len(keys)
+
+    def column(feature: str) -> int:
+        if feature in spec.numeric:
+            return spec.numeric.index(feature)
+        return len(spec.numeric) + [feature.startswith(f"{name}=") for name in spec.categorical].index(True)
+
+    columns = np.array([*map(column, features), 0])[feature]
+    # An indicator is 1 just where the vehicle's category has the indicator's own code.
+    is_indicator = columns >= len(spec.numeric)
+    above = np.where(is_indicator, np.select([threshold < 0, threshold < 1], [-np.inf, feature - 1], np.inf), threshold)
+    up_to = np.where(is_indicator & (threshold >= 0), feature, np.inf)
+    children = [place(tree, np.where(feature < 0, number, 2 * number + step)) for step in (0, 1)]
+    rules = branches.Rules(columns, above, up_to, np.stack(children, axis=1), estimate)
+    # A broadcast names the classes of its values, and executors need not have this package.
+    return features.tolist(), place(np.arange(1, trees + 1), 1), tuple(rules)
 
 
 def export_forest(warehouse: Warehouse, train: DataFrame, test: DataFrame, forest: Forest = INDICATOR_FOREST) -> dict:

@@ -391,3 +391,36 @@ def test_a_grid_search_shows_the_folds_of_every_setting(spark, odd_dir, monkeypa
     assert [row[:3] for row in rows] == [astuple(setting)[:3] for setting in grid]
     assert all(len(row.fold_rmse) == 3 and row.cv_rmse == pytest.approx(fmean(row.fold_rmse)) for row in rows)
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.cv_rmse)]
+
+
+def test_growing_trees_share_their_passes_over_the_rows_and_keep_exact_tallies(monkeypatch):
+    dice, widths, count = np.random.default_rng(5), [30, 2, 9, 17], 40_000
+    layout = blocks.Layout([np.arange(float(width)) for width in widths])
+    inputs, residual = dice.integers(0, widths, (count, 4)), dice.integers(-99, 99, count).astype(float)
+    rows = pa.record_batch({"inputs": blocks.as_arrays(inputs.astype(float)), "residual": residual})
+    cells, trees, expected = inputs + layout.firsts[:-1], [], []
+    for leaves in (16, 8, 4, 2, 1):
+        cuts, values = dice.integers(0, sum(widths), leaves), dice.integers(-9, 9, 2 * leaves).astype(float)
+        trees.append(blocks.Tree(layout.input[cuts], cuts, values, np.zeros(2 * leaves)))
+        node, totals = trees[-1].route(cells), np.zeros((2, leaves, sum(widths)))
+        for total, figure in zip(totals, (1, residual[:, None])):
+            np.add.at(total, (node[:, None] - leaves, cells), figure)
+        expected.append(totals)
+        residual = residual - values[node]
+    expected, add, passes = np.hstack(expected[1:]), blocks.Joint.add, []
+
+    def counted(joint, *arguments):
+        passes.extend(joint.groups)
+        add(joint, *arguments)
+
+    monkeypatch.setattr(blocks.Joint, "add", counted)
+    (found,) = blocks.tally(layout, [trees], [4], expected.shape, blocks.pack(layout, 1, [rows]))
+    np.testing.assert_equal(blocks.decoded(found["tally"][0].as_py(), expected.shape), expected)
+    assert len(passes) <= len(widths)
+
+
+def test_blocks_of_small_input_files_are_joined_before_boosting_scans_them():
+    layout, inputs = blocks.Layout([np.arange(9.0)] * 2), np.random.default_rng(6).random((50, 2)) * 9
+    rows = pa.record_batch({"inputs": blocks.as_arrays(inputs), "residual": np.arange(50.0)})
+    small = [block for start in range(0, 50, 10) for block in blocks.pack(layout, 2, [rows.slice(start, 10)])]
+    assert list(blocks.merge(layout, 2, small)) == list(blocks.pack(layout, 2, [rows]))
